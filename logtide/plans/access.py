@@ -104,3 +104,12 @@ SELECT domain FROM r WHERE reason IS NULL
 ACCESS_SQL_SQL = ACCESS_PARSED_SQL + """
 SELECT domain, num FROM r WHERE reason IS NULL
 """
+
+ACCESS_SQL_SCHEMA_SQL = """
+SELECT * FROM (VALUES (1, 'domain', 'string'), (2, 'num', 'int')) AS t(position, column_name, data_type)
+"""
+
+# The text files hold the access-log lines; reading them back removes the line endings.
+TEXT_FILE_LINES_SQL = r"""
+SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM access_log
+"""

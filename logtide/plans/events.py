@@ -115,6 +115,18 @@ r AS (
   FROM p)
 """
 
+EVENT_LANDING_SQL = "SELECT DISTINCT topic_partition, topic_offset, log_ts, line FROM event_log"
+
+EVENT_INGEST_SQL = EVENT_PARSED_SQL + """
+SELECT topic_partition, topic_offset, log_ts, name, en, str, time_ms, epoch_ms(time_ms) AS ts
+FROM r WHERE reason IS NULL
+"""
+
+EXCLUSION_FILTER_SQL = EVENT_PARSED_SQL + """
+SELECT topic_partition, topic_offset, log_ts, en, str, epoch_ms(time_ms) AS ts
+FROM r WHERE reason IS NULL AND str <> 'c'
+"""
+
 EVENT_REJECTS_SQL = EVENT_PARSED_SQL + """
 SELECT topic_partition, topic_offset, line, reason FROM r WHERE reason IS NOT NULL
 """
@@ -125,3 +137,18 @@ SELECT strftime(arg_max(ts, (log_ts, topic_partition, topic_offset)), '%Y-%m-%d
        str, count(*) AS "sum"
 FROM k GROUP BY date_trunc('minute', ts), str
 """
+
+
+def index_write_errors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Bulk-index the per-minute event documents and report the items the index refused.
+
+    Without a live index the documents go to a folder index under the shared checkpoint area,
+    which refuses documents that do not fit the event mapping, as a strict index would.
+    """
+    from logtide.session import fresh_dir
+    from logtide.sinks.index import EVENT_MAPPING, FolderTransport, index_batch, read_errors
+
+    work = target or fresh_dir(spark, "event-index")
+    documents = event_index_documents(spark, folder)
+    index_batch(documents, FolderTransport(f"{work}/index", EVENT_MAPPING), f"{work}/errors", "run-0")
+    return read_errors(spark, f"{work}/errors")

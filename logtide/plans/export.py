@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import traffic as T
+from logtide.plans.traffic import traffic_parsed_sql
 from logtide.operators.export import topic_payloads, traffic_lines
 from logtide.session import fresh_dir
 from logtide.sinks.topic import publish_folder
@@ -55,3 +56,13 @@ SELECT record_id,
        || coalesce(strftime(timezone('UTC', event_time), '%Y-%m-%d %H:%M:%S'), '') || chr(9) AS line
 FROM traffic_records
 """
+
+TRAFFIC_PUBLISH_SQL = (
+    "SELECT record_id, 'test' AS topic, CAST(NULL AS VARCHAR) AS msg_key, line AS value FROM ("
+    + TRAFFIC_EXPORT_SQL
+    + ")"
+)
+
+EXPORT_INGEST_ROUNDTRIP_SQL = traffic_parsed_sql(TRAFFIC_EXPORT_SQL, "record_id") + """
+SELECT record_id, name, country, level, ip, traffic, ts FROM r WHERE reason IS NULL
+"""

@@ -142,10 +142,15 @@ def window_apply(spark: SparkSession, folder: str, level: str = "E") -> DataFram
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The same results stated independently in DuckDB SQL over the raw tables, used by the tests.
 
-TRAFFIC_PARSED_SQL = r"""
-WITH m AS (SELECT DISTINCT * FROM traffic_log),
+
+def traffic_parsed_sql(source: str, keys: str) -> str:
+    """CTEs ending in ``r``: the rows of ``source`` (with ``keys`` and ``line``) parsed, with
+    the first reject reason; DuckDB's string split keeps trailing empty fields, so they are
+    trimmed first, as the JVM split does."""
+    return f"""
+WITH m AS ({source}),
 s AS (
-  SELECT topic_partition, topic_offset, log_ts, line,
+  SELECT {keys}, line,
          CASE WHEN line = '' THEN ['']
               WHEN rtrim(line, chr(9)) = '' THEN []::VARCHAR[]
               ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS f
@@ -164,6 +169,23 @@ r AS (
   FROM p)
 """
 
+
+TRAFFIC_PARSED_SQL = traffic_parsed_sql(
+    "SELECT DISTINCT * FROM traffic_log", "topic_partition, topic_offset, log_ts"
+)
+
+TRAFFIC_LANDING_SQL = "SELECT DISTINCT topic_partition, topic_offset, log_ts, line FROM traffic_log"
+
+TRAFFIC_INGEST_SQL = TRAFFIC_PARSED_SQL + """
+SELECT topic_partition, topic_offset, name, country, level, ip, traffic, ts
+FROM r WHERE reason IS NULL OR reason = 'bad_time'
+"""
+
+BAD_TIME_FILTER_SQL = TRAFFIC_PARSED_SQL + """
+SELECT topic_partition, topic_offset, name, country, level, ip, traffic, ts
+FROM r WHERE reason IS NULL
+"""
+
 TRAFFIC_REJECTS_SQL = TRAFFIC_PARSED_SQL + """
 SELECT topic_partition, topic_offset, line, reason FROM r WHERE reason IS NOT NULL
 """
