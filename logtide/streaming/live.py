@@ -2,9 +2,11 @@
 
 No row is dropped for lateness: the aggregation has no event-time watermark, so a window stays
 open and a late row updates it. Re-delivered copies are removed by a dedup on the message key
-whose state is bounded by a watermark on the broker time ``log_ts`` (copies share it, and
-originals arrive in broker-time order), so the dedup forgets a message once the broker clock
-is ``dedup_horizon`` past it.
+whose state is bounded by a watermark on the broker time ``log_ts`` (copies share it):
+``dropDuplicatesWithinWatermark`` never drops a row for being behind that watermark - a
+partition that lags behind the others loses nothing - it only forgets a message once the
+broker clock is about twice ``dedup_horizon`` past it. Copies re-delivered after a consumer
+restart arrive well within that.
 
 The window totals are state that grows with the number of windows; use a RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) when it outgrows executor memory.
@@ -23,7 +25,7 @@ DEFAULT_DEDUP_HORIZON = "10 minutes"
 
 
 def _deduped(rows: DataFrame, horizon: str) -> DataFrame:
-    return rows.withWatermark("log_ts", horizon).dropDuplicates([*MESSAGE_KEY, "log_ts"])
+    return rows.withWatermark("log_ts", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 
 def traffic_per_minute_live(
