@@ -7,9 +7,11 @@ a streaming job drops it. "Arrived before" follows the arrival order
 over the whole stream in arrival order.
 
 A global running maximum would run in one task. Instead arrival order is cut into blocks of
-broker time (``block_width``): the maximum of each block is one small row, a running maximum
-over the blocks gives each block the maximum of all earlier blocks, and the running maximum
-inside a block is a window over that block only.
+broker time (``block_width``, one second) grouped into super-blocks (``super_width``, one
+minute). Per block the maximum is one small row; a running maximum over the super-block
+maxima (one row per minute of broker time) and one over the blocks inside each super-block
+give every block the maximum of everything that arrived before it; the running maximum inside
+a block is a window over that block only.
 """
 
 from __future__ import annotations
@@ -25,14 +27,27 @@ def mark_late(
     width: str = "60 seconds",
     delay_ms: int = 3500,
     block_width: str = "1 second",
+    super_width: str = "1 minute",
 ) -> DataFrame:
     """Add ``window`` and ``late`` (boolean) to rows carrying ``ts`` and the arrival columns."""
-    blocked = rows.withColumn("_block", F.window("log_ts", block_width).start).withColumn(
-        "_us", F.unix_micros("ts")
+    blocked = (
+        rows.withColumn("_block", F.window("log_ts", block_width).start)
+        .withColumn("_super", F.window("log_ts", super_width).start)
+        .withColumn("_us", F.unix_micros("ts"))
+    )
+    block_max = blocked.groupBy("_super", "_block").agg(F.max("_us").alias("_block_max"))
+    super_max = block_max.groupBy("_super").agg(F.max("_block_max").alias("_super_max"))
+    earlier_supers = Window.orderBy("_super").rowsBetween(Window.unboundedPreceding, -1)
+    super_prior = super_max.select(
+        "_super", F.max("_super_max").over(earlier_supers).alias("_super_prior")
+    )
+    earlier_blocks = Window.partitionBy("_super").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    prior = block_max.join(super_prior, "_super").select(
+        "_block",
+        F.greatest(F.col("_super_prior"), F.max("_block_max").over(earlier_blocks)).alias("_prior"),
     )
-    block_max = blocked.groupBy("_block").agg(F.max("_us").alias("_block_max"))
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prior = block_max.select("_block", F.max("_block_max").over(earlier_blocks).alias("_prior"))
     within = Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -42,5 +57,5 @@ def mark_late(
     windowed = seen.withColumn("window", F.window("ts", width))
     limit = F.unix_micros(F.col("window.end")) + F.lit(delay_ms * 1000)
     return windowed.withColumn("late", F.coalesce(F.col("_seen") >= limit, F.lit(False))).drop(
-        "_block", "_us", "_prior", "_seen"
+        "_block", "_super", "_us", "_prior", "_seen"
     )

@@ -24,21 +24,42 @@ def pair_average(
     seq: str = "seq",
     block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """``key, seq, average`` for every complete pair of consecutive values of a key."""
+    """``key, seq, average`` for every complete pair of consecutive values of a key.
+
+    Rows are ranked within ``(key, seq block)`` (see ``rank_within_key``). A pair starts at
+    every odd rank; when its second row is the next row of the same block, the ranking
+    window hands it over with ``lead`` and the pair is complete without another shuffle. Only
+    pairs cut by a block boundary - at most one per block - are regrouped by a small
+    aggregation on ``(key, pair)``.
+    """
     ranked = rank_within_key(
         rows.select(key, seq, value),
         [key],
         [seq],
         F.expr(f"`{seq}` div {int(block_size)}"),
         name="_rank",
+        following={"_next_seq": seq, "_next_value": value},
+    )
+    odd = F.col("_rank") % 2 == 1
+    inside = ranked.where(odd & F.col("_next_seq").isNotNull()).select(
+        F.col(key),
+        F.col("_next_seq").alias(seq),
+        F.expr(f"(cast(`{value}` as bigint) + cast(_next_value as bigint)) div 2").alias("average"),
     )
-    pairs = ranked.groupBy(key, F.expr("(_rank - 1) div 2").alias("_pair")).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col(value).cast("bigint")).alias("_sum"),
-        F.max(seq).alias("_last"),
+    # rows of pairs that straddle two blocks: an odd rank ending its block, or an even rank
+    # opening its block
+    cut = ranked.where(
+        (odd & F.col("_next_seq").isNull())
+        | (~odd & (F.col("_rank") == F.col("_before") + 1))
     )
-    return pairs.where(F.col("_n") == 2).select(
-        F.col(key).alias(key),
-        F.col("_last").alias(seq),
-        F.expr("_sum div 2").alias("average"),
+    across = (
+        cut.groupBy(key, F.expr("(_rank - 1) div 2").alias("_pair"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.col(value).cast("bigint")).alias("_sum"),
+            F.max(seq).alias("_last"),
+        )
+        .where(F.col("_n") == 2)
+        .select(F.col(key), F.col("_last").alias(seq), F.expr("_sum div 2").alias("average"))
     )
+    return inside.unionByName(across)

@@ -29,11 +29,16 @@ def rank_within_key(
     order: list[str],
     block: Column,
     name: str = "rank",
+    following: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row among its key's rows in ``order``.
 
     ``block`` must be non-decreasing along ``order`` within a key (a coarse prefix of it).
     Rows must be distinct in ``keys + order``; ties would be numbered arbitrarily.
+    ``following`` maps new column names to columns whose value on the next row of the same
+    key and block they take (null for a block's last row); they come from the same window, at
+    no extra shuffle. Each row keeps its block as ``_block`` and the number of its key's rows in
+    earlier blocks as ``_before`` (so ``rank == _before + 1`` marks a block's first row).
     """
     blocked = df.withColumn("_block", block)
     counts = blocked.groupBy(*keys, "_block").agg(F.count(F.lit(1)).alias("_rows"))
@@ -44,8 +49,9 @@ def rank_within_key(
         *keys, "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
     )
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
-    return (
-        blocked.join(offsets, [*keys, "_block"])
-        .withColumn(name, F.col("_before") + F.row_number().over(within))
-        .drop("_block", "_before")
+    ranked = blocked.join(offsets, [*keys, "_block"]).withColumn(
+        name, F.col("_before") + F.row_number().over(within)
     )
+    for new, column in (following or {}).items():
+        ranked = ranked.withColumn(new, F.lead(F.col(column)).over(within))
+    return ranked

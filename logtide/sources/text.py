@@ -7,7 +7,8 @@ Line numbers are computed without reading a file in one task: every file split k
 lines in order and contiguous inside its scan partition, so
 ``line_no = (lines of the file in earlier splits) + (position inside the split) + 1``. The
 per-split counts are one small row per split; a running sum over them per file gives the
-first term.
+first term, and the lines pick it up through a broadcast join, so the lines themselves are
+never shuffled.
 """
 
 from __future__ import annotations
@@ -52,7 +53,9 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
     )
     prefix = _uri_prefix(root)
-    return raw.join(offsets, ["_path", "_block"]).select(
+    # One row per file split: the same cardinality as the scan's own partition list, which
+    # the driver already holds, so broadcasting it is bounded by the job's planning itself.
+    return raw.join(F.broadcast(offsets), ["_path", "_block"]).select(
         F.url_decode(F.substring(F.col("_path"), len(prefix) + 1, 1 << 30)).alias("file_name"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
         strip_one_cr(F.col("value")).alias("line"),
