@@ -21,7 +21,10 @@ ASCII_INTEGER = r"^[+-]?[0-9]+\z"
 def split_fields(line: Column, delimiter: str) -> Column:
     """Split ``line`` on a literal ``delimiter`` with trailing empty fields dropped."""
     d = re.escape(delimiter)
-    trimmed = F.regexp_replace(line, f"(?:{d})+\\z", "")
+    if len(delimiter) == 1:
+        trimmed = F.rtrim(line, F.lit(delimiter))
+    else:
+        trimmed = F.regexp_replace(line, f"(?:{d})+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

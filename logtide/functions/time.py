@@ -14,13 +14,21 @@ MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
 _MAX_MILLIS = 9223372036854775
 
 
+# Digit layout of SECOND_FORMAT: ASCII digits in fixed places, nothing before or after.
+_SECOND_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
 def strict_timestamp(text: Column, fmt: str = SECOND_FORMAT) -> Column:
-    """Parse ``text`` strictly with ``fmt``: the value must print back as exactly ``text``.
+    """Parse ``text`` strictly with ``fmt``; anything else gives null.
 
-    The round trip rejects unpadded parts, impossible dates (30 February, hour 25), other
-    formats, padding and trailing characters, whatever the parser's own leniency.
+    Unpadded parts, impossible dates (30 February, hour 25, second 60), other formats,
+    padding and trailing characters are rejected. For ``SECOND_FORMAT`` a layout check plus
+    Spark's strict resolver does this; for other patterns the parsed value must print back as
+    exactly ``text``, which costs a second formatter call per row.
     """
     ts = F.try_to_timestamp(text, F.lit(fmt))
+    if fmt == SECOND_FORMAT:
+        return F.when(text.rlike(_SECOND_LAYOUT), ts)
     return F.when(F.date_format(ts, fmt) == text, ts)
 
 
