@@ -16,4 +16,13 @@ Layout:
 * ``plans``     - end-to-end jobs that read a folder of tables and return a result.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions this package hands to Spark (keyed-state steps, the side-file map, the index
+# writer) are pickled by value, so executors need pyspark, pandas and numpy but not this
+# package on their Python path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "streaming", "sinks", "plans"]
