@@ -26,6 +26,7 @@ from logtide.plans.words import WORD_COUNT_QUERY, WORD_COUNT_VIEW
 from logtide.sinks.index import EVENT_MAPPING, FolderTransport, index_batch, read_errors, read_folder_index
 from logtide.sinks.upsert import read_table as read_upserted
 from logtide.sinks.upsert import upsert
+from logtide.sources.lines import line_stream as line_stream_source
 from logtide.sources.tables import read_table_stream
 from logtide.streaming import live, state, windows
 from logtide.streaming.runner import (
@@ -245,7 +246,7 @@ def line_stream(
     spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
 ) -> list[dict]:
     """Copy a line stream to a durable sink, exactly once across stops and restarts."""
-    lines = read_table_stream(spark, source, "socket_lines", max_files)
+    lines = line_stream_source(spark, "table", source, max_files=max_files)
     out, checkpoint = _paths(work)
     return run_append(lines.select("line_id", "line"), out, checkpoint, trigger)
 

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from datetime import datetime
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,11 +110,13 @@ def _mapping_error(document: str, mapping: dict[str, str]) -> str | None:
 class FolderTransport:
     """Store documents as JSON lines under ``path``; refuse those the mapping rejects.
 
-    Each bulk request is one file named by its tag, so a replayed request replaces its file.
+    Each bulk request is one file named by its tag, written to a temporary name and moved into
+    place, so a retried or replayed request replaces its file. ``path`` may be on any file
+    system pyarrow reaches (local, HDFS, object stores).
     """
 
     def __init__(self, path: str, mapping: dict[str, str] | None = None):
-        self.path = path.removeprefix("file:")
+        self.path = path
         self.mapping = mapping
 
     def send(self, rows: pd.DataFrame, tag: str) -> list[tuple]:
@@ -124,15 +127,22 @@ class FolderTransport:
                 errors.append((doc_id, index, 400, "mapper_parsing_exception", problem))
             else:
                 kept.append({"doc_id": doc_id, "index_name": index, "document": document})
-        os.makedirs(self.path, exist_ok=True)
-        target = os.path.join(self.path, f"{tag}.json")
-        with open(target + ".tmp", "w", encoding="utf-8") as handle:
-            for doc in kept:
-                handle.write(json.dumps(doc, ensure_ascii=False) + "\n")
-        os.replace(target + ".tmp", target)
+        fs, root = pafs.FileSystem.from_uri(_as_uri(self.path))
+        fs.create_dir(root, recursive=True)
+        target = f"{root}/{tag}.json"
+        body = "".join(json.dumps(doc, ensure_ascii=False) + "\n" for doc in kept)
+        with fs.open_output_stream(target + ".tmp") as handle:
+            handle.write(body.encode("utf-8"))
+        fs.move(target + ".tmp", target)
         return errors
 
 
+def _as_uri(path: str) -> str:
+    if "://" in path:
+        return path
+    return "file://" + os.path.abspath(path.removeprefix("file:"))
+
+
 def write_documents(
     documents: DataFrame, transport, batch_size: int = 1000, tag: str = "bulk"
 ) -> DataFrame:

@@ -13,19 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.session import path_exists
 from logtide.sources.schemas import TOPIC_MESSAGE
 from logtide.sources.topic import MESSAGE_KEY, distinct_messages
 
 COLUMNS = [f.name for f in TOPIC_MESSAGE.fields]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The landed messages, in topic-message columns."""
     return spark.read.schema(TOPIC_MESSAGE).parquet(path).select(*COLUMNS)
@@ -35,7 +29,7 @@ def new_messages(messages: DataFrame, path: str) -> DataFrame:
     """Messages of ``messages`` that are not yet landed at ``path``, one row each."""
     spark = messages.sparkSession
     fresh = distinct_messages(messages.select(*COLUMNS))
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return fresh
     bounds = fresh.groupBy("topic_partition").agg(
         F.min("topic_offset").alias("_lo"), F.max("topic_offset").alias("_hi")

@@ -29,3 +29,16 @@ def publish_kafka(payloads: DataFrame, bootstrap_servers: str) -> None:
 def publish_folder(payloads: DataFrame, path: str) -> None:
     """Append every payload row to a topic folder; each write commits as a whole."""
     payloads.write.mode("append").parquet(path)
+
+
+def publish_kafka_stream(payloads: DataFrame, bootstrap_servers: str, checkpoint: str, trigger: dict | None = None):
+    """Start a stream sending every payload row to its topic; returns the running query."""
+    writer = (
+        kafka_rows(payloads)
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

@@ -1,4 +1,4 @@
-"""Access-log jobs: the reference lines, malformed lines, SQL over the view, reference SQL."""
+"""Access-log jobs: sample lines, malformed lines, SQL over the view, reference SQL."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from .compare import assert_same_rows
 from .helpers import file_lines
 
 
-def test_reference_lines(spark):
+def test_sample_lines(spark):
     rows = access.ingest_rows(file_lines(spark, ["202006280010,a.com,1000", "202006280010,b.com,2100"]))
     assert [(r.time, r.domain, r.num) for r in rows.collect()] == [
         (202006280010, "a.com", 1000),

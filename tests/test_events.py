@@ -1,4 +1,4 @@
-"""Event-topic jobs: the fixture, reasons, labels, documents and reference SQL."""
+"""Event-topic jobs: sample lines, reasons, labels, documents and reference SQL."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from logtide.plans import events
 from .compare import assert_same_rows
 from .helpers import topic
 
-FIXTURE_LINES = [
+SAMPLE_LINES = [
     "n1\ten\ta\t1593303030000",
     "n2\tfr\ta\t1593303028000",
     "n3\ten\tc\t1593303031000",
@@ -21,8 +21,8 @@ FIXTURE_LINES = [
 ]
 
 
-def test_fixture_label_is_last_arrival(spark):
-    kept = events.kept_rows(topic(spark, FIXTURE_LINES))
+def test_label_is_last_arrival(spark):
+    kept = events.kept_rows(topic(spark, SAMPLE_LINES))
     got = sorted(tuple(r) for r in events.per_window_counts(kept).select("time", "str", "sum").collect())
     assert got == [
         ("2020-06-28 00:10:28", "a", 2),
@@ -60,7 +60,7 @@ def test_documents_are_stable_and_distinct(spark, sf001):
 
 
 def test_document_ids_depend_on_category_and_window(spark):
-    kept = events.kept_rows(topic(spark, FIXTURE_LINES))
+    kept = events.kept_rows(topic(spark, SAMPLE_LINES))
     ids = [r.doc_id for r in index_documents(events.per_window_counts(kept)).collect()]
     assert len(set(ids)) == 3
 

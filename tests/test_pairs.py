@@ -1,4 +1,4 @@
-"""Pair averages: the reference pairs, truncation, and a plain-Python keyed-state replay."""
+"""Pair averages: sample pairs, truncation, and a plain-Python keyed-state replay."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from logtide.plans import pairs
 from .compare import assert_same_rows
 from .helpers import keyed, pair_averages
 
-FIXTURES = [
+SAMPLES = [
     ([(1, 3), (1, 5), (1, 7), (1, 2)], [(1, 4), (1, 4)]),
     ([(1, 1), (2, 10), (1, 2), (2, 20), (1, 99)], [(1, 1), (2, 15)]),
     ([(3, -7), (3, -2)], [(3, -4)]),
@@ -18,9 +18,9 @@ FIXTURES = [
 ]
 
 
-@pytest.mark.parametrize("rows,expected", FIXTURES)
+@pytest.mark.parametrize("rows,expected", SAMPLES)
 @pytest.mark.parametrize("block", [1, 2, 1 << 20])
-def test_fixtures(spark, rows, expected, block):
+def test_samples(spark, rows, expected, block):
     got = [(r.key, r.average) for r in pair_average(keyed(spark, rows), block_size=block).orderBy("seq").collect()]
     assert got == expected
 

@@ -1,4 +1,4 @@
-"""Traffic-topic jobs: the fixture lines, error modes, and the jobs against reference SQL."""
+"""Traffic-topic jobs: sample lines, error modes, and the jobs against reference SQL."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from logtide.plans import traffic
 from .compare import assert_same_rows
 from .helpers import topic
 
-FIXTURE_LINES = [
+SAMPLE_LINES = [
     "app\tCN\tE\t10.0.0.1\t100\t2020-06-28 00:10:00\t",
     "app\tCN\tE\t10.0.0.1\t250\t2020-06-28 00:10:59\t",
     "app\tCN\tE\t10.0.0.2\t40\t2020-06-28 00:10:30\t",
@@ -22,8 +22,8 @@ FIXTURE_LINES = [
 ]
 
 
-def test_fixture_per_minute(spark):
-    rows = traffic.level_rows(topic(spark, FIXTURE_LINES))
+def test_sample_per_minute(spark):
+    rows = traffic.level_rows(topic(spark, SAMPLE_LINES))
     got = sorted(tuple(r) for r in traffic.per_window_totals(rows).collect())
     assert got == [
         ("2020-06-28 00:10", "10.0.0.1", 350),
@@ -62,11 +62,11 @@ def test_copies_count_once_and_retries_count_again(spark):
 
 
 def test_fail_mode_fails_on_first_malformed(spark):
-    messages = topic(spark, FIXTURE_LINES + ["short\tline"])
+    messages = topic(spark, SAMPLE_LINES + ["short\tline"])
     with pytest.raises(PySparkException, match="malformed traffic message"):
         traffic.ingest_rows(messages, on_error="fail").count()
     # a bad time is not malformed: fail mode passes it to the time filter
-    assert traffic.ingest_rows(topic(spark, FIXTURE_LINES), on_error="fail").count() == 8
+    assert traffic.ingest_rows(topic(spark, SAMPLE_LINES), on_error="fail").count() == 8
 
 
 def test_level_is_exact(spark):

@@ -24,7 +24,7 @@ def test_tokens_small(spark):
     assert got == expected
 
 
-def test_changelog_fixture(spark):
+def test_changelog_sample(spark):
     df = socket(spark, ["A,b", "a"])
     got = [tuple(r) for r in W.word_changelog(W.tokenize(df)).orderBy("line_id", "pos", "is_add").collect()]
     assert got == [(1, 0, True, "a", 1), (1, 1, True, "b", 1), (2, 0, False, "a", 1), (2, 0, True, "a", 2)]
