@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators import access as A
 from logtide.sources.tables import read_table
+from logtide.sources.text import read_text_lines
 
 # View and query of the batch SQL job.
 ACCESS_VIEW = "batch_access"
@@ -37,6 +38,11 @@ def access_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return A.rejects(A.parse_access_lines(access_lines(spark, folder)))
 
 
+def access_ingest_files(spark: SparkSession, root: str, on_error: str = "reject") -> DataFrame:
+    """Typed rows of the access-log text files under ``root`` (relative path, line number)."""
+    return ingest_rows(read_text_lines(spark, root), on_error)
+
+
 def access_select(spark: SparkSession, folder: str) -> DataFrame:
     """Table-API projection: the domain of every well-formed line, duplicates kept."""
     return access_ingest(spark, folder).select("domain")

@@ -23,6 +23,7 @@ from logtide.operators.guard import fail_on
 from logtide.operators.words import tokenize
 from logtide.plans.access import ingest_rows as access_rows
 from logtide.plans.words import WORD_COUNT_QUERY, WORD_COUNT_VIEW
+from logtide.sinks.landing import land
 from logtide.sinks.index import EVENT_MAPPING, FolderTransport, index_batch, read_errors, read_folder_index
 from logtide.sinks.upsert import read_table as read_upserted
 from logtide.sinks.upsert import upsert
@@ -70,13 +71,22 @@ def traffic_per_minute_stream(
     progress = run_append(
         windows.traffic_per_minute(messages, level, width, delay), out, checkpoint, trigger
     )
-    late = dropped_by_watermark(progress)
-    spark.createDataFrame([(len(progress), late)], "batches int, rows_dropped_late long").write.mode(
-        "append"
-    ).parquet(f"{work}/late_report")
+    _report_late(spark, progress, work)
     return progress
 
 
+def _report_late(spark: SparkSession, progress: list[dict], work: str) -> None:
+    """Append, per run, the micro-batches processed and the rows dropped as late."""
+    spark.createDataFrame(
+        [(len(progress), dropped_by_watermark(progress))], "batches int, rows_dropped_late long"
+    ).write.mode("append").parquet(f"{work}/late_report")
+
+
+def read_late_report(spark: SparkSession, work: str) -> DataFrame:
+    """Micro-batches and late rows dropped, one row per run of a windowed stream."""
+    return spark.read.parquet(f"{work}/late_report")
+
+
 def events_per_minute_stream(
     spark: SparkSession,
     source: str,
@@ -91,7 +101,9 @@ def events_per_minute_stream(
     messages = read_table_stream(spark, source, "event_log", max_files)
     out, checkpoint = _paths(work)
     counts = windows.events_per_minute(messages, excluded, width, delay)
-    return run_append(counts, out, checkpoint, trigger)
+    progress = run_append(counts, out, checkpoint, trigger)
+    _report_late(spark, progress, work)
+    return progress
 
 
 def event_index_stream(
@@ -164,6 +176,28 @@ def read_events_live(spark: SparkSession, work: str) -> DataFrame:
     return latest.select("time", "str", "sum")
 
 
+def topic_landing_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    work: str,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+) -> list[dict]:
+    """Land a topic stream into the raw table ``work/landing``, one row per message.
+
+    The stream's checkpoint records the consumed offsets, so a restart resumes after them; each
+    micro-batch drops messages already landed (re-deliveries) before appending. With a Kafka
+    source, its ``startingOffsets`` sets where a new landing starts.
+    """
+    messages = read_table_stream(spark, source, table, max_files)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        land(batch, f"{work}/landing")
+
+    return run_batches(messages, write, f"{work}/checkpoint", "append", trigger)
+
+
 # ---------------------------------------------------------------- words
 
 

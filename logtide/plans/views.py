@@ -24,25 +24,36 @@ VIEW_SUMMARY_SQL = (
 )
 
 
-def parsed_logs(access_lines: DataFrame, traffic: DataFrame, events: DataFrame, dedup: bool = True) -> dict[str, DataFrame]:
-    """The three parsed logs from their raw forms (dedup is skipped for streams)."""
+# Broker-time horizon within which a streaming view recognizes re-delivered copies.
+STREAM_DEDUP_HORIZON = "10 minutes"
+
+
+def _one_per_message(rows: DataFrame) -> DataFrame:
+    if rows.isStreaming:
+        return rows.withWatermark("log_ts", STREAM_DEDUP_HORIZON).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    return distinct_messages(rows)
+
+
+def parsed_logs(access_lines: DataFrame, traffic: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
+    """The three parsed logs from their raw forms, one row per topic message."""
     t = T.well_formed(T.parse_traffic_lines(traffic)).select(*MESSAGE_KEY, "log_ts", *T.TYPED_COLUMNS)
     e = E.ingest(E.parse_event_lines(events)).select(*MESSAGE_KEY, "log_ts", *E.TYPED_COLUMNS)
     return {
         "access": access.ingest_rows(access_lines).select("time", "domain", "num"),
-        "traffic": distinct_messages(t) if dedup else t,
-        "events": distinct_messages(e) if dedup else e,
+        "traffic": _one_per_message(t),
+        "events": _one_per_message(e),
     }
 
 
 def register_log_views(spark: SparkSession, folder: str, streaming: bool = False) -> list[str]:
-    """Register ``access``, ``traffic`` and ``events`` over the tables (or table streams) in
-    ``folder``; returns the view names."""
+    """Register ``access``, ``traffic`` and ``events`` over the tables in ``folder``; returns the
+    view names. With ``streaming=True`` each view is a stream over the files arriving in the
+    subfolders ``access_log``, ``traffic_log`` and ``event_log`` of ``folder``."""
     if streaming:
-        raw = {n: read_table_stream(spark, f"{folder}/{n}.parquet", n) for n in ("access_log", "traffic_log", "event_log")}
+        raw = {n: read_table_stream(spark, f"{folder}/{n}", n) for n in ("access_log", "traffic_log", "event_log")}
     else:
         raw = {n: read_table(spark, folder, n) for n in ("access_log", "traffic_log", "event_log")}
-    views = parsed_logs(raw["access_log"], raw["traffic_log"], raw["event_log"], dedup=not streaming)
+    views = parsed_logs(raw["access_log"], raw["traffic_log"], raw["event_log"])
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)

@@ -52,3 +52,14 @@ def test_against_reference_sql(spark, sf001, odd, job, sql):
 def test_rejects_and_rows_partition_the_lines(spark, sf001):
     total = access.access_lines(spark, sf001).count()
     assert access.access_ingest(spark, sf001).count() + access.access_rejects(spark, sf001).count() == total
+
+
+def test_ingest_from_text_files(spark, tmp_path):
+    root = tmp_path / "logs" / "edge0"
+    root.mkdir(parents=True)
+    (root / "access-1.log").write_bytes(b"202006280010,a.com,1000\r\n202006280010,b.com,2100\nbad\n")
+    got = sorted(tuple(r) for r in access.access_ingest_files(spark, str(tmp_path / "logs")).collect())
+    assert got == [
+        ("edge0/access-1.log", 1, 202006280010, "a.com", 1000),
+        ("edge0/access-1.log", 2, 202006280010, "b.com", 2100),
+    ]

@@ -200,3 +200,27 @@ def test_live_totals_equal_batch(spark, sf0001, tmp_path):
     S.traffic_per_minute_live(spark, source, work)
     got = sorted(tuple(r) for r in S.read_traffic_live(spark, work).collect())
     assert got == sorted(tuple(r) for r in traffic.traffic_per_minute(spark, sf0001).collect())
+
+
+def test_landing_stream_resumes_without_duplicates(spark, sf0001, tmp_path):
+    messages = traffic.traffic_messages(spark, sf0001)
+    source, work = str(tmp_path / "src"), _work(tmp_path)
+    _append(messages.where("topic_offset % 2 = 0"), source)
+    S.topic_landing_stream(spark, source, "traffic_log", work)
+    _append(messages, source)  # everything again, copies included
+    S.topic_landing_stream(spark, source, "traffic_log", work)
+    landed = spark.read.parquet(f"{work}/landing")
+    assert landed.count() == messages.select("topic_partition", "topic_offset").distinct().count()
+
+
+def test_event_stream_reports_late_rows(spark, sf0001, tmp_path):
+    from logtide.plans import events
+
+    messages = events.event_messages(spark, sf0001)
+    source, work = str(tmp_path / "src"), _work(tmp_path)
+    _append(messages, source)
+    S.events_per_minute_stream(spark, source, work)
+    report = S.read_late_report(spark, work).collect()
+    assert len(report) == 1 and report[0].batches >= 1
+    got = S.read_output(spark, work).count()
+    assert 0 < got <= events.events_per_minute(spark, sf0001).count()
