@@ -23,6 +23,7 @@ def pair_average(
     value: str = "value",
     seq: str = "seq",
     block_size: int = DEFAULT_BLOCK,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """``key, seq, average`` for every complete pair of consecutive values of a key.
 
@@ -31,7 +32,12 @@ def pair_average(
     window hands it over with ``lead`` and the pair is complete without another shuffle. Only
     pairs cut by a block boundary - at most one per block - are regrouped by a small
     aggregation on ``(key, pair)``.
+
+    ``prior`` (``key, count, pending_seq, pending_value``, see ``pair_state``) describes rows
+    of a key that came earlier: ranks continue after ``count``, and a pending first half pairs
+    with the key's first row here.
     """
+    base = prior.select(key, F.col("count").alias("base")) if prior is not None else None
     ranked = rank_within_key(
         rows.select(key, seq, value),
         [key],
@@ -39,6 +45,7 @@ def pair_average(
         F.expr(f"`{seq}` div {int(block_size)}"),
         name="_rank",
         following={"_next_seq": seq, "_next_value": value},
+        base=base,
     )
     odd = F.col("_rank") % 2 == 1
     inside = ranked.where(odd & F.col("_next_seq").isNotNull()).select(
@@ -46,20 +53,58 @@ def pair_average(
         F.col("_next_seq").alias(seq),
         F.expr(f"(cast(`{value}` as bigint) + cast(_next_value as bigint)) div 2").alias("average"),
     )
-    # rows of pairs that straddle two blocks: an odd rank ending its block, or an even rank
-    # opening its block
+    # rows of pairs that straddle two blocks (or the input's start): an odd rank ending its
+    # block, an even rank opening its block, and a pending half from ``prior``
     cut = ranked.where(
-        (odd & F.col("_next_seq").isNull())
-        | (~odd & (F.col("_rank") == F.col("_before") + 1))
-    )
+        (odd & F.col("_next_seq").isNull()) | (~odd & (F.col("_rank") == F.col("_before") + 1))
+    ).select(key, "_rank", seq, F.col(value).cast("bigint").alias(value))
+    if prior is not None:
+        pending = prior.where(F.col("pending_seq").isNotNull()).select(
+            key,
+            F.col("count").alias("_rank"),
+            F.col("pending_seq").alias(seq),
+            F.col("pending_value").cast("bigint").alias(value),
+        )
+        cut = cut.unionByName(pending)
     across = (
         cut.groupBy(key, F.expr("(_rank - 1) div 2").alias("_pair"))
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.sum(F.col(value).cast("bigint")).alias("_sum"),
+            F.sum(F.col(value)).alias("_sum"),
             F.max(seq).alias("_last"),
         )
         .where(F.col("_n") == 2)
         .select(F.col(key), F.col("_last").alias(seq), F.expr("_sum div 2").alias("average"))
     )
     return inside.unionByName(across)
+
+
+def pair_state(
+    rows: DataFrame,
+    prior: DataFrame | None = None,
+    key: str = "key",
+    value: str = "value",
+    seq: str = "seq",
+) -> DataFrame:
+    """``key, count, pending_seq, pending_value`` after ``rows``, for the keys in ``rows``.
+
+    ``count`` is the key's rows so far; when it is odd the key's last row waits as the first
+    half of the next pair. Built-in aggregates only, so hot keys are combined before the shuffle.
+    """
+    last = rows.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(seq).alias("_last_seq"),
+        F.max_by(F.col(value).cast("bigint"), F.col(seq)).alias("_last_value"),
+    )
+    if prior is not None:
+        last = last.join(prior.select(key, F.col("count").alias("_prior")), key, "left")
+        count = F.col("_n") + F.coalesce(F.col("_prior"), F.lit(0))
+    else:
+        count = F.col("_n")
+    odd = count % 2 == 1
+    return last.select(
+        key,
+        count.cast("bigint").alias("count"),
+        F.when(odd, F.col("_last_seq")).alias("pending_seq"),
+        F.when(odd, F.col("_last_value")).alias("pending_value"),
+    )

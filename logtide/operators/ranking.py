@@ -30,6 +30,7 @@ def rank_within_key(
     block: Column,
     name: str = "rank",
     following: dict[str, str] | None = None,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row among its key's rows in ``order``.
 
@@ -48,6 +49,10 @@ def rank_within_key(
     offsets = counts.select(
         *keys, "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
     )
+    if base is not None:
+        offsets = offsets.join(base.select(*keys, "base"), keys, "left").select(
+            *keys, "_block", (F.col("_before") + F.coalesce(F.col("base"), F.lit(0))).alias("_before")
+        )
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
     ranked = blocked.join(offsets, [*keys, "_block"]).withColumn(
         name, F.col("_before") + F.row_number().over(within)

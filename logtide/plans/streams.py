@@ -25,8 +25,10 @@ from logtide.plans.access import ingest_rows as access_rows
 from logtide.plans.words import WORD_COUNT_QUERY, WORD_COUNT_VIEW
 from logtide.sinks.landing import land
 from logtide.sinks.index import EVENT_MAPPING, FolderTransport, index_batch, read_errors, read_folder_index
+from logtide.operators import pairs as P
+from logtide.operators import words as W
+from logtide.sinks.upsert import compact, upsert
 from logtide.sinks.upsert import read_table as read_upserted
-from logtide.sinks.upsert import upsert
 from logtide.sources.lines import line_stream as line_stream_source
 from logtide.sources.tables import read_table_stream
 from logtide.streaming import live, state, windows
@@ -48,8 +50,9 @@ def _paths(work: str) -> tuple[str, str]:
 
 
 def read_output(spark: SparkSession, work: str) -> DataFrame:
-    """The append-only output of a job."""
-    return spark.read.parquet(f"{work}/out")
+    """The output of a job (append-only; batch-id folders are read as one table)."""
+    out = spark.read.parquet(f"{work}/out")
+    return out.drop("batch_id") if "batch_id" in out.columns else out
 
 
 # ---------------------------------------------------------------- windows over topics
@@ -243,9 +246,48 @@ def read_word_table(spark: SparkSession, work: str) -> DataFrame:
 
 
 def word_changelog_stream(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    trigger: dict | None = None,
+    max_files: int | None = 1,
+    block_size: int = W.DEFAULT_BLOCK,
+    compact_every: int = 20,
+) -> list[dict]:
+    """Withdrawal and addition rows per token, with running totals carried across batches.
+
+    Each micro-batch is numbered by the batch changelog (skew-safe ranking within word and
+    line block), starting from the totals reached before it, which live in the keyed table
+    ``work/totals`` as of the previous batch. The batch then upserts the new totals under its
+    own batch id. A replayed batch reads the same earlier version and overwrites its own
+    output and totals, so nothing is repeated or lost across stops. A snapshot of the totals
+    every ``compact_every`` batches keeps the read of the previous version short.
+    """
+    tokens = _token_stream(spark, source, max_files)
+    out, checkpoint = _paths(work)
+    totals_path = f"{work}/totals"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        prior = read_upserted(spark, totals_path, ["word"], batch_id - 1, "word string, total bigint")
+        changes = W.word_changelog(batch, block_size, prior)
+        changes.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        upsert(W.running_totals(batch, prior), totals_path, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            compact(spark, totals_path, ["word"], batch_id)
+        batch.unpersist()
+
+    return run_batches(tokens, write, checkpoint, "append", trigger)
+
+
+def word_changelog_state_stream(
     spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
 ) -> list[dict]:
-    """Withdrawal and addition rows per token, totals kept as per-word state."""
+    """The same changelog kept in Spark's state store by a per-word state function.
+
+    Simpler to operate (no totals table), but one task numbers all of a word's tokens of a
+    micro-batch, so a very frequent word bounds the batch time.
+    """
     changes = state.word_changelog_stream(_token_stream(spark, source, max_files))
     out, checkpoint = _paths(work)
     return run_append(changes, out, checkpoint, trigger)
@@ -254,10 +296,52 @@ def word_changelog_stream(
 # ---------------------------------------------------------------- keyed values
 
 
+PAIR_STATE_SCHEMA = "key int, count bigint, pending_seq bigint, pending_value bigint"
+
+
 def pair_average_stream(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    trigger: dict | None = None,
+    max_files: int | None = 1,
+    block_size: int = P.DEFAULT_BLOCK,
+    compact_every: int = 20,
+) -> list[dict]:
+    """Per key, the average of each two consecutive values; a half pair waits for the next batch.
+
+    Each micro-batch runs the batch pair average (skew-safe ranking within key and seq block),
+    continuing from the per-key state as of the previous batch - rows seen so far and a
+    pending first half - kept in the keyed table ``work/state``; the batch then upserts the new
+    state under its batch id. Replays read the same earlier version and overwrite their own
+    output and state.
+    """
+    rows = read_table_stream(spark, source, "keyed_values", max_files)
+    out, checkpoint = _paths(work)
+    state_path = f"{work}/state"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        prior = read_upserted(spark, state_path, ["key"], batch_id - 1, PAIR_STATE_SCHEMA)
+        P.pair_average(batch, block_size=block_size, prior=prior).write.mode("overwrite").parquet(
+            f"{out}/batch_id={batch_id}"
+        )
+        upsert(P.pair_state(batch, prior), state_path, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            compact(spark, state_path, ["key"], batch_id)
+        batch.unpersist()
+
+    return run_batches(rows, write, checkpoint, "append", trigger)
+
+
+def pair_average_state_stream(
     spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
 ) -> list[dict]:
-    """Per key, the average of each two consecutive values, a half pair kept as state."""
+    """The same averages kept in Spark's state store by a per-key state function.
+
+    One task handles all of a key's rows of a micro-batch, so a very hot key bounds the
+    batch time; the state is one pending half pair per key.
+    """
     rows = read_table_stream(spark, source, "keyed_values", max_files)
     out, checkpoint = _paths(work)
     return run_append(state.pair_average_stream(rows), out, checkpoint, trigger)

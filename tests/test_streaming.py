@@ -73,32 +73,51 @@ def test_copies_in_open_window_count_once(spark, tmp_path):
     assert got == {"2020-06-28 00:10": 3}
 
 
-def test_pairs_across_batches_and_restart(spark, tmp_path):
-    rows = [(1, 3), (2, 10), (1, 5), (2, 20), (1, 7), (3, -7), (1, 2), (3, -2), (2, 99)]
+PAIR_ROWS = [(1, 3), (2, 10), (1, 5), (2, 20), (1, 7), (3, -7), (1, 2), (3, -2), (2, 99), (1, 1),
+             (1, 2), (2, 5), (1, 9), (1, 10), (4, 2147483647), (4, 2147483647), (1, -3)]
+
+
+@pytest.mark.parametrize("job,options", [
+    (S.pair_average_stream, {"block_size": 2, "compact_every": 2}),
+    (S.pair_average_stream, {}),
+    (S.pair_average_state_stream, {}),
+])
+def test_pairs_across_batches_and_restart(spark, tmp_path, job, options):
+    rows = PAIR_ROWS
     data = keyed(spark, rows)
     source, work = str(tmp_path / "src"), _work(tmp_path)
     _append(data.where("seq <= 3"), source)
     _append(data.where("seq > 3 AND seq <= 5"), source)
-    S.pair_average_stream(spark, source, work)
-    _append(data.where("seq > 5"), source)
-    S.pair_average_stream(spark, source, work)
+    job(spark, source, work, **options)
+    _append(data.where("seq > 5 AND seq <= 11"), source)
+    _append(data.where("seq > 11"), source)
+    job(spark, source, work, **options)
     got = sorted(tuple(r) for r in S.read_output(spark, work).collect())
     expected = sorted(pair_averages([(i + 1, k, v) for i, (k, v) in enumerate(rows)]))
     assert got == expected
     assert got == sorted(tuple(r) for r in pair_average(data).collect())
 
 
-def test_changelog_across_batches_and_restart(spark, tmp_path):
-    lines = ["A,b", "a", "a,b,,", ",a", "", ",,", "b", "A", "a "]
-    data = socket(spark, lines)
+CHANGELOG_LINES = ["A,b", "a", "a,b,,", ",a", "", ",,", "b", "A", "a ", "a,a,a", "b,a", "A,A"]
+
+
+@pytest.mark.parametrize("job,options", [
+    (S.word_changelog_stream, {"block_size": 2, "compact_every": 2}),
+    (S.word_changelog_stream, {}),
+    (S.word_changelog_state_stream, {}),
+])
+def test_changelog_across_batches_and_restart(spark, tmp_path, job, options):
+    data = socket(spark, CHANGELOG_LINES)
     source, work = str(tmp_path / "src"), _work(tmp_path)
     _append(data.where("line_id <= 2"), source)
     _append(data.where("line_id > 2 AND line_id <= 5"), source)
-    S.word_changelog_stream(spark, source, work)
-    _append(data.where("line_id > 5"), source)
-    S.word_changelog_stream(spark, source, work)
-    got = sorted(tuple(r) for r in S.read_output(spark, work).collect())
-    assert got == sorted(changelog_of(tokens_of(list(enumerate(lines, 1)))))
+    job(spark, source, work, **options)
+    _append(data.where("line_id > 5 AND line_id <= 9"), source)
+    _append(data.where("line_id > 9"), source)
+    job(spark, source, work, **options)
+    got = sorted(tuple(r) for r in S.read_output(spark, work).select(
+        "line_id", "pos", "is_add", "word", "total").collect())
+    assert got == sorted(changelog_of(tokens_of(list(enumerate(CHANGELOG_LINES, 1)))))
 
 
 def test_word_totals_stream_and_upsert(spark, tmp_path):
