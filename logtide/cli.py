@@ -20,13 +20,19 @@ from logtide.plans import access, events, late, pairs, rejects, streams, traffic
 
 def _batch_jobs(args) -> dict:
     return {
-        "traffic-per-minute": lambda s: traffic.traffic_per_minute(s, args.input, args.level, args.window),
+        "traffic-per-minute": lambda s: traffic.traffic_per_minute(
+            s, args.input, args.level, args.window, args.on_error
+        ),
+        "traffic-ingest": lambda s: traffic.traffic_ingest(s, args.input, args.on_error),
+        "event-ingest": lambda s: events.event_ingest(s, args.input, args.on_error),
         "traffic-per-hour": lambda s: traffic.traffic_per_hour(s, args.input, args.level),
         "traffic-by-level": lambda s: traffic.traffic_per_minute_by_level(s, args.input),
         "traffic-rejects": lambda s: traffic.traffic_rejects(s, args.input),
-        "events-per-minute": lambda s: events.events_per_minute(s, args.input, args.excluded, args.window),
+        "events-per-minute": lambda s: events.events_per_minute(
+            s, args.input, args.excluded, args.window, args.on_error
+        ),
         "event-documents": lambda s: events.event_index_documents(s, args.input),
-        "access-ingest": lambda s: access.access_ingest(s, args.input),
+        "access-ingest": lambda s: access.access_ingest(s, args.input, args.on_error),
         "reject-summary": lambda s: rejects.reject_summary(s, args.input),
         "word-count": lambda s: words.word_count(s, args.input),
         "word-changelog": lambda s: words.word_changelog(s, args.input),
@@ -40,10 +46,10 @@ def _stream_jobs(args) -> dict:
     common = {"trigger": trigger, "max_files": args.max_files}
     return {
         "traffic-stream": lambda s: streams.traffic_per_minute_stream(
-            s, args.source, args.work, args.level, args.window, args.watermark, **common
+            s, args.source, args.work, args.level, args.window, args.watermark, args.on_error, **common
         ),
         "events-stream": lambda s: streams.events_per_minute_stream(
-            s, args.source, args.work, args.excluded, args.window, args.watermark, **common
+            s, args.source, args.work, args.excluded, args.window, args.watermark, args.on_error, **common
         ),
         "traffic-live": lambda s: streams.traffic_per_minute_live(s, args.source, args.work, args.level, **common),
         "events-live": lambda s: streams.events_per_minute_live(s, args.source, args.work, **common),
@@ -72,6 +78,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--max-files", type=int, default=None)
     p.add_argument("--forbidden", default="a")
     p.add_argument("--guard-mode", default="fail", choices=["fail", "quarantine"])
+    p.add_argument("--on-error", default="reject", choices=["reject", "fail"])
     return p
 
 

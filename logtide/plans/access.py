@@ -28,9 +28,9 @@ def ingest_rows(lines: DataFrame, on_error: str = "reject") -> DataFrame:
     return A.ingest(parsed, on_error).select(*A.KEY, *A.TYPED_COLUMNS)
 
 
-def access_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def access_ingest(spark: SparkSession, folder: str, on_error: str = "reject") -> DataFrame:
     """``file_name, line_no, time, domain, num`` of every well-formed access-log line."""
-    return ingest_rows(access_lines(spark, folder))
+    return ingest_rows(access_lines(spark, folder), on_error)
 
 
 def access_rejects(spark: SparkSession, folder: str) -> DataFrame:

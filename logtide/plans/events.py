@@ -62,9 +62,10 @@ def per_window_counts(kept: DataFrame, width: str = "60 seconds") -> DataFrame:
 # ---------------------------------------------------------------- (spark, folder) entry points
 
 
-def event_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed event rows, well-formed messages only (malformed ones are quarantined)."""
-    return ingest_rows(event_messages(spark, folder))
+def event_ingest(spark: SparkSession, folder: str, on_error: str = "reject") -> DataFrame:
+    """Typed event rows, well-formed messages only (malformed ones are quarantined, or fail the
+    run with ``on_error="fail"``)."""
+    return ingest_rows(event_messages(spark, folder), on_error)
 
 
 def event_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,10 +79,14 @@ def exclusion_filter(spark: SparkSession, folder: str, excluded: str = "c") -> D
 
 
 def events_per_minute(
-    spark: SparkSession, folder: str, excluded: str = "c", width: str = "60 seconds"
+    spark: SparkSession,
+    folder: str,
+    excluded: str = "c",
+    width: str = "60 seconds",
+    on_error: str = "reject",
 ) -> DataFrame:
     """Events per category per one-minute window, labelled with the last arrival's time."""
-    kept = distinct_messages(kept_rows(event_messages(spark, folder), excluded))
+    kept = distinct_messages(kept_rows(event_messages(spark, folder), excluded, on_error))
     return per_window_counts(kept, width).select("time", "str", "sum")
 
 

@@ -65,14 +65,19 @@ def traffic_per_minute_stream(
     level: str = "E",
     width: str = "60 seconds",
     delay: str = windows.DEFAULT_DELAY,
+    on_error: str = "reject",
     trigger: dict | None = None,
     max_files: int | None = 1,
 ) -> list[dict]:
-    """Closed minute windows of level traffic per IP, each written once; returns progress."""
+    """Closed minute windows of level traffic per IP, each written once; returns progress.
+
+    ``on_error="fail"`` fails the run at the micro-batch holding the first malformed message
+    (and every restart fails there again, since the message is replayed).
+    """
     messages = read_table_stream(spark, source, "traffic_log", max_files)
     out, checkpoint = _paths(work)
     progress = run_append(
-        windows.traffic_per_minute(messages, level, width, delay), out, checkpoint, trigger
+        windows.traffic_per_minute(messages, level, width, delay, on_error), out, checkpoint, trigger
     )
     _report_late(spark, progress, work)
     return progress
@@ -97,13 +102,14 @@ def events_per_minute_stream(
     excluded: str = "c",
     width: str = "60 seconds",
     delay: str = windows.DEFAULT_DELAY,
+    on_error: str = "reject",
     trigger: dict | None = None,
     max_files: int | None = 1,
 ) -> list[dict]:
     """Closed minute windows of event counts per category, each written once."""
     messages = read_table_stream(spark, source, "event_log", max_files)
     out, checkpoint = _paths(work)
-    counts = windows.events_per_minute(messages, excluded, width, delay)
+    counts = windows.events_per_minute(messages, excluded, width, delay, on_error)
     progress = run_append(counts, out, checkpoint, trigger)
     _report_late(spark, progress, work)
     return progress

@@ -72,9 +72,10 @@ def per_window_totals(
 # ---------------------------------------------------------------- (spark, folder) entry points
 
 
-def traffic_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed traffic rows, well-formed messages only (malformed ones are quarantined)."""
-    return ingest_rows(traffic_messages(spark, folder))
+def traffic_ingest(spark: SparkSession, folder: str, on_error: str = "reject") -> DataFrame:
+    """Typed traffic rows, well-formed messages only (malformed ones are quarantined, or fail
+    the run with ``on_error="fail"``)."""
+    return ingest_rows(traffic_messages(spark, folder), on_error)
 
 
 def traffic_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,11 +95,19 @@ def level_filter(spark: SparkSession, folder: str, level: str = "E") -> DataFram
 
 
 def traffic_per_minute(
-    spark: SparkSession, folder: str, level: str = "E", width: str = "60 seconds"
+    spark: SparkSession,
+    folder: str,
+    level: str = "E",
+    width: str = "60 seconds",
+    on_error: str = "reject",
 ) -> DataFrame:
-    """Total traffic of one level per IP per one-minute event-time window; late rows count."""
-    rows = level_rows(traffic_messages(spark, folder).select(*MESSAGE_KEY, "line"), level)
-    return per_window_totals(rows, width, "minute")
+    """Total traffic of one level per IP per one-minute event-time window; late rows count.
+
+    ``on_error="fail"`` stops at the first malformed message instead of leaving it to the
+    quarantine (``traffic_rejects``).
+    """
+    messages = traffic_messages(spark, folder).select(*MESSAGE_KEY, "line")
+    return per_window_totals(level_rows(messages, level, on_error), width, "minute")
 
 
 def traffic_per_hour(spark: SparkSession, folder: str, level: str = "E") -> DataFrame:

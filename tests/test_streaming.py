@@ -243,3 +243,13 @@ def test_event_stream_reports_late_rows(spark, sf0001, tmp_path):
     assert len(report) == 1 and report[0].batches >= 1
     got = S.read_output(spark, work).count()
     assert 0 < got <= events.events_per_minute(spark, sf0001).count()
+
+
+def test_window_stream_fail_mode(spark, tmp_path):
+    source, work = str(tmp_path / "src"), _work(tmp_path)
+    _append(_traffic(spark, [1000, 2000]), source)
+    bad = topic(spark, ["app\tCN\tE\t10.0.0.1\tNaN\t2020-06-28 00:10:05\t"])
+    _append(bad.selectExpr("topic_partition", "topic_offset + 10 AS topic_offset", "log_ts", "line"), source)
+    for _ in range(2):
+        with pytest.raises(PySparkException, match="malformed traffic message"):
+            S.traffic_per_minute_stream(spark, source, work, on_error="fail")

@@ -105,3 +105,8 @@ def test_laws(spark, sf001):
     rejects = traffic.traffic_rejects(spark, sf001)
     timed = traffic.bad_time_filter(spark, sf001).count()
     assert timed + rejects.count() == ingest + rejects.where("reason <> 'bad_time'").count()
+
+
+def test_fail_mode_on_stored_tables(spark, sf001):
+    with pytest.raises(PySparkException, match="malformed traffic message"):
+        traffic.traffic_per_minute(spark, sf001, on_error="fail").count()
