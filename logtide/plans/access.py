@@ -119,3 +119,7 @@ SELECT * FROM (VALUES (1, 'domain', 'string'), (2, 'num', 'int')) AS t(position,
 TEXT_FILE_LINES_SQL = r"""
 SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM access_log
 """
+
+ACCESS_SQL_STREAM_SQL = ACCESS_PARSED_SQL + """
+SELECT "time", domain, num FROM r WHERE reason IS NULL
+"""

@@ -454,3 +454,9 @@ def traffic_export_stream(
     records = read_table_stream(spark, source, "traffic_records", max_files)
     out, checkpoint = _paths(work)
     return run_append(topic_payloads(traffic_lines(records), topic), out, checkpoint, trigger)
+
+
+# Reference SQL (DuckDB) of the streaming jobs whose final result is exact, used by the tests.
+LINE_STREAM_SQL = "SELECT line_id, line FROM socket_lines"
+GUARDED_LINE_STREAM_SQL = "SELECT line_id, line FROM socket_lines WHERE line <> 'a'"
+ROW_COUNTER_STREAM_SQL = "SELECT count(*) AS total_rows FROM socket_lines"

@@ -92,3 +92,9 @@ CASES = [
 def test_against_reference_sql(spark, sf001, odd, job, sql):
     for folder in (sf001, odd):
         assert assert_same_rows(job(spark, folder), folder, sql) > 0
+
+
+def test_documents_carry_the_per_minute_counts(spark, sf001):
+    counts = {(r.time, r.str): r.sum for r in events.events_per_minute(spark, sf001).collect()}
+    docs = [json.loads(r.document) for r in events.event_index_documents(spark, sf001).collect()]
+    assert {(d["time"], d["str"]): d["sum"] for d in docs} == counts
