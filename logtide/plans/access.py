@@ -6,7 +6,6 @@ Access-log rows arrive once each (no dedup step): one row per file line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logtide.operators import access as A
 from logtide.sources.tables import read_table
@@ -67,11 +66,6 @@ def access_sql_schema(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-def lines_of(df: DataFrame) -> DataFrame:
-    """The ``line`` column only."""
-    return df.select(F.col("line"))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The same results stated independently in DuckDB SQL over the raw tables, used by the tests.
 

@@ -9,7 +9,6 @@ so the table does not change.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logtide.plans.traffic import level_rows, per_window_totals
 from logtide.sinks import upsert as U

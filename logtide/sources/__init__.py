@@ -1,0 +1 @@
+"""Readers with declared schemas: stored tables, Kafka topics, text files and line streams."""
