@@ -111,3 +111,12 @@ def test_text_lines_across_file_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == {i + 1: line for i, line in enumerate(lines)}
+
+
+def test_quarantine_job_writes_forbidden_rows(spark, sf001, tmp_path):
+    target = str(tmp_path / "quarantine")
+    allowed = rows.row_guard_quarantine(spark, sf001, quarantine=target)
+    stored = spark.read.parquet(target)
+    assert stored.columns == ["line_id", "reason"]
+    assert stored.count() + allowed.count() == rows.socket_lines(spark, sf001).count()
+    assert {r.reason for r in stored.collect()} == {"forbidden_value"}
