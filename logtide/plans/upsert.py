@@ -1,34 +1,67 @@
 """Per-minute IP traffic kept in a keyed table that reruns and replays never double count.
 
-A run lands its messages (dropping those landed before), finds the (minute, ip) windows its
-messages touch, recomputes those windows' full totals from everything landed, and upserts the
-totals. Replaying already-processed messages lands nothing new and rewrites the same totals,
-so the table does not change.
+A run lands its messages into a raw table partitioned by event hour, dropping those landed
+before, then recomputes the full totals of every (minute, ip) window its input touches from
+the landed messages and upserts them. Copies of a message carry the same line, hence the same
+event hour, so both the check against earlier runs and the recompute read only the hours the
+input touches: the cost of a run follows its input, not the history. Recomputing every touched
+window (not only those with new messages) makes a rerun after a failure between the landing
+and the upsert complete the upsert; replaying processed messages rewrites the same totals.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logtide.plans.traffic import level_rows, per_window_totals
+from logtide.operators import traffic as T
+from logtide.plans.traffic import per_window_totals
+from logtide.session import path_exists
 from logtide.sinks import upsert as U
-from logtide.sinks.landing import land, read_landed
+from logtide.sources.topic import MESSAGE_KEY, distinct_messages
 
 KEYS = ["minute", "ip"]
+# Hour partition of messages without a usable time; they are landed but never summed.
+NO_HOUR = "none"
+
+
+def _with_hour(messages: DataFrame) -> DataFrame:
+    parsed = T.parse_traffic_lines(messages.select(*MESSAGE_KEY, "log_ts", "line"))
+    hour = F.when(F.col("reason").isNull(), F.date_format(F.col("ts"), "yyyy-MM-dd-HH")).otherwise(
+        F.lit(NO_HOUR)
+    )
+    return parsed.select(*MESSAGE_KEY, "log_ts", "line", hour.alias("hour"))
+
+
+def _landed(spark: SparkSession, landing: str, hours: list[str]) -> DataFrame:
+    return spark.read.parquet(landing).where(F.col("hour").isin(hours))
 
 
 def upsert_traffic_minutes(
     messages: DataFrame, landing: str, table: str, level: str = "E", width: str = "60 seconds"
 ) -> int:
     """Land ``messages`` and upsert the full totals of the windows they touch; returns the
-    version written."""
+    version written. ``width`` must divide an hour, so every window lies in one event hour."""
     spark = messages.sparkSession
-    touched = per_window_totals(level_rows(messages, level), width).select(*KEYS).distinct()
-    land(messages, landing)
-    landed = level_rows(read_landed(spark, landing), level)
-    totals = per_window_totals(landed, width).join(touched, KEYS, "left_semi")
+    incoming = distinct_messages(_with_hour(messages)).persist()
+    # one value per event hour of the input, bounded by its time span
+    hours = [r.hour for r in incoming.select("hour").distinct().collect()]
+    fresh = incoming
+    if path_exists(spark, landing):
+        landed_keys = _landed(spark, landing, hours).select("hour", *MESSAGE_KEY)
+        fresh = incoming.join(landed_keys, ["hour", *MESSAGE_KEY], "left_anti")
+    fresh.write.mode("append").partitionBy("hour").parquet(landing)
+
+    def level_rows(df: DataFrame) -> DataFrame:
+        rows = T.level_filter(T.usable_time(T.parse_traffic_lines(df)), level)
+        return distinct_messages(rows.select(*MESSAGE_KEY, "ip", "traffic", "ts"))
+
+    touched = per_window_totals(level_rows(incoming.drop("hour")), width).select(*KEYS).distinct()
+    landed = _landed(spark, landing, [h for h in hours if h != NO_HOUR]).drop("hour")
+    totals = per_window_totals(level_rows(landed), width).join(touched, KEYS, "left_semi")
     version = U.next_version(spark, table)
     U.upsert(totals, table, version)
+    incoming.unpersist()
     return version
 
 
