@@ -230,13 +230,24 @@ def read_word_counts(spark: SparkSession, work: str) -> DataFrame:
 
 
 def word_totals_upsert(
-    spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession,
+    source: str,
+    work: str,
+    trigger: dict | None = None,
+    max_files: int | None = 1,
+    compact_every: int = 20,
 ) -> list[dict]:
-    """Upsert running word totals into the keyed table ``work/table`` batch by batch."""
+    """Upsert running word totals into the keyed table ``work/table`` batch by batch.
+
+    Each micro-batch's new totals become the table version of its batch id (a replay
+    overwrites that version); a snapshot every ``compact_every`` batches keeps reads short.
+    """
     totals = word_count_totals(_token_stream(spark, source, max_files))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, f"{work}/table", batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            compact(spark, f"{work}/table", ["word"], batch_id)
 
     return run_batches(totals, write, f"{work}/checkpoint", "update", trigger)
 

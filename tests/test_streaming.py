@@ -127,10 +127,10 @@ def test_word_totals_stream_and_upsert(spark, tmp_path):
     counts_work, table_work = _work(tmp_path), _work(tmp_path)
     _append(data.where("line_id <= 2"), source)
     S.word_count_stream(spark, source, counts_work)
-    S.word_totals_upsert(spark, source, table_work)
+    S.word_totals_upsert(spark, source, table_work, compact_every=1)
     _append(data.where("line_id > 2"), source)
     S.word_count_stream(spark, source, counts_work)
-    S.word_totals_upsert(spark, source, table_work)
+    S.word_totals_upsert(spark, source, table_work, compact_every=1)
     expected = sorted(tuple(r) for r in W.word_count(W.tokenize(data)).collect())
     assert sorted(tuple(r) for r in S.read_word_counts(spark, counts_work).collect()) == expected
     assert sorted(tuple(r) for r in S.read_word_table(spark, table_work).collect()) == expected
