@@ -25,18 +25,40 @@ def window_sum(
     )
 
 
+# Order-preserving single value of (topic_partition, topic_offset) for any int and long:
+# partition * 10^20 + (offset + 2^63), exact in DECIMAL(31, 0).
+_PARTITION_OFFSET_RANK = (
+    "CAST(CAST(topic_partition AS DECIMAL(31,0)) * CAST('100000000000000000000' AS DECIMAL(31,0))"
+    " + (CAST(topic_offset AS DECIMAL(21,0)) + CAST('9223372036854775808' AS DECIMAL(21,0)))"
+    " AS DECIMAL(31,0))"
+)
+
+
 def window_count_last(
-    rows: DataFrame,
-    keys: list[str],
-    order: list[str],
-    ts: str = "ts",
-    width: str = "60 seconds",
+    rows: DataFrame, keys: list[str], ts: str = "ts", width: str = "60 seconds", distinct: bool = True
 ) -> DataFrame:
-    """``window, *keys, count, last_ts``: row count, and the event time of the row that is
-    greatest in ``order`` (the last to arrive), per key and tumbling window."""
-    return rows.groupBy(_window(ts, width), *keys).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.max_by(F.col(ts), F.struct(*[F.col(c) for c in order])).alias("last_ts"),
+    """``window, *keys, count, last_ts``: messages per key and tumbling window, and the event time
+    of the message that arrived last - greatest ``(log_ts, topic_partition, topic_offset)``.
+
+    "Greatest by a struct" is not hash-aggregatable, so it is split in two hash aggregates: per
+    ``(window, keys, log_ts)`` the count and the event time at the greatest partition/offset
+    (an order-preserving decimal), then per ``(window, keys)`` the sum and the event time at the
+    greatest ``log_ts``, which is unique at that level. One exchange on
+    ``(window, keys, log_ts)`` - spread by broker time, so a hot key is split - serves the
+    message dedup (``distinct=True``) and the first level; the second level combines partial
+    counts before its exchange.
+    """
+    windowed = rows.withColumn("window", F.window(F.col(ts), width)).repartition(
+        "window", *keys, "log_ts"
+    )
+    if distinct:
+        windowed = windowed.distinct()
+    per_time = windowed.groupBy("window", *keys, "log_ts").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.col(ts), F.expr(_PARTITION_OFFSET_RANK)).alias("_ts"),
+    )
+    return per_time.groupBy("window", *keys).agg(
+        F.sum("_n").alias("count"), F.max_by(F.col("_ts"), F.col("log_ts")).alias("last_ts")
     )
 
 

@@ -15,7 +15,7 @@ from logtide.operators import events as E
 from logtide.operators.documents import DEFAULT_INDEX, index_documents
 from logtide.operators.windows import window_count_last
 from logtide.sources.tables import read_table
-from logtide.sources.topic import ARRIVAL_ORDER, MESSAGE_KEY, distinct_messages
+from logtide.sources.topic import MESSAGE_KEY, distinct_messages
 
 EXCLUSION_COLUMNS = ["topic_partition", "topic_offset", "log_ts", "en", "str", "ts"]
 
@@ -49,8 +49,11 @@ def kept_rows(messages: DataFrame, excluded: str = "c", on_error: str = "reject"
 
 
 def per_window_counts(kept: DataFrame, width: str = "60 seconds") -> DataFrame:
-    """``window_start, time, str, sum``: rows per category and window, last-arrival label."""
-    counts = window_count_last(kept, ["str"], ARRIVAL_ORDER, width=width)
+    """``window_start, time, str, sum``: messages per category and window, last-arrival label.
+
+    ``kept`` may still hold re-delivered copies; they are removed inside the count.
+    """
+    counts = window_count_last(kept, ["str"], width=width)
     return counts.select(
         F.col("window.start").alias("window_start"),
         time_text(F.col("last_ts"), SECOND_FORMAT).alias("time"),
@@ -86,7 +89,7 @@ def events_per_minute(
     on_error: str = "reject",
 ) -> DataFrame:
     """Events per category per one-minute window, labelled with the last arrival's time."""
-    kept = distinct_messages(kept_rows(event_messages(spark, folder), excluded, on_error))
+    kept = kept_rows(event_messages(spark, folder), excluded, on_error)
     return per_window_counts(kept, width).select("time", "str", "sum")
 
 
@@ -94,8 +97,7 @@ def event_index_documents(
     spark: SparkSession, folder: str, index: str = DEFAULT_INDEX
 ) -> DataFrame:
     """The per-minute event counts as search-index documents with stable ids."""
-    kept = distinct_messages(kept_rows(event_messages(spark, folder)))
-    return index_documents(per_window_counts(kept), index)
+    return index_documents(per_window_counts(kept_rows(event_messages(spark, folder))), index)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

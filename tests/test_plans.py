@@ -53,3 +53,9 @@ def test_hot_keys_are_not_ranked_in_one_window(spark, sf001):
     assert "SinglePartition" not in plan
     plan = _plan(words.word_changelog(spark, sf001))
     assert "SinglePartition" not in plan
+
+
+def test_event_counts_are_hash_aggregated_with_two_exchanges(spark, sf001):
+    plan = _plan(events.events_per_minute(spark, sf001))
+    assert "SortAggregate" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2
