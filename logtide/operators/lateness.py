@@ -28,13 +28,21 @@ def mark_late(
     delay_ms: int = 3500,
     block_width: str = "1 second",
     super_width: str = "1 minute",
+    distinct: bool = False,
 ) -> DataFrame:
-    """Add ``window`` and ``late`` (boolean) to rows carrying ``ts`` and the arrival columns."""
+    """Add ``window`` and ``late`` (boolean) to rows carrying ``ts`` and the arrival columns.
+
+    Rows are shuffled once, by block; ``distinct=True`` drops re-delivered copies in that same
+    shuffle (copies share their arrival columns, hence their block).
+    """
     blocked = (
         rows.withColumn("_block", F.window("log_ts", block_width).start)
         .withColumn("_super", F.window("log_ts", super_width).start)
         .withColumn("_us", F.unix_micros("ts"))
+        .repartition("_block")
     )
+    if distinct:
+        blocked = blocked.distinct()
     block_max = blocked.groupBy("_super", "_block").agg(F.max("_us").alias("_block_max"))
     super_max = block_max.groupBy("_super").agg(F.max("_block_max").alias("_super_max"))
     earlier_supers = Window.orderBy("_super").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from logtide.functions.time import MINUTE_FORMAT, time_text
 from logtide.operators.lateness import mark_late
 from logtide.plans.traffic import traffic_messages
-from logtide.sources.topic import distinct_messages
 from logtide.streaming.windows import traffic_rows
 
 
@@ -17,8 +16,7 @@ def late_rows_per_window(
 ) -> DataFrame:
     """``minute, ip, late_rows, late_traffic, on_time_rows, on_time_traffic`` for every window
     that has at least one late row."""
-    rows = distinct_messages(traffic_rows(messages, level))
-    marked = mark_late(rows, width, delay_ms)
+    marked = mark_late(traffic_rows(messages, level), width, delay_ms, distinct=True)
     late = F.col("late")
     report = marked.groupBy("window", "ip").agg(
         F.count(F.when(late, 1)).alias("late_rows"),
