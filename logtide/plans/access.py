@@ -6,7 +6,9 @@ Access-log rows arrive once each (no dedup step): one row per file line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logtide.functions.time import strict_timestamp
 from logtide.operators import access as A
 from logtide.sources.tables import read_table
 from logtide.sources.text import read_text_lines
@@ -14,6 +16,8 @@ from logtide.sources.text import read_text_lines
 # View and query of the batch SQL job.
 ACCESS_VIEW = "batch_access"
 ACCESS_QUERY = "select domain, num from batch_access"
+# Layout of the access-log time number: one minute, as digits.
+ACCESS_MINUTE_FORMAT = "yyyyMMddHHmm"
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +70,26 @@ def access_sql_schema(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
+def requests_per_domain_minute(rows: DataFrame) -> DataFrame:
+    """``time, minute, domain, requests, lines`` per access-log minute and exact domain text.
+
+    ``requests`` sums ``num``, ``lines`` counts the lines. ``minute`` is the time number read
+    as ``yyyyMMddHHmm`` (UTC), null when it is not exactly such a minute. The aggregate is a
+    built-in sum and count, so a hot domain is combined per task before the shuffle, and the
+    minute is parsed once per result row rather than once per line.
+    """
+    totals = rows.groupBy("time", "domain").agg(
+        F.sum("num").cast("bigint").alias("requests"), F.count(F.lit(1)).alias("lines")
+    )
+    minute = strict_timestamp(F.col("time").cast("string"), ACCESS_MINUTE_FORMAT)
+    return totals.select("time", minute.alias("minute"), "domain", "requests", "lines")
+
+
+def access_per_domain_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and lines per domain per minute over the well-formed access-log lines."""
+    return requests_per_domain_minute(access_ingest(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The same results stated independently in DuckDB SQL over the raw tables, used by the tests.
 
@@ -117,3 +141,12 @@ SELECT file_name, line_no, regexp_replace(line, '\r$', '') AS line FROM access_l
 ACCESS_SQL_STREAM_SQL = ACCESS_PARSED_SQL + """
 SELECT "time", domain, num FROM r WHERE reason IS NULL
 """
+
+ACCESS_PER_DOMAIN_MINUTE_SQL = ACCESS_PARSED_SQL + """
+SELECT "time",
+       CASE WHEN strftime(try_strptime(CAST("time" AS VARCHAR), '%Y%m%d%H%M'), '%Y%m%d%H%M')
+                 = CAST("time" AS VARCHAR)
+            THEN try_strptime(CAST("time" AS VARCHAR), '%Y%m%d%H%M') END AS minute,
+       domain, CAST(sum(num) AS BIGINT) AS requests, count(*) AS lines
+FROM r WHERE reason IS NULL GROUP BY "time", domain
+"""

@@ -23,6 +23,7 @@ from logtide.operators.guard import fail_on
 from logtide.operators.words import tokenize
 from logtide.plans.access import ingest_rows as access_rows
 from logtide.plans.words import WORD_COUNT_QUERY, WORD_COUNT_VIEW
+from logtide.session import list_names
 from logtide.sinks.landing import land
 from logtide.sinks.index import EVENT_MAPPING, FolderTransport, index_batch, read_errors, read_folder_index
 from logtide.operators import pairs as P
@@ -229,6 +230,31 @@ def read_word_counts(spark: SparkSession, work: str) -> DataFrame:
     return latest_per_key(spark, f"{work}/out", ["word"])
 
 
+def word_count_complete_stream(
+    spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
+) -> list[dict]:
+    """The continuous SQL word count in complete output mode: every batch stores all totals.
+
+    Complete mode re-emits the whole result table after each micro-batch, so the folder of the
+    last batch alone is the current result and readers never merge batches. Each batch writes
+    one row per word seen so far, which suits a bounded vocabulary; ``word_count_stream``
+    writes only the totals that changed.
+    """
+    _token_stream(spark, source, max_files).createOrReplaceTempView(WORD_COUNT_VIEW)
+    totals = spark.sql(WORD_COUNT_QUERY).selectExpr("word", "cast(total as bigint) as total")
+    out, checkpoint = _paths(work)
+    return run_batches(totals, batch_log_writer(out), checkpoint, "complete", trigger)
+
+
+def read_complete_word_counts(spark: SparkSession, work: str) -> DataFrame:
+    """Every word's total as of the last completed batch of ``word_count_complete_stream``."""
+    out, _ = _paths(work)
+    ids = [int(n.split("=", 1)[1]) for n in list_names(spark, out) if n.startswith("batch_id=")]
+    if not ids:
+        return spark.createDataFrame([], "word string, total bigint")
+    return spark.read.parquet(f"{out}/batch_id={max(ids)}")
+
+
 def word_totals_upsert(
     spark: SparkSession,
     source: str,

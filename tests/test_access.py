@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from logtide.operators import access as A
 from logtide.plans import access
@@ -40,6 +43,7 @@ CASES = [
     (access.access_rejects, access.ACCESS_REJECTS_SQL),
     (access.access_select, access.ACCESS_SELECT_SQL),
     (access.access_sql, access.ACCESS_SQL_SQL),
+    (access.access_per_domain_minute, access.ACCESS_PER_DOMAIN_MINUTE_SQL),
 ]
 
 
@@ -63,3 +67,28 @@ def test_ingest_from_text_files(spark, tmp_path):
         ("edge0/access-1.log", 1, 202006280010, "a.com", 1000),
         ("edge0/access-1.log", 2, 202006280010, "b.com", 2100),
     ]
+
+
+def test_requests_per_domain_minute(spark):
+    lines = ["202405061230,a.com,5", "202405061230,a.com,7\r", "202405061230,A.com,1",
+             "202405061231,a.com,2", "202402301230,a.com,3", "20240506123,a.com,4",
+             "-20240506123,a.com,1", "202405061230,a.com,x"]
+    got = {
+        (r.time, r.domain): (r.minute, r.requests, r.lines)
+        for r in access.requests_per_domain_minute(access.ingest_rows(file_lines(spark, lines))).collect()
+    }
+    minute = dt.datetime(2024, 5, 6, 12, 30)
+    assert {k: (m.replace(tzinfo=None) if m else m, n, c) for k, (m, n, c) in got.items()} == {
+        (202405061230, "a.com"): (minute, 12, 2),
+        (202405061230, "A.com"): (minute, 1, 1),
+        (202405061231, "a.com"): (minute + dt.timedelta(minutes=1), 2, 1),
+        (202402301230, "a.com"): (None, 3, 1),
+        (20240506123, "a.com"): (None, 4, 1),
+        (-20240506123, "a.com"): (None, 1, 1),
+    }
+
+
+def test_domain_minute_totals_match_ingest(spark, sf001):
+    per = access.access_per_domain_minute(spark, sf001).agg(F.sum("requests"), F.sum("lines")).first()
+    rows = access.access_ingest(spark, sf001).agg(F.sum("num"), F.count(F.lit(1))).first()
+    assert tuple(per) == tuple(rows)

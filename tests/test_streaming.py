@@ -124,16 +124,22 @@ def test_word_totals_stream_and_upsert(spark, tmp_path):
     lines = ["A,b", "a", "c,a", "b"]
     data = socket(spark, lines)
     source = str(tmp_path / "src")
-    counts_work, table_work = _work(tmp_path), _work(tmp_path)
+    counts_work, table_work, complete_work = _work(tmp_path), _work(tmp_path), _work(tmp_path)
+    assert S.read_complete_word_counts(spark, complete_work).count() == 0
     _append(data.where("line_id <= 2"), source)
     S.word_count_stream(spark, source, counts_work)
     S.word_totals_upsert(spark, source, table_work, compact_every=1)
+    S.word_count_complete_stream(spark, source, complete_work)
+    first = sorted(tuple(r) for r in W.word_count(W.tokenize(data.where("line_id <= 2"))).collect())
+    assert sorted(tuple(r) for r in S.read_complete_word_counts(spark, complete_work).collect()) == first
     _append(data.where("line_id > 2"), source)
     S.word_count_stream(spark, source, counts_work)
     S.word_totals_upsert(spark, source, table_work, compact_every=1)
+    S.word_count_complete_stream(spark, source, complete_work)
     expected = sorted(tuple(r) for r in W.word_count(W.tokenize(data)).collect())
     assert sorted(tuple(r) for r in S.read_word_counts(spark, counts_work).collect()) == expected
     assert sorted(tuple(r) for r in S.read_word_table(spark, table_work).collect()) == expected
+    assert sorted(tuple(r) for r in S.read_complete_word_counts(spark, complete_work).collect()) == expected
 
 
 def test_guarded_stream_modes(spark, tmp_path):
