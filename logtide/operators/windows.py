@@ -69,6 +69,7 @@ def window_values(
     order: list[str],
     ts: str = "ts",
     width: str = "60 seconds",
+    distinct: bool = False,
 ) -> DataFrame:
     """``window, *keys, values, first_ts``: every ``value`` of a key's window, in ``order``.
 
@@ -76,10 +77,16 @@ def window_values(
     higher-order functions (``F.transform``, ``F.aggregate``) inside generated code. The array
     of one window is inherent in the result, so it is built in one task; windows are short and
     keyed, which keeps each array bounded by one key's traffic in one window.
+
+    ``distinct=True`` keeps one entry per distinct ``(order, ts, value)``: re-delivered copies
+    of a message, identical in all of these, collapse inside the aggregate (already in the
+    partial one before the shuffle), so no separate dedup shuffle is needed. ``order`` must
+    then identify a row, as the arrival columns of a topic message do.
     """
     entry = F.struct(*[F.col(c) for c in order], F.col(ts).alias("_ts"), F.col(value).alias("_v"))
+    collect = F.collect_set if distinct else F.collect_list
     grouped = rows.groupBy(_window(ts, width), *keys).agg(
-        F.array_sort(F.collect_list(entry)).alias("_entries")
+        F.array_sort(collect(entry)).alias("_entries")
     )
     return grouped.select(
         "window",

@@ -138,8 +138,8 @@ def window_apply(spark: SparkSession, folder: str, level: str = "E") -> DataFram
     """Every traffic value of one IP and minute window, in arrival order, as one array."""
     messages = traffic_messages(spark, folder)
     rows = T.level_filter(T.usable_time(T.parse_traffic_lines(messages)), level)
-    rows = distinct_messages(rows.select(*ARRIVAL_ORDER, "ip", "traffic", "ts"))
-    lists = window_values(rows, ["ip"], "traffic", ARRIVAL_ORDER)
+    rows = rows.select(*ARRIVAL_ORDER, "ip", "traffic", "ts")
+    lists = window_values(rows, ["ip"], "traffic", ARRIVAL_ORDER, distinct=True)
     return lists.select(
         F.col("window.start").alias("window_start"),
         "ip",

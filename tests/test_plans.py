@@ -59,3 +59,10 @@ def test_event_counts_are_hash_aggregated_with_two_exchanges(spark, sf001):
     plan = _plan(events.events_per_minute(spark, sf001))
     assert "SortAggregate" not in plan
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_window_lists_collapse_copies_without_a_dedup_shuffle(spark, sf001):
+    # copies are removed inside the per-window collect, so the lists need one exchange only
+    plan = _plan(traffic.window_apply(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SinglePartition" not in plan
