@@ -2,11 +2,13 @@
 
     python -m logtide.cli traffic-per-minute --input DIR --output DIR [--level E] [--window "60 seconds"]
     python -m logtide.cli traffic-stream --source DIR --work DIR [--watermark "3500 milliseconds"]
+    python -m logtide.cli traffic-stream --kafka-servers HOST:9092 --topic TOPIC --work DIR
 
 Batch jobs read the stored tables under ``--input`` and write Parquet to ``--output``
-(replacing it). Streaming jobs read files arriving under ``--source`` and keep their
-checkpoint and outputs under ``--work``; rerunning resumes. ``--trigger-seconds 0`` processes
-what has arrived and stops, a positive value runs continuously at that interval.
+(replacing it). Streaming jobs read files arriving under ``--source`` - or, for the topic
+jobs, a live topic named by ``--kafka-servers`` and ``--topic`` - and keep their checkpoint
+and outputs under ``--work``; rerunning resumes. ``--trigger-seconds 0`` processes what has
+arrived and stops, a positive value runs continuously at that interval.
 """
 
 from __future__ import annotations
@@ -16,6 +18,10 @@ import argparse
 from pyspark.sql import SparkSession
 
 from logtide.plans import access, events, late, pairs, rejects, streams, traffic, words
+from logtide.sources.topic import kafka_topic
+
+# Jobs whose source is a topic of traffic or event messages, so a live topic can feed them.
+TOPIC_JOBS = {"traffic-stream", "events-stream", "traffic-live", "events-live", "event-index-stream"}
 
 
 def _batch_jobs(args) -> dict:
@@ -41,19 +47,36 @@ def _batch_jobs(args) -> dict:
     }
 
 
+def _topic_source(spark: SparkSession, args):
+    """The live topic named on the command line, else the ``--source`` folder."""
+    if not args.kafka_servers:
+        return args.source
+    return kafka_topic(
+        spark,
+        args.kafka_servers,
+        args.topic,
+        starting_offsets=args.starting_offsets,
+        max_offsets_per_trigger=args.max_offsets,
+    )
+
+
 def _stream_jobs(args) -> dict:
     trigger = {"processingTime": f"{args.trigger_seconds} seconds"} if args.trigger_seconds else None
     common = {"trigger": trigger, "max_files": args.max_files}
+
+    def topic(s: SparkSession):
+        return _topic_source(s, args)
+
     return {
         "traffic-stream": lambda s: streams.traffic_per_minute_stream(
-            s, args.source, args.work, args.level, args.window, args.watermark, args.on_error, **common
+            s, topic(s), args.work, args.level, args.window, args.watermark, args.on_error, **common
         ),
         "events-stream": lambda s: streams.events_per_minute_stream(
-            s, args.source, args.work, args.excluded, args.window, args.watermark, args.on_error, **common
+            s, topic(s), args.work, args.excluded, args.window, args.watermark, args.on_error, **common
         ),
-        "traffic-live": lambda s: streams.traffic_per_minute_live(s, args.source, args.work, args.level, **common),
-        "events-live": lambda s: streams.events_per_minute_live(s, args.source, args.work, **common),
-        "event-index-stream": lambda s: streams.event_index_stream(s, args.source, args.work, **common),
+        "traffic-live": lambda s: streams.traffic_per_minute_live(s, topic(s), args.work, args.level, **common),
+        "events-live": lambda s: streams.events_per_minute_live(s, topic(s), args.work, **common),
+        "event-index-stream": lambda s: streams.event_index_stream(s, topic(s), args.work, **common),
         "word-changelog-stream": lambda s: streams.word_changelog_stream(s, args.source, args.work, **common),
         "word-totals-stream": lambda s: streams.word_totals_upsert(s, args.source, args.work, **common),
         "pair-average-stream": lambda s: streams.pair_average_stream(s, args.source, args.work, **common),
@@ -69,6 +92,10 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--input", help="folder of stored tables (batch jobs)")
     p.add_argument("--output", help="output folder (batch jobs)")
     p.add_argument("--source", help="folder of arriving files (streaming jobs)")
+    p.add_argument("--kafka-servers", help="bootstrap servers of a live topic (topic streaming jobs)")
+    p.add_argument("--topic", help="topic read with --kafka-servers")
+    p.add_argument("--starting-offsets", default="earliest", help="where a new topic query starts")
+    p.add_argument("--max-offsets", type=int, default=None, help="messages per micro-batch (topics)")
     p.add_argument("--work", help="checkpoint and output folder (streaming jobs)")
     p.add_argument("--level", default="E")
     p.add_argument("--excluded", default="c")
@@ -89,6 +116,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job in batch:
         batch[args.job](spark).write.mode("overwrite").parquet(args.output)
     elif args.job in stream:
+        if args.kafka_servers and (args.job not in TOPIC_JOBS or not args.topic):
+            raise SystemExit(f"--kafka-servers needs --topic and one of {sorted(TOPIC_JOBS)}")
         stream[args.job](spark)
     else:
         raise SystemExit(f"unknown job {args.job}; choose from {sorted(batch) + sorted(stream)}")

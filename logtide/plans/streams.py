@@ -1,11 +1,11 @@
 """Streaming jobs: a folder of arriving files in, durable sinks out, resumable from a checkpoint.
 
-Every job reads ``source`` (a folder that receives Parquet files of one raw table, oldest file
-first) as a stream, keeps its checkpoint under ``work/checkpoint`` and writes under
-``work``; running it again on the same ``work`` folder resumes where the last run stopped,
-with offsets, state and watermark intact. The ``read_*`` functions return a job's result as a
-batch DataFrame. A live deployment reads a Kafka topic (``logtide.sources.topic.kafka_topic``)
-instead of a folder; the transformations are the same.
+Every job reads ``source`` as a stream: a folder that receives Parquet files of one raw table
+(oldest file first), or an open streaming DataFrame with that table's columns - for the topic
+jobs a live Kafka topic from ``logtide.sources.topic.kafka_topic``. It keeps its checkpoint
+under ``work/checkpoint`` and writes under ``work``; running it again on the same ``work``
+folder resumes where the last run stopped, with offsets, state and watermark intact. The
+``read_*`` functions return a job's result as a batch DataFrame.
 
 ``trigger`` defaults to ``availableNow`` (process what has arrived, then stop); a service
 passes ``{"processingTime": "5 seconds"}``, which also checkpoints every five seconds.
@@ -61,7 +61,7 @@ def read_output(spark: SparkSession, work: str) -> DataFrame:
 
 def traffic_per_minute_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work: str,
     level: str = "E",
     width: str = "60 seconds",
@@ -98,7 +98,7 @@ def read_late_report(spark: SparkSession, work: str) -> DataFrame:
 
 def events_per_minute_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work: str,
     excluded: str = "c",
     width: str = "60 seconds",
@@ -118,7 +118,7 @@ def events_per_minute_stream(
 
 def event_index_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work: str,
     transport=None,
     index: str = DEFAULT_INDEX,
@@ -152,7 +152,7 @@ def read_index_errors(spark: SparkSession, work: str) -> DataFrame:
 
 def traffic_per_minute_live(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work: str,
     level: str = "E",
     trigger: dict | None = None,
@@ -171,7 +171,7 @@ def read_traffic_live(spark: SparkSession, work: str) -> DataFrame:
 
 
 def events_per_minute_live(
-    spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
 ) -> list[dict]:
     """Updated per-minute category counts and labels each micro-batch."""
     messages = read_table_stream(spark, source, "event_log", max_files)
@@ -188,7 +188,7 @@ def read_events_live(spark: SparkSession, work: str) -> DataFrame:
 
 def topic_landing_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     table: str,
     work: str,
     trigger: dict | None = None,
@@ -211,12 +211,12 @@ def topic_landing_stream(
 # ---------------------------------------------------------------- words
 
 
-def _token_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
+def _token_stream(spark: SparkSession, source: str | DataFrame, max_files: int | None) -> DataFrame:
     return tokenize(read_table_stream(spark, source, "socket_lines", max_files))
 
 
 def word_count_stream(
-    spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
 ) -> list[dict]:
     """Continuous SQL word count over the token view ``wc``; updated totals per batch."""
     _token_stream(spark, source, max_files).createOrReplaceTempView(WORD_COUNT_VIEW)
@@ -231,7 +231,7 @@ def read_word_counts(spark: SparkSession, work: str) -> DataFrame:
 
 
 def word_count_complete_stream(
-    spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
 ) -> list[dict]:
     """The continuous SQL word count in complete output mode: every batch stores all totals.
 
@@ -257,7 +257,7 @@ def read_complete_word_counts(spark: SparkSession, work: str) -> DataFrame:
 
 def word_totals_upsert(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work: str,
     trigger: dict | None = None,
     max_files: int | None = 1,
@@ -290,7 +290,7 @@ def read_word_table(spark: SparkSession, work: str) -> DataFrame:
 
 def word_changelog_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work: str,
     trigger: dict | None = None,
     max_files: int | None = 1,
@@ -324,7 +324,7 @@ def word_changelog_stream(
 
 
 def word_changelog_state_stream(
-    spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
 ) -> list[dict]:
     """The same changelog kept in Spark's state store by a per-word state function.
 
@@ -344,7 +344,7 @@ PAIR_STATE_SCHEMA = "key int, count bigint, pending_seq bigint, pending_value bi
 
 def pair_average_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work: str,
     trigger: dict | None = None,
     max_files: int | None = 1,
@@ -378,7 +378,7 @@ def pair_average_stream(
 
 
 def pair_average_state_stream(
-    spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
 ) -> list[dict]:
     """The same averages kept in Spark's state store by a per-key state function.
 
@@ -394,7 +394,7 @@ def pair_average_state_stream(
 
 
 def access_sql_stream(
-    spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
 ) -> list[dict]:
     """``select * from access`` over parsed access lines arriving as a stream (append)."""
     lines = read_table_stream(spark, source, "access_log", max_files)
@@ -404,7 +404,7 @@ def access_sql_stream(
 
 
 def line_stream(
-    spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
 ) -> list[dict]:
     """Copy a line stream to a durable sink, exactly once across stops and restarts."""
     lines = line_stream_source(spark, "table", source, max_files=max_files)
@@ -414,7 +414,7 @@ def line_stream(
 
 def guarded_line_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work: str,
     forbidden: str = "a",
     mode: str = "quarantine",
@@ -450,7 +450,7 @@ def read_guarded_lines(spark: SparkSession, work: str) -> DataFrame:
 
 
 def row_counter_stream(
-    spark: SparkSession, source: str, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
 ) -> list[dict]:
     """Pass lines to a sink and record, per micro-batch, how many rows it carried.
 
@@ -481,7 +481,7 @@ def read_row_count(spark: SparkSession, work: str) -> DataFrame:
 
 def traffic_export_stream(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     work: str,
     topic: str = "test",
     trigger: dict | None = None,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from logtide import cli
 from logtide.plans import traffic
 
@@ -11,3 +13,10 @@ def test_batch_job_writes_result(spark, sf0001, tmp_path):
     cli.main(["traffic-per-minute", "--input", sf0001, "--output", out, "--level", "E", "--window", "60 seconds"])
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == sorted(tuple(r) for r in traffic.traffic_per_minute(spark, sf0001).collect())
+
+
+def test_topic_options_only_for_topic_jobs():
+    with pytest.raises(SystemExit, match="--topic"):
+        cli.main(["traffic-stream", "--kafka-servers", "broker:9092", "--work", "unused"])
+    with pytest.raises(SystemExit, match="--topic"):
+        cli.main(["pair-average-stream", "--kafka-servers", "broker:9092", "--topic", "t", "--work", "unused"])

@@ -14,6 +14,7 @@ from logtide.operators import words as W
 from logtide.operators.pairs import pair_average
 from logtide.plans import streams as S
 from logtide.plans import traffic
+from logtide.sources.topic import from_kafka
 
 from .helpers import BASE, changelog_of, keyed, pair_averages, socket, tokens_of, topic
 
@@ -259,3 +260,39 @@ def test_window_stream_fail_mode(spark, tmp_path):
     for _ in range(2):
         with pytest.raises(PySparkException, match="malformed traffic message"):
             S.traffic_per_minute_stream(spark, source, work, on_error="fail")
+
+
+# Columns of Spark's Kafka source, so a folder can stand in for a broker in this test.
+KAFKA_SOURCE = (
+    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+    "timestampType int"
+)
+
+
+def test_window_stream_reads_an_open_topic_stream(spark, tmp_path):
+    kafka_rows = str(tmp_path / "kafka")
+    folder_source = str(tmp_path / "folder")
+    for ms_list, offset0 in [([1000, 2000, 30000], 0), ([64000, 5000], 3), ([130000], 5)]:
+        messages = _traffic(spark, ms_list, offset0)
+        _append(messages, folder_source)
+        _append(
+            messages.selectExpr(
+                "cast(null as binary) AS key", "cast(line as binary) AS value", "'traffic' AS topic",
+                "topic_partition AS partition", "topic_offset AS offset", "log_ts AS timestamp",
+                "0 AS timestampType",
+            ),
+            kafka_rows,
+        )
+    live = from_kafka(spark.readStream.schema(KAFKA_SOURCE).option("maxFilesPerTrigger", 1).parquet(kafka_rows))
+    from_topic, from_folder = _work(tmp_path), _work(tmp_path)
+    S.traffic_per_minute_stream(spark, live, from_topic)
+    S.traffic_per_minute_stream(spark, folder_source, from_folder)
+    got = sorted(tuple(r) for r in S.read_output(spark, from_topic).collect())
+    assert got == sorted(tuple(r) for r in S.read_output(spark, from_folder).collect())
+    # the row at 5 s comes in the batch that brings 64 s; the watermark moves only after it
+    assert got == [("2020-06-28 00:10", "10.0.0.1", 4), ("2020-06-28 00:11", "10.0.0.1", 1)]
+
+
+def test_open_source_must_be_a_stream(spark):
+    with pytest.raises(ValueError, match="streaming"):
+        S.traffic_per_minute_stream(spark, _traffic(spark, [1000]), "unused")
