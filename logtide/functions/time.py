@@ -10,6 +10,17 @@ SECOND_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Label of minute windows.
 MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
 
+# Microseconds per unit of a fixed duration, as ``window`` and ``withWatermark`` spell them.
+_UNIT_MICROS = {
+    "microsecond": 1,
+    "millisecond": 1_000,
+    "second": 1_000_000,
+    "minute": 60_000_000,
+    "hour": 3_600_000_000,
+    "day": 86_400_000_000,
+    "week": 604_800_000_000,
+}
+
 # Largest magnitude of epoch milliseconds that a Spark timestamp (microseconds in a long) holds.
 _MAX_MILLIS = 9223372036854775
 
@@ -45,3 +56,17 @@ def is_epoch_zero(ts: Column) -> Column:
 def time_text(ts: Column, fmt: str) -> Column:
     """Format a timestamp as UTC text (fractions of a second are dropped by the pattern)."""
     return F.date_format(ts, fmt)
+
+
+def duration_micros(text: str) -> int:
+    """Microseconds of a fixed duration such as ``60 seconds`` or ``1 hour 30 minutes``."""
+    parts = text.split()
+    if not parts or len(parts) % 2:
+        raise ValueError(f"not a duration: {text!r}")
+    total = 0
+    for number, unit in zip(parts[::2], parts[1::2]):
+        name = unit.lower().removesuffix("s")
+        if name not in _UNIT_MICROS:
+            raise ValueError(f"unknown unit {unit!r} in duration {text!r}")
+        total += int(number) * _UNIT_MICROS[name]
+    return total

@@ -1,69 +1,96 @@
-"""Which rows a per-minute job with a watermark drops as late, computed in batch.
+"""Which rows a per-window job with a watermark drops as late, computed in batch.
 
-A row is on time if every kept row that arrived before it has an event time below its window's
-end plus the watermark delay; otherwise the window may already be closed when it arrives, and
-a streaming job drops it. "Arrived before" follows the arrival order
-``(log_ts, topic_partition, topic_offset)``, so the test needs the running maximum of event time
-over the whole stream in arrival order.
+A row is late when some kept row that arrived before it - in arrival order
+``(log_ts, topic_partition, topic_offset)`` - has an event time at or past the row's window end
+plus the watermark delay: by then the window may be closed, and a streaming job drops the row.
 
-A global running maximum would run in one task. Instead arrival order is cut into blocks of
-broker time (``block_width``, one second) grouped into super-blocks (``super_width``, one
-minute). Per block the maximum is one small row; a running maximum over the super-block
-maxima (one row per minute of broker time) and one over the blocks inside each super-block
-give every block the maximum of everything that arrived before it; the running maximum inside
-a block is a window over that block only.
+A running maximum of event time over the whole stream in arrival order would answer this, but
+needs the stream ordered in one place. The test is turned around instead. For a window ending
+at ``E``, let ``first(E)`` be the earliest arrival among rows whose event time is at or past
+``E + delay``; a row of that window is late exactly when it arrived after ``first(E)``. Those
+rows lie in the event-time bucket (a window of the same width) holding ``E + delay``, at or
+past a fixed offset into it, or in any later bucket. So ``first(E)`` comes from two minima per
+bucket - the earliest arrival of all its rows and of its rows past the offset - and a minimum
+over the later buckets:
+
+* the per-bucket minima are hash aggregates, combined inside each task before the shuffle, so
+  no bucket, however busy, is gathered in one task and no raw row is ever sorted;
+* the minimum over later buckets is a window over one row per populated bucket (about 10,000
+  rows per week of one-minute windows: bounded by the event-time span, not the row count);
+* the rows pick up ``first`` of their window by a join on the window start, which adaptive
+  execution broadcasts when that table is measured small and splits when a window is skewed.
+
+Arrival is compared as ``(log_ts, rank)``, where ``rank`` packs partition and offset into one
+exact decimal. The earliest arrival of a bucket is the earliest ``log_ts`` and, among its rows
+at that time, the lowest rank: a first aggregate per ``(bucket, log_ts)`` and a second per
+bucket, where ``log_ts`` is unique. Minima ignore re-delivered copies, so Catalyst computes
+them from the parsed rows without the dedup; the input is read and parsed once for the minima
+and once for the deduplicated rows, a linear cost in place of ordering the stream.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtide.sources.topic import ARRIVAL_ORDER
+from logtide.functions.time import duration_micros
+from logtide.sources.topic import PARTITION_OFFSET_RANK
+
+
+def _arrival(t: Column, rank: Column) -> Column:
+    return F.struct(t.alias("t"), rank.alias("r"))
+
+
+def earliest_past_threshold(buckets: DataFrame, width_us: int, delay_us: int) -> DataFrame:
+    """``_start, _first``: per populated bucket start ``S``, the earliest arrival among rows with
+    event time at or past ``S + width + delay``, from the per-bucket minima ``_t_all, _r_all``
+    (all rows) and ``_t_tail, _r_tail`` (rows at or past ``delay mod width`` into the bucket)."""
+    steps = delay_us // width_us
+    target = (steps + 1) * width_us
+    by_start = Window.orderBy("_start")
+    tail = F.when(F.col("_t_tail").isNotNull(), _arrival(F.col("_t_tail"), F.col("_r_tail")))
+    at_target = F.min(tail).over(by_start.rangeBetween(target, target))
+    after_target = F.min(_arrival(F.col("_t_all"), F.col("_r_all"))).over(
+        by_start.rangeBetween(target + width_us, Window.unboundedFollowing)
+    )
+    return buckets.select("_start", F.least(at_target, after_target).alias("_first"))
 
 
 def mark_late(
-    rows: DataFrame,
-    width: str = "60 seconds",
-    delay_ms: int = 3500,
-    block_width: str = "1 second",
-    super_width: str = "1 minute",
-    distinct: bool = False,
+    rows: DataFrame, width: str = "60 seconds", delay_ms: int = 3500, distinct: bool = False
 ) -> DataFrame:
     """Add ``window`` and ``late`` (boolean) to rows carrying ``ts`` and the arrival columns.
 
-    Rows are shuffled once, by block; ``distinct=True`` drops re-delivered copies in that same
-    shuffle (copies share their arrival columns, hence their block).
+    ``distinct=True`` first drops re-delivered copies (equal in every column), so each message
+    is one row and arrivals are unique.
     """
-    blocked = (
-        rows.withColumn("_block", F.window("log_ts", block_width).start)
-        .withColumn("_super", F.window("log_ts", super_width).start)
-        .withColumn("_us", F.unix_micros("ts"))
-        .repartition("_block")
-    )
+    width_us = duration_micros(width)
+    delay_us = int(delay_ms) * 1000
+    offset_us = delay_us % width_us
     if distinct:
-        blocked = blocked.distinct()
-    block_max = blocked.groupBy("_super", "_block").agg(F.max("_us").alias("_block_max"))
-    super_max = block_max.groupBy("_super").agg(F.max("_block_max").alias("_super_max"))
-    earlier_supers = Window.orderBy("_super").rowsBetween(Window.unboundedPreceding, -1)
-    super_prior = super_max.select(
-        "_super", F.max("_super_max").over(earlier_supers).alias("_super_prior")
-    )
-    earlier_blocks = Window.partitionBy("_super").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    prior = block_max.join(super_prior, "_super").select(
-        "_block",
-        F.greatest(F.col("_super_prior"), F.max("_block_max").over(earlier_blocks)).alias("_prior"),
+        rows = rows.distinct()
+    marked = (
+        rows.withColumn("window", F.window("ts", width))
+        .withColumn("_start", F.unix_micros(F.col("window.start")))
+        .withColumn("_t", F.unix_micros("log_ts"))
+        .withColumn("_r", F.expr(PARTITION_OFFSET_RANK))
     )
-    within = Window.partitionBy("_block").orderBy(*ARRIVAL_ORDER).rowsBetween(
-        Window.unboundedPreceding, -1
+    in_tail = F.unix_micros("ts") - F.col("_start") >= F.lit(offset_us)
+    per_time = marked.groupBy("_start", "_t").agg(
+        F.min("_r").alias("_r_all"), F.min(F.when(in_tail, F.col("_r"))).alias("_r_tail")
     )
-    seen = blocked.join(prior, "_block").withColumn(
-        "_seen", F.greatest(F.col("_prior"), F.max("_us").over(within))
+    tail_t = F.when(F.col("_r_tail").isNotNull(), F.col("_t"))
+    buckets = per_time.groupBy("_start").agg(
+        F.min("_t").alias("_t_all"),
+        F.min_by("_r_all", "_t").alias("_r_all"),
+        F.min(tail_t).alias("_t_tail"),
+        F.min_by("_r_tail", tail_t).alias("_r_tail"),
     )
-    windowed = seen.withColumn("window", F.window("ts", width))
-    limit = F.unix_micros(F.col("window.end")) + F.lit(delay_ms * 1000)
-    return windowed.withColumn("late", F.coalesce(F.col("_seen") >= limit, F.lit(False))).drop(
-        "_block", "_super", "_us", "_prior", "_seen"
+    firsts = earliest_past_threshold(buckets, width_us, delay_us)
+    arrived = _arrival(F.col("_t"), F.col("_r"))
+    late = F.coalesce(F.col("_first") < arrived, F.lit(False))
+    return (
+        marked.join(firsts, "_start")
+        .withColumn("late", late)
+        .drop("_start", "_t", "_r", "_first")
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtide.sources.topic import PARTITION_OFFSET_RANK
+
 
 def _window(ts: str, width: str) -> Column:
     return F.window(F.col(ts), width).alias("window")
@@ -25,14 +27,6 @@ def window_sum(
     )
 
 
-# Order-preserving single value of (topic_partition, topic_offset) for any int and long:
-# partition * 10^20 + (offset + 2^63), exact in DECIMAL(31, 0).
-_PARTITION_OFFSET_RANK = (
-    "CAST(CAST(topic_partition AS DECIMAL(31,0)) * CAST('100000000000000000000' AS DECIMAL(31,0))"
-    " + (CAST(topic_offset AS DECIMAL(21,0)) + CAST('9223372036854775808' AS DECIMAL(21,0)))"
-    " AS DECIMAL(31,0))"
-)
-
 
 def window_count_last(
     rows: DataFrame, keys: list[str], ts: str = "ts", width: str = "60 seconds", distinct: bool = True
@@ -55,7 +49,7 @@ def window_count_last(
         windowed = windowed.distinct()
     per_time = windowed.groupBy("window", *keys, "log_ts").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max_by(F.col(ts), F.expr(_PARTITION_OFFSET_RANK)).alias("_ts"),
+        F.max_by(F.col(ts), F.expr(PARTITION_OFFSET_RANK)).alias("_ts"),
     )
     return per_time.groupBy("window", *keys).agg(
         F.sum("_n").alias("count"), F.max_by(F.col("_ts"), F.col("log_ts")).alias("last_ts")

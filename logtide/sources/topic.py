@@ -15,6 +15,15 @@ from logtide.session import ensure_utc
 MESSAGE_KEY = ["topic_partition", "topic_offset"]
 ARRIVAL_ORDER = ["log_ts", "topic_partition", "topic_offset"]
 
+# Order-preserving single value of (topic_partition, topic_offset) for any int and long:
+# partition * 10^20 + (offset + 2^63), exact in DECIMAL(31, 0). Decimal aggregation buffers are
+# fixed-width, so minima and maxima of it stay hash aggregates.
+PARTITION_OFFSET_RANK = (
+    "CAST(CAST(topic_partition AS DECIMAL(31,0)) * CAST('100000000000000000000' AS DECIMAL(31,0))"
+    " + (CAST(topic_offset AS DECIMAL(21,0)) + CAST('9223372036854775808' AS DECIMAL(21,0)))"
+    " AS DECIMAL(31,0))"
+)
+
 
 def from_kafka(raw: DataFrame) -> DataFrame:
     """Project Kafka source rows onto the topic-message columns (value decoded as UTF-8)."""

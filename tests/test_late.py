@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
+import pytest
 
+from logtide.operators.lateness import mark_late
 from logtide.plans import late, traffic
 from logtide.sources.topic import distinct_messages
 from logtide.streaming.windows import traffic_rows
@@ -34,3 +38,45 @@ def test_late_and_on_time_add_up_to_batch_totals(spark, sf001):
     totals = {(r.minute, r.ip): r.traffic for r in traffic.traffic_per_minute(spark, sf001).collect()}
     for r in report.collect():
         assert r.late_traffic + r.on_time_traffic == totals[(r.minute, r.ip)]
+
+
+def _random_rows(seed, n=400):
+    rng = np.random.default_rng(seed)
+    base = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
+    offsets = {p: 0 for p in range(3)}
+    rows = []
+    for _ in range(n):
+        p = int(rng.integers(0, 3))
+        offsets[p] += int(rng.integers(1, 3))
+        # few broker times, so many rows tie on log_ts across partitions
+        log_ts = base + dt.timedelta(seconds=int(rng.integers(0, 40)))
+        # event times on whole seconds and on exact window ends plus the delay
+        ts = base + dt.timedelta(seconds=int(rng.integers(-200, 400)), milliseconds=int(rng.choice([0, 500])))
+        rows.append((p, offsets[p], log_ts, "10.0.0.%d" % rng.integers(0, 3), int(rng.integers(1, 9)), ts))
+    return rows
+
+
+def _late_by_brute_force(rows, width_us, delay_us):
+    def us(t):
+        return int(t.timestamp()) * 1_000_000 + t.microsecond
+
+    ordered = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
+    late, seen = {}, None
+    for p, o, log_ts, _, _, ts in ordered:
+        end = us(ts) - us(ts) % width_us + width_us
+        late[(p, o)] = seen is not None and seen >= end + delay_us
+        seen = us(ts) if seen is None else max(seen, us(ts))
+    return late
+
+
+@pytest.mark.parametrize("width,width_us", [("60 seconds", 60_000_000), ("10 seconds", 10_000_000)])
+@pytest.mark.parametrize("delay_ms", [0, 3500, 10_000, 90_000])
+def test_mark_late_against_brute_force(spark, width, width_us, delay_ms):
+    schema = "topic_partition int, topic_offset bigint, log_ts timestamp, ip string, traffic bigint, ts timestamp"
+    for seed in range(3):
+        rows = _random_rows(seed)
+        got = {
+            (r.topic_partition, r.topic_offset): r.late
+            for r in mark_late(spark.createDataFrame(rows, schema), width, delay_ms).collect()
+        }
+        assert got == _late_by_brute_force(rows, width_us, delay_ms * 1000)

@@ -66,3 +66,11 @@ def test_window_lists_collapse_copies_without_a_dedup_shuffle(spark, sf001):
     plan = _plan(traffic.window_apply(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SinglePartition" not in plan
+
+
+def test_lateness_uses_hash_minima_and_one_small_window(spark, sf001):
+    # the only window runs over one row per event-time bucket; raw rows are never ordered
+    plan = _plan(late.late_data_stream(spark, sf001))
+    assert "SortAggregate" not in plan
+    assert plan.count("Window [") == 1
+    assert "RangeFrame" in plan
