@@ -28,10 +28,12 @@ def pair_average(
     """``key, seq, average`` for every complete pair of consecutive values of a key.
 
     Rows are ranked within ``(key, seq block)`` (see ``rank_within_key``). A pair starts at
-    every odd rank; when its second row is the next row of the same block, the ranking
-    window hands it over with ``lead`` and the pair is complete without another shuffle. Only
-    pairs cut by a block boundary - at most one per block - are regrouped by a small
-    aggregation on ``(key, pair)``.
+    every odd rank; when its second row is the next row of the same block, the ranking window
+    hands it over with ``lead`` and the odd row carries the whole pair. A pair cut by a block
+    boundary (at most one per block) arrives as two halves: the odd rank ending one block and
+    the even rank opening the next. Whole pairs and halves then meet in one aggregate on
+    ``(key, pair)``: a single pipeline, so the ranking - the shuffle and sort of every row - runs
+    once, and the aggregate moves one small row per pair.
 
     ``prior`` (``key, count, pending_seq, pending_value``, see ``pair_state``) describes rows
     of a key that came earlier: ranks continue after ``count``, and a pending first half pairs
@@ -48,35 +50,35 @@ def pair_average(
         base=base,
     )
     odd = F.col("_rank") % 2 == 1
-    inside = ranked.where(odd & F.col("_next_seq").isNotNull()).select(
+    whole = odd & F.col("_next_seq").isNotNull()
+    opens_block = ~odd & (F.col("_rank") == F.col("_before") + 1)
+    # odd ranks carry their pair (whole, or its first half); even ranks only when their first
+    # half ended the previous block
+    parts = ranked.where(odd | opens_block).select(
         F.col(key),
-        F.col("_next_seq").alias(seq),
-        F.expr(f"(cast(`{value}` as bigint) + cast(_next_value as bigint)) div 2").alias("average"),
+        F.expr("(_rank - 1) div 2").alias("_pair"),
+        F.when(whole, F.lit(2)).otherwise(F.lit(1)).alias("_n"),
+        (
+            F.col(value).cast("bigint")
+            + F.when(whole, F.col("_next_value").cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+        ).alias("_sum"),
+        F.when(whole, F.col("_next_seq")).otherwise(F.col(seq)).alias("_last"),
     )
-    # rows of pairs that straddle two blocks (or the input's start): an odd rank ending its
-    # block, an even rank opening its block, and a pending half from ``prior``
-    cut = ranked.where(
-        (odd & F.col("_next_seq").isNull()) | (~odd & (F.col("_rank") == F.col("_before") + 1))
-    ).select(key, "_rank", seq, F.col(value).cast("bigint").alias(value))
     if prior is not None:
         pending = prior.where(F.col("pending_seq").isNotNull()).select(
             key,
-            F.col("count").alias("_rank"),
-            F.col("pending_seq").alias(seq),
-            F.col("pending_value").cast("bigint").alias(value),
-        )
-        cut = cut.unionByName(pending)
-    across = (
-        cut.groupBy(key, F.expr("(_rank - 1) div 2").alias("_pair"))
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.sum(F.col(value)).alias("_sum"),
-            F.max(seq).alias("_last"),
+            F.expr("(`count` - 1) div 2").alias("_pair"),
+            F.lit(1).alias("_n"),
+            F.col("pending_value").cast("bigint").alias("_sum"),
+            F.col("pending_seq").alias("_last"),
         )
+        parts = parts.unionByName(pending)
+    return (
+        parts.groupBy(key, "_pair")
+        .agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"), F.max("_last").alias("_last"))
         .where(F.col("_n") == 2)
         .select(F.col(key), F.col("_last").alias(seq), F.expr("_sum div 2").alias("average"))
     )
-    return inside.unionByName(across)
 
 
 def pair_state(

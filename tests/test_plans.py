@@ -74,3 +74,10 @@ def test_lateness_uses_hash_minima_and_one_small_window(spark, sf001):
     assert "SortAggregate" not in plan
     assert plan.count("Window [") == 1
     assert "RangeFrame" in plan
+
+
+def test_pairs_rank_every_row_once(spark, sf001):
+    # whole pairs and block-cut halves meet in one aggregate, so the ranking is not repeated
+    plan = _plan(pairs.pair_average(spark, sf001))
+    assert plan.count("Window [row_number()") == 1
+    assert plan.count("FileScan") == 2
