@@ -2,9 +2,14 @@
 
 Consumer restarts re-deliver runs of messages (same partition, offset and content); producer
 retries publish a message's content again at the next offset; lost or compacted messages leave
-gaps in a partition's offsets. The retry test joins every message to the message one offset
-earlier on ``(topic_partition, topic_offset)`` - a uniformly spread key - rather than ordering a
-whole partition in one task.
+gaps in a partition's offsets.
+
+No partition is ordered and nothing is joined. Every delivered record stands twice: for its own
+message at its offset, and as "the message one offset earlier" at the next offset. Grouped by
+``(topic_partition, offset, line)`` - a uniformly spread key - a group holding both kinds is a
+message whose predecessor carried the same line: a producer retry. The group also counts the
+copies of its message. One scan and one shuffle (of two records per delivery) feed a hash
+aggregate, and a per-partition aggregate, partial before its small shuffle, gives the report.
 """
 
 from __future__ import annotations
@@ -12,41 +17,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.sources.topic import MESSAGE_KEY, distinct_messages
-
 
 def delivery_report(messages: DataFrame) -> DataFrame:
     """``topic_partition, deliveries, messages, redelivered, producer_retries, first_offset,
     last_offset, missing_offsets``."""
-    deliveries = messages.groupBy("topic_partition").agg(F.count(F.lit(1)).alias("deliveries"))
-    distinct = distinct_messages(messages.select(*MESSAGE_KEY, "line"))
-    earlier = distinct.select(
-        "topic_partition",
-        (F.col("topic_offset") + 1).alias("topic_offset"),
-        F.col("line").alias("_earlier_line"),
+    offset = F.col("topic_offset")
+    roles = F.array(
+        F.struct(offset.alias("offset"), F.lit(True).alias("own")),
+        # null past the largest offset: no message can follow it
+        F.struct(F.try_add(offset, F.lit(1).cast("bigint")).alias("offset"), F.lit(False).alias("own")),
     )
-    retried = (
-        distinct.join(earlier, MESSAGE_KEY)
-        .where(F.col("line").eqNullSafe(F.col("_earlier_line")))
-        .groupBy("topic_partition")
-        .agg(F.count(F.lit(1)).alias("producer_retries"))
+    records = messages.select("topic_partition", "line", F.explode(roles).alias("_r"))
+    own = F.col("_r.own")
+    per_offset = records.groupBy("topic_partition", F.col("_r.offset").alias("topic_offset"), "line").agg(
+        F.count(F.when(own, 1)).alias("_copies"), F.count(F.when(~own, 1)).alias("_earlier")
     )
-    spans = distinct.groupBy("topic_partition").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.min("topic_offset").alias("first_offset"),
-        F.max("topic_offset").alias("last_offset"),
+    present = F.col("_copies") > 0
+    totals = per_offset.groupBy("topic_partition").agg(
+        F.sum("_copies").alias("deliveries"),
+        F.count(F.when(present, 1)).alias("messages"),
+        F.count(F.when(present & (F.col("_earlier") > 0), 1)).alias("producer_retries"),
+        F.min(F.when(present, F.col("topic_offset"))).alias("first_offset"),
+        F.max(F.when(present, F.col("topic_offset"))).alias("last_offset"),
     )
-    return (
-        spans.join(deliveries, "topic_partition")
-        .join(retried, "topic_partition", "left")
-        .select(
-            "topic_partition",
-            "deliveries",
-            "messages",
-            (F.col("deliveries") - F.col("messages")).alias("redelivered"),
-            F.coalesce(F.col("producer_retries"), F.lit(0)).alias("producer_retries"),
-            "first_offset",
-            "last_offset",
-            (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("missing_offsets"),
-        )
+    return totals.select(
+        "topic_partition",
+        "deliveries",
+        "messages",
+        (F.col("deliveries") - F.col("messages")).alias("redelivered"),
+        "producer_retries",
+        "first_offset",
+        "last_offset",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("messages")).alias("missing_offsets"),
     )

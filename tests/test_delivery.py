@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from logtide.operators.delivery import delivery_report
 from logtide.plans import delivery
+from logtide.sources.schemas import TOPIC_MESSAGE
 
 from .compare import assert_same_rows
-from .helpers import topic
+from .helpers import BASE, topic
 
 
 def test_small_topic(spark):
@@ -23,3 +24,19 @@ def test_against_reference_sql(spark, sf001, odd):
         assert assert_same_rows(
             delivery.topic_delivery_report(spark, folder), folder, delivery.TOPIC_DELIVERY_REPORT_SQL
         ) > 0
+
+
+def test_null_lines_and_the_largest_offset(spark):
+    # made-up deliveries: two null lines in a row count as a retry; the largest possible offset
+    # has no successor and must not overflow
+    last = 9223372036854775807
+    rows = [(0, 10, BASE, None), (0, 11, BASE, None), (0, 12, BASE, "a"), (1, last - 1, BASE, "b"), (1, last, BASE, "b")]
+    report = {r.topic_partition: r for r in delivery_report(spark.createDataFrame(rows, TOPIC_MESSAGE)).collect()}
+    assert (report[0].messages, report[0].producer_retries, report[0].missing_offsets) == (3, 1, 0)
+    assert (report[1].messages, report[1].producer_retries, report[1].last_offset) == (2, 1, last)
+
+
+def test_one_scan_and_no_join(spark, sf001):
+    plan = delivery.topic_delivery_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
+    assert "Join" not in plan and "SortAggregate" not in plan
