@@ -27,14 +27,18 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the context's checkpoint directory, and only when neither is set creates a
-    local one and registers it, which is what local runs and tests need.
+    Falls back to the context's checkpoint directory. Only a local-mode session, where driver
+    and executors share one machine, may have neither: it gets a folder of its own, which is
+    what local runs and tests need. A cluster session without one is refused, since a folder
+    on the driver's disk is invisible to executors and lost with the driver.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="logtide-checkpoint-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
