@@ -17,7 +17,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from logtide.plans import access, events, late, pairs, rejects, streams, traffic, words
+from logtide.plans import access, delivery, events, late, pairs, rejects, streams, traffic, words
 from logtide.sources.topic import kafka_topic
 
 # Jobs whose source is a topic of traffic or event messages, so a live topic can feed them.
@@ -39,6 +39,8 @@ def _batch_jobs(args) -> dict:
         ),
         "event-documents": lambda s: events.event_index_documents(s, args.input),
         "access-ingest": lambda s: access.access_ingest(s, args.input, args.on_error),
+        "access-per-domain-minute": lambda s: access.access_per_domain_minute(s, args.input),
+        "delivery-report": lambda s: delivery.topic_delivery_report(s, args.input),
         "reject-summary": lambda s: rejects.reject_summary(s, args.input),
         "word-count": lambda s: words.word_count(s, args.input),
         "word-changelog": lambda s: words.word_changelog(s, args.input),
@@ -77,6 +79,8 @@ def _stream_jobs(args) -> dict:
         "traffic-live": lambda s: streams.traffic_per_minute_live(s, topic(s), args.work, args.level, **common),
         "events-live": lambda s: streams.events_per_minute_live(s, topic(s), args.work, **common),
         "event-index-stream": lambda s: streams.event_index_stream(s, topic(s), args.work, **common),
+        "word-count-stream": lambda s: streams.word_count_stream(s, args.source, args.work, **common),
+        "word-count-complete": lambda s: streams.word_count_complete_stream(s, args.source, args.work, **common),
         "word-changelog-stream": lambda s: streams.word_changelog_stream(s, args.source, args.work, **common),
         "word-totals-stream": lambda s: streams.word_totals_upsert(s, args.source, args.work, **common),
         "pair-average-stream": lambda s: streams.pair_average_stream(s, args.source, args.work, **common),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logtide import cli
-from logtide.plans import traffic
+from logtide.plans import access, traffic
 
 
 def test_batch_job_writes_result(spark, sf0001, tmp_path):
@@ -20,3 +20,10 @@ def test_topic_options_only_for_topic_jobs():
         cli.main(["traffic-stream", "--kafka-servers", "broker:9092", "--work", "unused"])
     with pytest.raises(SystemExit, match="--topic"):
         cli.main(["pair-average-stream", "--kafka-servers", "broker:9092", "--topic", "t", "--work", "unused"])
+
+
+def test_domain_minutes_from_the_command_line(spark, sf0001, tmp_path):
+    out = str(tmp_path / "domains")
+    cli.main(["access-per-domain-minute", "--input", sf0001, "--output", out])
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert got == sorted(tuple(r) for r in access.access_per_domain_minute(spark, sf0001).collect())
