@@ -1,4 +1,4 @@
-"""Streaming jobs: a folder of arriving files in, durable sinks out, resumable from a checkpoint.
+"""Streaming jobs: arriving files or a live topic in, durable sinks out, resumable from a checkpoint.
 
 Every job reads ``source`` as a stream: a folder that receives Parquet files of one raw table
 (oldest file first), or an open streaming DataFrame with that table's columns - for the topic
