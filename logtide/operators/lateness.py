@@ -61,6 +61,8 @@ def mark_late(
 ) -> DataFrame:
     """Add ``window`` and ``late`` (boolean) to rows carrying ``ts`` and the arrival columns.
 
+    Rows without an event time belong to no window and are left out, as ``window`` does.
+
     ``distinct=True`` first drops re-delivered copies (equal in every column), so each message
     is one row and arrivals are unique.
     """

@@ -80,3 +80,16 @@ def test_mark_late_against_brute_force(spark, width, width_us, delay_ms):
             for r in mark_late(spark.createDataFrame(rows, schema), width, delay_ms).collect()
         }
         assert got == _late_by_brute_force(rows, width_us, delay_ms * 1000)
+
+
+def test_rows_without_event_time_have_no_window(spark):
+    schema = "topic_partition int, topic_offset bigint, log_ts timestamp, ip string, traffic bigint, ts timestamp"
+    base = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
+    rows = [
+        (0, 1, base, "10.0.0.1", 1, base + dt.timedelta(seconds=70)),
+        (0, 2, base + dt.timedelta(seconds=1), "10.0.0.1", 2, None),
+        (0, 3, base + dt.timedelta(seconds=2), "10.0.0.1", 3, base),
+    ]
+    got = {r.topic_offset: r.late for r in mark_late(spark.createDataFrame(rows, schema)).collect()}
+    # the row without a time neither shows up nor hides the late row after it
+    assert got == {1: False, 3: True}
