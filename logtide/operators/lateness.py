@@ -47,12 +47,15 @@ def earliest_past_threshold(buckets: DataFrame, width_us: int, delay_us: int) ->
     (all rows) and ``_t_tail, _r_tail`` (rows at or past ``delay mod width`` into the bucket)."""
     steps = delay_us // width_us
     target = (steps + 1) * width_us
-    by_start = Window.orderBy("_start")
     tail = F.when(F.col("_t_tail").isNotNull(), _arrival(F.col("_t_tail"), F.col("_r_tail")))
-    at_target = F.min(tail).over(by_start.rangeBetween(target, target))
-    after_target = F.min(_arrival(F.col("_t_all"), F.col("_r_all"))).over(
-        by_start.rangeBetween(target + width_us, Window.unboundedFollowing)
+    at_target = F.min(tail).over(Window.orderBy("_start").rangeBetween(target, target))
+    # the minimum over all later buckets as a running minimum in descending order: a frame
+    # growing from the unbounded end is updated row by row, while one shrinking towards it
+    # would be recomputed for every row
+    later_first = Window.orderBy(F.col("_start").desc()).rangeBetween(
+        Window.unboundedPreceding, -(target + width_us)
     )
+    after_target = F.min(_arrival(F.col("_t_all"), F.col("_r_all"))).over(later_first)
     return buckets.select("_start", F.least(at_target, after_target).alias("_first"))
 
 

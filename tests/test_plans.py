@@ -68,12 +68,14 @@ def test_window_lists_collapse_copies_without_a_dedup_shuffle(spark, sf001):
     assert "SinglePartition" not in plan
 
 
-def test_lateness_uses_hash_minima_and_one_small_window(spark, sf001):
-    # the only window runs over one row per event-time bucket; raw rows are never ordered
+def test_lateness_uses_hash_minima_and_linear_windows(spark, sf001):
+    # windows run over one row per event-time bucket only, raw rows are never ordered, and no
+    # frame shrinks towards an unbounded end (Spark recomputes such a frame for every row)
     plan = _plan(late.late_data_stream(spark, sf001))
     assert "SortAggregate" not in plan
-    assert plan.count("Window [") == 1
+    assert plan.count("Window [") == 2
     assert "RangeFrame" in plan
+    assert "unboundedfollowing" not in plan.lower()
 
 
 def test_pairs_rank_every_row_once(spark, sf001):
