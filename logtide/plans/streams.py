@@ -312,7 +312,9 @@ def word_changelog_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        prior = read_upserted(spark, totals_path, ["word"], batch_id - 1, "word string, total bigint")
+        prior = read_upserted(
+            spark, totals_path, ["word"], batch_id - 1, "word string, total bigint", only=batch
+        )
         changes = W.word_changelog(batch, block_size, prior)
         changes.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
         upsert(W.running_totals(batch, prior), totals_path, batch_id)
@@ -365,7 +367,7 @@ def pair_average_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        prior = read_upserted(spark, state_path, ["key"], batch_id - 1, PAIR_STATE_SCHEMA)
+        prior = read_upserted(spark, state_path, ["key"], batch_id - 1, PAIR_STATE_SCHEMA, only=batch)
         P.pair_average(batch, block_size=block_size, prior=prior).write.mode("overwrite").parquet(
             f"{out}/batch_id={batch_id}"
         )
