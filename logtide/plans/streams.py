@@ -238,7 +238,8 @@ def word_count_complete_stream(
     Complete mode re-emits the whole result table after each micro-batch, so the folder of the
     last batch alone is the current result and readers never merge batches. Each batch writes
     one row per word seen so far, which suits a bounded vocabulary; ``word_count_stream``
-    writes only the totals that changed.
+    writes only the totals that changed. Folders of older batches are never read again, so a
+    long-running deployment can expire them with its storage retention.
     """
     _token_stream(spark, source, max_files).createOrReplaceTempView(WORD_COUNT_VIEW)
     totals = spark.sql(WORD_COUNT_QUERY).selectExpr("word", "cast(total as bigint) as total")
