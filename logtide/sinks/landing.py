@@ -3,13 +3,18 @@
 A landing run keeps one row per ``(topic_partition, topic_offset)`` of its input, drops the
 messages an earlier run already landed, and appends the rest, partitioned by topic partition.
 Rerunning over the same or overlapping input adds nothing. The check against earlier runs
-reads only the landed keys inside each partition's offset range of the new input: the ranges
+reads only the landed keys inside each partition's offset range of the new input. The ranges
 are one row per topic partition (a topic's partition count bounds them), so they are
-broadcast, and the landed files are pruned by partition directory and offset statistics.
+collected and written into the scan's predicate: the partition list prunes directories, and
+the offset ranges reach Parquet, which skips row groups whose offsets lie outside them -
+offsets grow with time, so older landed files drop out and a run reads about as much landed
+data as it brings.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +36,25 @@ def new_messages(messages: DataFrame, path: str) -> DataFrame:
     fresh = distinct_messages(messages.select(*COLUMNS))
     if not path_exists(spark, path):
         return fresh
-    bounds = fresh.groupBy("topic_partition").agg(
-        F.min("topic_offset").alias("_lo"), F.max("topic_offset").alias("_hi")
+    # one row per topic partition of the input
+    bounds = (
+        messages.groupBy("topic_partition")
+        .agg(F.min("topic_offset").alias("lo"), F.max("topic_offset").alias("hi"))
+        .collect()
+    )
+    if not bounds:
+        return fresh
+    partition, offset = F.col("topic_partition"), F.col("topic_offset")
+    ranges = reduce(
+        lambda a, b: a | b,
+        [(partition == b.topic_partition) & offset.between(b.lo, b.hi) for b in bounds],
+    )
+    landed = (
+        read_landed(spark, path)
+        .where(partition.isin([b.topic_partition for b in bounds]) & ranges)
+        .select(*MESSAGE_KEY)
     )
-    landed = read_landed(spark, path).select(*MESSAGE_KEY)
-    in_range = landed.join(
-        F.broadcast(bounds),
-        (landed.topic_partition == bounds.topic_partition)
-        & landed.topic_offset.between(bounds._lo, bounds._hi),
-    ).select(landed.topic_partition, landed.topic_offset)
-    return fresh.join(in_range, MESSAGE_KEY, "left_anti")
+    return fresh.join(landed, MESSAGE_KEY, "left_anti")
 
 
 def land(messages: DataFrame, path: str) -> None:
