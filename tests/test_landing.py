@@ -37,9 +37,16 @@ def test_landed_history_is_pruned_to_the_input_ranges(spark, sf001, tmp_path):
     middle = messages.selectExpr("percentile_approx(topic_offset, 0.5)").first()[0]
     land(messages.where(F.col("topic_offset") < middle), path)
     later = messages.where(F.col("topic_offset") >= middle - 10)
-    fresh = new_messages(later, path)
-    assert sorted(fresh.collect()) == sorted(later.where(F.col("topic_offset") >= middle).distinct().collect())
-    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        fresh = new_messages(later, path)
+        assert sorted(fresh.collect()) == sorted(
+            later.where(F.col("topic_offset") >= middle).distinct().collect()
+        )
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
     # the landed scan (the only partitioned one) prunes partition folders and hands the offset
     # ranges to Parquet
     scans = [line for line in plan.splitlines() if "PartitionFilters: [topic_partition" in line]
