@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from logtide.operators.delivery import delivery_report
 from logtide.plans import delivery
 from logtide.sources.schemas import TOPIC_MESSAGE
@@ -40,3 +42,48 @@ def test_one_scan_and_no_join(spark, sf001):
     plan = delivery.topic_delivery_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 2
     assert "Join" not in plan and "SortAggregate" not in plan
+
+
+def _brute_force_report(rows):
+    by_partition = {}
+    for p, o, _, line in rows:
+        by_partition.setdefault(p, []).append((o, line))
+    report = {}
+    for p, deliveries in by_partition.items():
+        messages = dict(deliveries)
+        offsets = sorted(messages)
+        retries = sum(1 for o in offsets if o - 1 in messages and messages[o - 1] == messages[o])
+        report[p] = (
+            len(deliveries),
+            len(messages),
+            len(deliveries) - len(messages),
+            retries,
+            offsets[0],
+            offsets[-1],
+            offsets[-1] - offsets[0] + 1 - len(messages),
+        )
+    return report
+
+
+def test_random_topics_against_brute_force(spark):
+    rng = random.Random(7)
+    rows = []
+    for p in range(4):
+        offset = rng.randrange(0, 50)
+        for _ in range(rng.randrange(1, 60)):
+            offset += rng.choice([1, 1, 1, 2, 5])  # some offsets missing
+            line = rng.choice([None, "", "x", "y", f"m{offset}"])
+            rows.append((p, offset, BASE, line))
+            if rng.random() < 0.3:  # producer retry: same line at the next offset
+                offset += 1
+                rows.append((p, offset, BASE, line))
+            if rng.random() < 0.2:  # consumer restart: the same message delivered again
+                rows.append(rows[-1])
+    got = {
+        r.topic_partition: (
+            r.deliveries, r.messages, r.redelivered, r.producer_retries,
+            r.first_offset, r.last_offset, r.missing_offsets,
+        )
+        for r in delivery_report(spark.createDataFrame(rows, TOPIC_MESSAGE)).collect()
+    }
+    assert got == _brute_force_report(rows)
