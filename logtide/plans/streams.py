@@ -203,7 +203,10 @@ def topic_landing_stream(
     messages = read_table_stream(spark, source, table, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # the landing check reads the batch twice: its offset ranges, then its messages
+        batch = batch.persist()
         land(batch, f"{work}/landing")
+        batch.unpersist()
 
     return run_batches(messages, write, f"{work}/checkpoint", "append", trigger)
 
