@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtide.functions import split_fields, strict_int, strict_long, strict_timestamp, unicode_lower
+from logtide.functions.time import duration_micros
 
 from .helpers import jvm_split
 
@@ -62,3 +63,13 @@ def test_unicode_lower_full_mapping(spark):
     got = [r[0] for r in df.select(unicode_lower(F.col("s"))).collect()]
     assert got == [w.lower() for w in words]
     assert got[0] == "i̇" and got[1] == "ας"
+
+
+def test_duration_micros():
+    assert duration_micros("60 seconds") == 60_000_000
+    assert duration_micros("1 hour") == 3_600_000_000
+    assert duration_micros("3500 milliseconds") == 3_500_000
+    assert duration_micros("1 Hour 30 minutes") == 5_400_000_000
+    for bad in ["", "60", "sixty seconds", "5 fortnights"]:
+        with pytest.raises(ValueError):
+            duration_micros(bad)
