@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions import split_fields, strict_int, strict_long, strict_timestamp, unicode_lower
 from logtide.functions.time import duration_micros
+from logtide.sources.topic import PARTITION_OFFSET_RANK
 
 from .helpers import jvm_split
 
@@ -73,3 +74,18 @@ def test_duration_micros():
     for bad in ["", "60", "sixty seconds", "5 fortnights"]:
         with pytest.raises(ValueError):
             duration_micros(bad)
+
+
+def test_partition_offset_rank_keeps_order_at_the_limits(spark):
+    int_min, int_max = -(2**31), 2**31 - 1
+    long_min, long_max = -(2**63), 2**63 - 1
+    keys = [
+        (p, o)
+        for p in (int_min, -1, 0, 1, int_max)
+        for o in (long_min, long_min + 1, -1, 0, 1, long_max - 1, long_max)
+    ]
+    df = spark.createDataFrame(keys, "topic_partition int, topic_offset bigint")
+    ranked = df.select("topic_partition", "topic_offset", F.expr(PARTITION_OFFSET_RANK).alias("rank"))
+    ordered = [(r.topic_partition, r.topic_offset) for r in ranked.orderBy("rank").collect()]
+    assert ordered == sorted(keys)
+    assert ranked.select("rank").distinct().count() == len(keys)
