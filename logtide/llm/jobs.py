@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import packing, privacy, scoring, simhash
+from logtide.llm import packing, privacy, scoring, segmentations, simhash
 from logtide.llm.batches import add_columns, remainder
 from logtide.llm.html_text import main_text
 from logtide.llm.top_products import top_products
@@ -52,6 +52,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, for subword regularisation."""
+    return segmentations.sampled_segmentations(_documents(spark, folder), tokenizer_file("piece_bpe_32k.model"), k=2)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the ids is held out of the fit."""
     docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
