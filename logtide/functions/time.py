@@ -21,8 +21,9 @@ _UNIT_MICROS = {
     "week": 604_800_000_000,
 }
 
-# Largest magnitude of epoch milliseconds that a Spark timestamp (microseconds in a long) holds.
-_MAX_MILLIS = 9223372036854775
+# Largest magnitude of epoch milliseconds that a Spark timestamp (microseconds in a long) holds,
+# less a week, so that the window around an event time can be represented too.
+_MAX_MILLIS = 9223372036854775 - 604_800_000
 
 
 # Digit layout of SECOND_FORMAT: ASCII digits in fixed places, nothing before or after.
@@ -45,7 +46,7 @@ def strict_timestamp(text: Column, fmt: str = SECOND_FORMAT) -> Column:
 
 def millis_to_timestamp(millis: Column) -> Column:
     """Epoch milliseconds as a timestamp; null when Spark cannot represent the instant."""
-    return F.when(F.abs(millis) <= F.lit(_MAX_MILLIS), F.timestamp_millis(millis))
+    return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(millis))
 
 
 def is_epoch_zero(ts: Column) -> Column:

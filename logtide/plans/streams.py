@@ -68,7 +68,7 @@ def traffic_per_minute_stream(
     delay: str = windows.DEFAULT_DELAY,
     on_error: str = "reject",
     trigger: dict | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> list[dict]:
     """Closed minute windows of level traffic per IP, each written once; returns progress.
 
@@ -105,7 +105,7 @@ def events_per_minute_stream(
     delay: str = windows.DEFAULT_DELAY,
     on_error: str = "reject",
     trigger: dict | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> list[dict]:
     """Closed minute windows of event counts per category, each written once."""
     messages = read_table_stream(spark, source, "event_log", max_files)
@@ -123,7 +123,7 @@ def event_index_stream(
     transport=None,
     index: str = DEFAULT_INDEX,
     trigger: dict | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> list[dict]:
     """Index each closed window's event count as a document with a stable id.
 
@@ -156,7 +156,7 @@ def traffic_per_minute_live(
     work: str,
     level: str = "E",
     trigger: dict | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> list[dict]:
     """Updated per-minute IP totals each micro-batch; late rows update their window."""
     messages = read_table_stream(spark, source, "traffic_log", max_files)
@@ -171,7 +171,7 @@ def read_traffic_live(spark: SparkSession, work: str) -> DataFrame:
 
 
 def events_per_minute_live(
-    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = None
 ) -> list[dict]:
     """Updated per-minute category counts and labels each micro-batch."""
     messages = read_table_stream(spark, source, "event_log", max_files)
@@ -219,7 +219,7 @@ def _token_stream(spark: SparkSession, source: str | DataFrame, max_files: int |
 
 
 def word_count_stream(
-    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = None
 ) -> list[dict]:
     """Continuous SQL word count over the token view ``wc``; updated totals per batch."""
     _token_stream(spark, source, max_files).createOrReplaceTempView(WORD_COUNT_VIEW)
@@ -234,7 +234,7 @@ def read_word_counts(spark: SparkSession, work: str) -> DataFrame:
 
 
 def word_count_complete_stream(
-    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = None
 ) -> list[dict]:
     """The continuous SQL word count in complete output mode: every batch stores all totals.
 
@@ -264,7 +264,7 @@ def word_totals_upsert(
     source: str | DataFrame,
     work: str,
     trigger: dict | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
     compact_every: int = 20,
 ) -> list[dict]:
     """Upsert running word totals into the keyed table ``work/table`` batch by batch.
@@ -297,7 +297,7 @@ def word_changelog_stream(
     source: str | DataFrame,
     work: str,
     trigger: dict | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
     block_size: int = W.DEFAULT_BLOCK,
     compact_every: int = 20,
 ) -> list[dict]:
@@ -330,7 +330,7 @@ def word_changelog_stream(
 
 
 def word_changelog_state_stream(
-    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = None
 ) -> list[dict]:
     """The same changelog kept in Spark's state store by a per-word state function.
 
@@ -353,7 +353,7 @@ def pair_average_stream(
     source: str | DataFrame,
     work: str,
     trigger: dict | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
     block_size: int = P.DEFAULT_BLOCK,
     compact_every: int = 20,
 ) -> list[dict]:
@@ -384,7 +384,7 @@ def pair_average_stream(
 
 
 def pair_average_state_stream(
-    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = None
 ) -> list[dict]:
     """The same averages kept in Spark's state store by a per-key state function.
 
@@ -400,7 +400,7 @@ def pair_average_state_stream(
 
 
 def access_sql_stream(
-    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = None
 ) -> list[dict]:
     """``select * from access`` over parsed access lines arriving as a stream (append)."""
     lines = read_table_stream(spark, source, "access_log", max_files)
@@ -410,7 +410,7 @@ def access_sql_stream(
 
 
 def line_stream(
-    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = None
 ) -> list[dict]:
     """Copy a line stream to a durable sink, exactly once across stops and restarts."""
     lines = line_stream_source(spark, "table", source, max_files=max_files)
@@ -425,7 +425,7 @@ def guarded_line_stream(
     forbidden: str = "a",
     mode: str = "quarantine",
     trigger: dict | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> list[dict]:
     """Pass lines through; a line equal to ``forbidden`` fails the run or is quarantined.
 
@@ -434,7 +434,7 @@ def guarded_line_stream(
     """
     lines = read_table_stream(spark, source, "socket_lines", max_files).select("line_id", "line")
     out, checkpoint = _paths(work)
-    is_bad = F.col("line") == F.lit(forbidden)
+    is_bad = F.coalesce(F.col("line") == F.lit(forbidden), F.lit(False))  # a null line passes
     if mode == "fail":
         guarded = fail_on(lines, is_bad, F.lit(f"forbidden value in line: {forbidden}"))
         return run_append(guarded, out, checkpoint, trigger)
@@ -456,7 +456,7 @@ def read_guarded_lines(spark: SparkSession, work: str) -> DataFrame:
 
 
 def row_counter_stream(
-    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = 1
+    spark: SparkSession, source: str | DataFrame, work: str, trigger: dict | None = None, max_files: int | None = None
 ) -> list[dict]:
     """Pass lines to a sink and record, per micro-batch, how many rows it carried.
 
@@ -491,7 +491,7 @@ def traffic_export_stream(
     work: str,
     topic: str = "test",
     trigger: dict | None = None,
-    max_files: int | None = 1,
+    max_files: int | None = None,
 ) -> list[dict]:
     """Traffic records arriving as a stream, published as traffic-log lines to a topic folder."""
     records = read_table_stream(spark, source, "traffic_records", max_files)

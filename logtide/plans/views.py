@@ -24,13 +24,9 @@ VIEW_SUMMARY_SQL = (
 )
 
 
-# Broker-time horizon within which a streaming view recognizes re-delivered copies.
-STREAM_DEDUP_HORIZON = "10 minutes"
-
-
 def _one_per_message(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
-        return rows.withWatermark("log_ts", STREAM_DEDUP_HORIZON).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+        return rows.dropDuplicates(MESSAGE_KEY)  # no watermark, which would drop lagging partitions
     return distinct_messages(rows)
 
 

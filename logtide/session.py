@@ -53,7 +53,8 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and the file system that holds it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,13 +62,13 @@ def _filesystem(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system holds it."""
-    hpath, fs = _filesystem(spark, path)
+    hpath, fs = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under folder ``path`` (empty when it does not exist)."""
-    hpath, fs = _filesystem(spark, path)
+    hpath, fs = filesystem(spark, path)
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]

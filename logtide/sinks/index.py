@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+import time
 import urllib.request
 from collections.abc import Iterator
 from datetime import datetime
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ERROR_SCHEMA = "doc_id string, index_name string, status int, error_type string, reason string"
-STORED_SCHEMA = "doc_id string, index_name string, document string"
+STORED_SCHEMA = "doc_id string, index_name string, document string, written long"
 
 # Field mapping of the per-minute event documents: member name -> type.
 EVENT_MAPPING = {"time": "date:%Y-%m-%d %H:%M:%S", "str": "keyword", "sum": "long"}
@@ -120,13 +121,13 @@ class FolderTransport:
         self.mapping = mapping
 
     def send(self, rows: pd.DataFrame, tag: str) -> list[tuple]:
-        errors, kept = [], []
+        errors, kept, written = [], [], time.time_ns()
         for doc_id, index, document in zip(rows["doc_id"], rows["index_name"], rows["document"]):
             problem = _mapping_error(document, self.mapping) if self.mapping else None
             if problem:
                 errors.append((doc_id, index, 400, "mapper_parsing_exception", problem))
             else:
-                kept.append({"doc_id": doc_id, "index_name": index, "document": document})
+                kept.append({"doc_id": doc_id, "index_name": index, "document": document, "written": written})
         fs, root = pafs.FileSystem.from_uri(_as_uri(self.path))
         fs.create_dir(root, recursive=True)
         target = f"{root}/{tag}.json"
@@ -188,11 +189,10 @@ def index_batch(documents: DataFrame, transport, errors_path: str, tag: str, bat
 
 
 def read_folder_index(spark: SparkSession, path: str) -> DataFrame:
-    """Content of a folder index: one row per document id (a re-indexed id keeps one copy)."""
+    """Content of a folder index: one row per document id, as it was written last."""
     stored = spark.read.schema(STORED_SCHEMA).json(path)
-    return stored.groupBy("doc_id").agg(
-        F.max("index_name").alias("index_name"), F.max("document").alias("document")
-    )
+    latest = stored.groupBy("doc_id").agg(F.max(F.struct("written", "index_name", "document")).alias("_row"))
+    return latest.select("doc_id", "_row.index_name", "_row.document")
 
 
 def read_errors(spark: SparkSession, path: str) -> DataFrame:

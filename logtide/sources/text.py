@@ -13,18 +13,19 @@ never shuffled.
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.text import strip_one_cr
+from logtide.session import filesystem
 
 
-def _uri_prefix(root: str) -> str:
-    if "://" in root or root.startswith("file:"):
-        return root.rstrip("/") + "/"
-    return "file:" + os.path.abspath(root).rstrip("/") + "/"
+def _uri_prefix(spark: SparkSession, root: str) -> str:
+    """``root`` as its file system spells it in file paths, special characters encoded."""
+    path, files = filesystem(spark, root)
+    return re.sub("^file:/+", "file:/", files.makeQualified(path).toUri().toString()).rstrip("/") + "/"
 
 
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -52,11 +53,10 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
         "_first",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
     )
-    prefix = _uri_prefix(root)
-    # One row per file split: the same cardinality as the scan's own partition list, which
-    # the driver already holds, so broadcasting it is bounded by the job's planning itself.
-    return raw.join(F.broadcast(offsets), ["_path", "_block"]).select(
-        F.url_decode(F.substring(F.col("_path"), len(prefix) + 1, 1 << 30)).alias("file_name"),
+    prefix = _uri_prefix(spark, root)
+    relative = F.substring(F.regexp_replace("_path", "^file:/+", "file:/"), len(prefix) + 1, 1 << 30)
+    return raw.join(offsets, ["_path", "_block"]).select(
+        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
         strip_one_cr(F.col("value")).alias("line"),
     )

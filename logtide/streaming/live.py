@@ -2,13 +2,10 @@
 
 No row is dropped for lateness: the aggregation has no event-time watermark, so a window stays
 open and a late row updates it. Re-delivered copies are removed by a dedup on the message key
-whose state is bounded by a watermark on the broker time ``log_ts`` (copies share it):
-``dropDuplicatesWithinWatermark`` never drops a row for being behind that watermark - a
-partition that lags behind the others loses nothing - it only forgets a message once the
-broker clock is about twice ``dedup_horizon`` past it. Copies re-delivered after a consumer
-restart arrive well within that.
+without any watermark: a watermark would drop the messages of a topic partition that lags
+behind the others, and forget a message whose copy arrives days later.
 
-The window totals are state that grows with the number of windows; use a RocksDB state store
+The state therefore grows with the number of messages and windows; use a RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``) when it outgrows executor memory.
 """
 
@@ -21,21 +18,13 @@ from logtide.functions.time import MINUTE_FORMAT, SECOND_FORMAT, time_text
 from logtide.sources.topic import ARRIVAL_ORDER, MESSAGE_KEY
 from logtide.streaming.windows import event_rows, traffic_rows
 
-DEFAULT_DEDUP_HORIZON = "10 minutes"
-
-
-def _deduped(rows: DataFrame, horizon: str) -> DataFrame:
-    return rows.withWatermark("log_ts", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
 def traffic_per_minute_live(
     messages: DataFrame,
     level: str = "E",
     width: str = "60 seconds",
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
 ) -> DataFrame:
     """``minute, ip, traffic``: updated totals per window (update output mode)."""
-    rows = _deduped(traffic_rows(messages, level), dedup_horizon)
+    rows = traffic_rows(messages, level).dropDuplicates(MESSAGE_KEY)
     sums = rows.groupBy(F.window("ts", width).alias("window"), "ip").agg(
         F.sum("traffic").cast("bigint").alias("traffic")
     )
@@ -48,10 +37,9 @@ def events_per_minute_live(
     messages: DataFrame,
     excluded: str = "c",
     width: str = "60 seconds",
-    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
 ) -> DataFrame:
     """``window_start, str, time, sum``: updated count and last-arrival label per window."""
-    rows = _deduped(event_rows(messages, excluded), dedup_horizon)
+    rows = event_rows(messages, excluded).dropDuplicates(MESSAGE_KEY)
     counts = rows.groupBy(F.window("ts", width).alias("window"), "str").agg(
         F.count(F.lit(1)).alias("sum"),
         F.max_by(F.col("ts"), F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("last_ts"),

@@ -14,6 +14,7 @@ Checkpoints and sinks live in the shared folder named by ``spark.checkpoint.dir`
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 AVAILABLE_NOW = {"availableNow": True}
+_GATHER_SECONDS = 1.0
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -31,12 +33,21 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 def finish(query: StreamingQuery, timeout_s: float | None = None) -> list[dict]:
     """Wait for a query started with ``availableNow`` to end; returns its progress reports.
 
-    A failed query raises its error here.
+    A failed query raises its error here. Spark keeps only the latest reports, so they are
+    gathered while the query runs.
     """
-    query.awaitTermination(timeout_s)
+    reports: dict[int, dict] = {}
+    end = None if timeout_s is None else time.monotonic() + timeout_s
+    while True:
+        wait = _GATHER_SECONDS if end is None else min(_GATHER_SECONDS, max(end - time.monotonic(), 0.001))
+        over = query.awaitTermination(wait)
+        for report in query.recentProgress:
+            reports[report["batchId"]] = report
+        if over or end is not None and time.monotonic() >= end:
+            break
     if query.exception() is not None:
         raise query.exception()
-    return list(query.recentProgress)
+    return [reports[batch] for batch in sorted(reports)]
 
 
 def run_append(

@@ -89,3 +89,11 @@ def test_partition_offset_rank_keeps_order_at_the_limits(spark):
     ordered = [(r.topic_partition, r.topic_offset) for r in ranked.orderBy("rank").collect()]
     assert ordered == sorted(keys)
     assert ranked.select("rank").distinct().count() == len(keys)
+
+
+def test_extreme_epoch_milliseconds(spark):
+    from logtide.functions.time import millis_to_timestamp
+
+    values = [-(2**63), 2**63 - 1, 9223372036854775, -9223372036854775, 0]
+    times = spark.createDataFrame([(v,) for v in values], "ms long").select(millis_to_timestamp(F.col("ms")).alias("ts"))
+    assert times.where("ts IS NOT NULL").groupBy(F.window("ts", "1 day")).count().count() == 1

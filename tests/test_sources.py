@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from logtide.sources.text import read_text_lines
 from logtide.sinks.topic import kafka_rows
 from logtide.sources.lines import line_stream
 from logtide.sources.topic import from_kafka
@@ -33,3 +34,13 @@ def test_file_line_stream(spark, tmp_path):
     query.awaitTermination()
     got = sorted(r.line for r in spark.sql("select * from lines_probe").collect())
     assert got == sorted(["x", "", " İ \r", "y"])
+
+
+def test_file_names_come_back_unchanged(spark, tmp_path):
+    root = tmp_path / "ro ot+1"
+    (root / "sub dir").mkdir(parents=True)
+    names = ["a+b.log", "c d%20.log", "sub dir/é.log"]
+    for name in names:
+        (root / name).write_text("one\ntwo\n", encoding="utf-8")
+    found = read_text_lines(spark, str(root)).where("line_no = 2").collect()
+    assert sorted(r["file_name"] for r in found) == sorted(names)

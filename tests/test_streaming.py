@@ -56,7 +56,7 @@ def test_watermark_edges(spark, tmp_path, batches, expected):
     for batch in batches:
         _append(_traffic(spark, batch, offset), source)
         offset += len(batch)
-    S.traffic_per_minute_stream(spark, source, work)
+    S.traffic_per_minute_stream(spark, source, work, max_files=1)
     got = {r.minute: r.traffic for r in S.read_output(spark, work).collect()}
     assert got.get("2020-06-28 00:10") == expected
     assert "2020-06-28 00:11" not in got
@@ -228,6 +228,23 @@ def test_live_totals_equal_batch(spark, sf0001, tmp_path):
     assert got == sorted(tuple(r) for r in traffic.traffic_per_minute(spark, sf0001).collect())
 
 
+def test_live_totals_keep_a_partition_that_lags_many_batches(spark, tmp_path):
+    source, work = str(tmp_path / "src"), _work(tmp_path)
+
+    def message(partition, offset, hour):  # made up for the test
+        stamp = dt.datetime(2024, 5, 6 + hour // 24, hour % 24, 30)
+        return (partition, offset, stamp, f"n\tc\tE\t192.0.2.1\t5\t{stamp:%Y-%m-%d %H:%M:%S}\t")
+
+    schema = "topic_partition int, topic_offset long, log_ts timestamp, line string"
+    batches = [[message(0, hour, hour)] for hour in range(0, 40, 8)]
+    batches += [[message(1, 0, 1), message(1, 1, 2)], [message(0, 0, 0), message(1, 2, 3)]]  # hours late; a copy
+    for rows in batches:
+        _append(spark.createDataFrame(rows, schema), source)
+        S.traffic_per_minute_live(spark, source, work)
+    got = [r["traffic"] for r in S.read_traffic_live(spark, work).collect()]
+    assert got == [5] * 8
+
+
 def test_landing_stream_resumes_without_duplicates(spark, sf0001, tmp_path):
     messages = traffic.traffic_messages(spark, sf0001)
     source, work = str(tmp_path / "src"), _work(tmp_path)
