@@ -31,6 +31,9 @@ from pyspark.sql import functions as F
 ERROR_SCHEMA = "doc_id string, index_name string, status int, error_type string, reason string"
 STORED_SCHEMA = "doc_id string, index_name string, document string, written long"
 
+# Status of an item that the index was too busy to take.
+_BUSY = 429
+
 # Field mapping of the per-minute event documents: member name -> type.
 EVENT_MAPPING = {"time": "date:%Y-%m-%d %H:%M:%S", "str": "keyword", "sum": "long"}
 
@@ -67,14 +70,35 @@ def item_errors(response: dict) -> list[tuple]:
 
 
 class HttpTransport:
-    """POST bulk bodies to ``<url>/_bulk``; a transport failure fails the task (and is retried)."""
+    """POST bulk bodies to ``<url>/_bulk``; a transport failure fails the task (and is retried).
+
+    Items refused because the index is busy (status 429) are sent again, up to ``attempts``
+    times in all and after ever longer waits, before they count as errors.
+    """
 
-    def __init__(self, url: str, doc_type: str | None = None, timeout_s: float = 60.0):
+    def __init__(
+        self, url: str, doc_type: str | None = None, timeout_s: float = 60.0, attempts: int = 6, wait_s: float = 1.0
+    ):
         self.url = url.rstrip("/") + "/_bulk"
         self.doc_type = doc_type
         self.timeout_s = timeout_s
+        self.attempts = attempts
+        self.wait_s = wait_s
 
     def send(self, rows: pd.DataFrame, tag: str) -> list[tuple]:
+        errors = []
+        for attempt in range(1, self.attempts + 1):
+            refused = self.post(rows)
+            busy = [error for error in refused if error[2] == _BUSY]
+            errors += [error for error in refused if error[2] != _BUSY]
+            if not busy or attempt == self.attempts:
+                return errors + busy
+            rows = rows[rows["doc_id"].isin([error[0] for error in busy])]
+            time.sleep(self.wait_s * 2 ** (attempt - 1))
+        return errors
+
+    def post(self, rows: pd.DataFrame) -> list[tuple]:
+        """Send one bulk request; returns its refused items."""
         request = urllib.request.Request(
             self.url,
             data=bulk_body(rows, self.doc_type).encode("utf-8"),

@@ -98,3 +98,31 @@ def test_documents_carry_the_per_minute_counts(spark, sf001):
     counts = {(r.time, r.str): r.sum for r in events.events_per_minute(spark, sf001).collect()}
     docs = [json.loads(r.document) for r in events.event_index_documents(spark, sf001).collect()]
     assert {(d["time"], d["str"]): d["sum"] for d in docs} == counts
+
+
+def test_items_refused_for_load_are_sent_again():
+    import pandas as pd
+
+    from logtide.sinks.index import HttpTransport
+
+    class Busy(HttpTransport):  # a made-up index that takes one document a request
+        sent: list = []
+
+        def post(self, rows):
+            self.sent.append(list(rows["doc_id"]))
+            refused = [(i, "x", 429, "busy", "busy") for i in rows["doc_id"][1:]]
+            return refused + [("bad", "x", 400, "mapper", "no")] * (len(self.sent) == 1)
+
+    rows = pd.DataFrame({"doc_id": ["a", "b", "c"], "index_name": "x", "document": "{}"})
+    assert Busy("http://localhost", wait_s=0).send(rows, "t") == [("bad", "x", 400, "mapper", "no")]
+    assert Busy.sent == [["a", "b", "c"], ["b", "c"], ["c"]]
+    assert [e[0] for e in Busy("http://localhost", wait_s=0, attempts=1).send(rows, "t")] == ["b", "c"]
+
+
+def test_folder_index_keeps_the_document_written_last(spark, tmp_path):
+    from logtide.sinks.index import FolderTransport, index_batch, read_folder_index
+
+    for total in (9, 10):
+        documents = spark.createDataFrame([("a", "x", f'{{"sum":{total}}}')], "doc_id string, index_name string, document string")
+        index_batch(documents, FolderTransport(str(tmp_path / "index")), str(tmp_path / "errors"), f"run-{total}")
+    assert [r["document"] for r in read_folder_index(spark, str(tmp_path / "index")).collect()] == ['{"sum":10}']
