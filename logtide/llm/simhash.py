@@ -29,6 +29,8 @@ _SEED = 42
 _ROW_COST, _PAIR_COST = 50.0, 1.0
 #: Candidate pairs compared at once in a task.
 _PAIRS = 1 << 21
+#: Bucket rows are counted by this many hash values a part; more rows than this are split up.
+_SLOTS, _SPLIT_ROWS = 1 << 16, 1 << 17
 
 
 def fingerprints(texts: list[str], shingle: int) -> np.ndarray:
@@ -221,6 +223,29 @@ def _links_in_buckets(distance: int):
     return run
 
 
+def split_large_buckets(rows: DataFrame, total: int, most: int = _SPLIT_ROWS) -> DataFrame:
+    """Bucket rows with ``key`` changed so that no task gets a bucket of far more than ``most``.
+
+    The members of a large bucket are spread over blocks, and each pair of blocks becomes a
+    bucket of its own, so any two members still meet. Sizes are counted by a hash of the key:
+    that table has a fixed size at most, and splitting a small bucket with a large one's hash is
+    harmless. With very many rows in ``total``, ``most`` grows to four times the mean count.
+    """
+    most = max(most, 4 * total // _SLOTS)
+    slot = F.pmod(F.xxhash64("key"), F.lit(_SLOTS))
+    large = rows.groupBy("part", slot.alias("slot")).count().where(F.col("count") > most).select(
+        F.col("part").alias("of_part"), "slot", (F.ceil(F.col("count") / most) + 1).cast("int").alias("blocks")
+    )
+    own = F.pmod(F.xxhash64("fingerprint", F.lit(_SEED)), F.col("blocks")).cast("int")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), own)
+    cells = F.transform(others, lambda j: F.xxhash64("key", F.least(own, j), F.greatest(own, j)))
+    return (
+        rows.join(F.broadcast(large), (F.col("part") == F.col("of_part")) & (slot == F.col("slot")), "left")
+        .withColumn("key", F.explode(F.when(F.col("blocks").isNull(), F.array("key")).otherwise(cells)))
+        .select("part", "key", "probe", "fingerprint", "node")
+    )
+
+
 def near_duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3
 ) -> DataFrame:
@@ -244,12 +269,13 @@ def near_duplicate_groups(
         f"{folder}/nodes"
     )
     nodes = spark.read.parquet(f"{folder}/nodes")
-    parts = plan_parts(*_bit_statistics(nodes), distance)
+    together, total = _bit_statistics(nodes)
+    parts = plan_parts(together, total, distance)
     rows = nodes.select("fingerprint", "node").mapInArrow(
         _bucket_rows(parts), "part tinyint, key long, probe boolean, fingerprint long, node long"
     )
     links = (
-        rows.repartition("part", "key").sortWithinPartitions("part", "key", "probe")
+        split_large_buckets(rows, total).repartition("part", "key").sortWithinPartitions("part", "key", "probe")
         .mapInArrow(_links_in_buckets(distance), "a long, b long")
     )
     joined = connected_components(links, folder)

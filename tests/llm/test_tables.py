@@ -52,6 +52,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in got} == group
 
 
+def test_every_pair_of_a_large_bucket_meets_after_the_split(spark):
+    rows = [(0, 7, i % 3 == 0, i, i) for i in range(60)] + [(1, 7, False, i, i) for i in range(5)]
+    table = spark.createDataFrame(rows, "part tinyint, key long, probe boolean, fingerprint long, node long")
+    met, sizes = set(), []
+    for bucket in simhash.split_large_buckets(table, 65, most=20).groupBy("part", "key").agg(
+        F.collect_list("node").alias("nodes")
+    ).collect():
+        met |= {(bucket["part"], a, b) for a in bucket["nodes"] for b in bucket["nodes"]}
+        sizes.append(len(bucket["nodes"]))
+    assert met == {(0, a, b) for a in range(60) for b in range(60)} | {(1, a, b) for a in range(5) for b in range(5)}
+    assert len(sizes) == 7 and max(sizes) < 60  # four blocks in six pairs, and the small bucket
+
+
 def test_near_duplicates_on_odd_rows(docs):
     got = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicate_groups(docs).collect()}
     assert got[2] == got[3] == 2 and got[5] == got[6] == 5 and got[1] == 1 and len(got) == 7
