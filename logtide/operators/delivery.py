@@ -6,9 +6,9 @@ gaps in a partition's offsets.
 
 No partition is ordered and nothing is joined. Every delivered record stands twice: for its own
 message at its offset, and as "the message one offset earlier" at the next offset. Grouped by
-``(topic_partition, offset, line)`` - a uniformly spread key - a group holding both kinds is a
+``(topic_partition, offset, digest of the line)`` - a uniformly spread key - a group holding both kinds is a
 message whose predecessor carried the same line: a producer retry. The group also counts the
-copies of its message. One scan and one shuffle (of two records per delivery) feed a hash
+copies of its message. Lines take part as 16-byte digests, so their length never reaches a shuffle. One scan and one shuffle (of two records per delivery) feed a hash
 aggregate, and a per-partition aggregate, partial before its small shuffle, gives the report.
 """
 
@@ -27,9 +27,10 @@ def delivery_report(messages: DataFrame) -> DataFrame:
         # null past the largest offset: no message can follow it
         F.struct(F.try_add(offset, F.lit(1).cast("bigint")).alias("offset"), F.lit(False).alias("own")),
     )
-    records = messages.select("topic_partition", "line", F.explode(roles).alias("_r"))
+    digest = F.unhex(F.md5("line")).alias("_digest")  # null for a null line
+    records = messages.select("topic_partition", digest, F.explode(roles).alias("_r"))
     own = F.col("_r.own")
-    per_offset = records.groupBy("topic_partition", F.col("_r.offset").alias("topic_offset"), "line").agg(
+    per_offset = records.groupBy("topic_partition", F.col("_r.offset").alias("topic_offset"), "_digest").agg(
         F.count(F.when(own, 1)).alias("_copies"), F.count(F.when(~own, 1)).alias("_earlier")
     )
     present = F.col("_copies") > 0

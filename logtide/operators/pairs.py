@@ -90,8 +90,8 @@ def pair_state(
 ) -> DataFrame:
     """``key, count, pending_seq, pending_value`` after ``rows``, for the keys in ``rows``.
 
-    ``count`` is the key's rows so far; when it is odd the key's last row waits as the first
-    half of the next pair. Built-in aggregates only, so hot keys are combined before the shuffle.
+    ``count`` is 1 when the key's last row waits as the first half of the next pair, else 0:
+    complete pairs leave nothing to remember, so a key with count 0 needs no state. Built-in aggregates only, so hot keys are combined before the shuffle.
     """
     last = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -106,7 +106,7 @@ def pair_state(
     odd = count % 2 == 1
     return last.select(
         key,
-        count.cast("bigint").alias("count"),
+        (count % 2).cast("bigint").alias("count"),
         F.when(odd, F.col("_last_seq")).alias("pending_seq"),
         F.when(odd, F.col("_last_value")).alias("pending_value"),
     )

@@ -91,6 +91,14 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*KEY, "line", "reason")
 
 
+def may_have_level(messages: DataFrame, level: str = "E") -> DataFrame:
+    """Messages whose line could parse to ``level``: a cheap test before the line is taken apart.
+
+    A usable line has a tab on both sides of its level, so no row of that level is lost.
+    """
+    return messages.where(F.col("line").contains(F.lit(f"\t{level}\t")))
+
+
 def level_filter(rows: DataFrame, level: str = "E") -> DataFrame:
     """Rows whose level equals ``level`` exactly (case-sensitive, untrimmed)."""
     return rows.where(F.col("level") == F.lit(level))

@@ -360,9 +360,9 @@ def pair_average_stream(
     """Per key, the average of each two consecutive values; a half pair waits for the next batch.
 
     Each micro-batch runs the batch pair average (skew-safe ranking within key and seq block),
-    continuing from the per-key state as of the previous batch - rows seen so far and a
-    pending first half - kept in the keyed table ``work/state``; the batch then upserts the new
-    state under its batch id. Replays read the same earlier version and overwrite their own
+    continuing from the per-key state as of the previous batch - a pending first half, if any -
+    kept in the keyed table ``work/state``; the batch then upserts the new state under its batch
+    id. Keys whose pairs are complete leave the table at the next snapshot. Replays read the same earlier version and overwrite their own
     output and state.
     """
     rows = read_table_stream(spark, source, "keyed_values", max_files)
@@ -377,7 +377,7 @@ def pair_average_stream(
         )
         upsert(P.pair_state(batch, prior), state_path, batch_id)
         if batch_id % compact_every == compact_every - 1:
-            compact(spark, state_path, ["key"], batch_id)
+            compact(spark, state_path, ["key"], batch_id, keep="count > 0")
         batch.unpersist()
 
     return run_batches(rows, write, checkpoint, "append", trigger)

@@ -53,6 +53,8 @@ def timed_rows(messages: DataFrame, on_error: str = "reject") -> DataFrame:
 
 def level_rows(messages: DataFrame, level: str = "E", on_error: str = "reject") -> DataFrame:
     """Level-filtered timed rows projected to the window inputs, one per message."""
+    if on_error == "reject":
+        messages = T.may_have_level(messages, level)
     rows = T.level_filter(timed_rows(messages, on_error), level)
     return distinct_messages(rows.select(*MESSAGE_KEY, "ip", "traffic", "ts"))
 

@@ -4,7 +4,8 @@ A run lands its messages into a raw table partitioned by event hour, dropping th
 before, then recomputes the full totals of every (minute, ip) window its input touches from
 the landed messages and upserts them. Copies of a message carry the same line, hence the same
 event hour, so both the check against earlier runs and the recompute read only the hours the
-input touches: the cost of a run follows its input, not the history. Recomputing every touched
+input touches, and the check only the input's offset ranges: the cost of a run follows its
+input, not the history. Recomputing every touched
 window (not only those with new messages) makes a rerun after a failure between the landing
 and the upsert complete the upsert; replaying processed messages rewrites the same totals.
 """
@@ -18,6 +19,7 @@ from logtide.operators import traffic as T
 from logtide.plans.traffic import per_window_totals
 from logtide.session import path_exists
 from logtide.sinks import upsert as U
+from logtide.sinks.landing import offset_ranges, write_in_offset_order
 from logtide.sources.topic import MESSAGE_KEY, distinct_messages
 
 KEYS = ["minute", "ip"]
@@ -47,10 +49,11 @@ def upsert_traffic_minutes(
     # one value per event hour of the input, bounded by its time span
     hours = [r.hour for r in incoming.select("hour").distinct().collect()]
     fresh = incoming
-    if path_exists(spark, landing):
-        landed_keys = _landed(spark, landing, hours).select("hour", *MESSAGE_KEY)
+    ranges = offset_ranges(incoming)
+    if ranges is not None and path_exists(spark, landing):
+        landed_keys = _landed(spark, landing, hours).where(ranges).select("hour", *MESSAGE_KEY)
         fresh = incoming.join(landed_keys, ["hour", *MESSAGE_KEY], "left_anti")
-    fresh.write.mode("append").partitionBy("hour").parquet(landing)
+    write_in_offset_order(fresh, landing, "hour")
 
     def level_rows(df: DataFrame) -> DataFrame:
         rows = T.level_filter(T.usable_time(T.parse_traffic_lines(df)), level)

@@ -38,6 +38,8 @@ def _windowed(rows: DataFrame, ts: str, width: str, delay: str) -> DataFrame:
 
 def traffic_rows(messages: DataFrame, level: str = "E", on_error: str = "reject") -> DataFrame:
     """Level-filtered, timed traffic rows of a topic stream (or table)."""
+    if on_error == "reject":
+        messages = T.may_have_level(messages, level)
     parsed = T.parse_traffic_lines(messages)
     if on_error == "fail":
         parsed = T.enforce_well_formed(parsed)
