@@ -14,6 +14,8 @@ passes ``{"processingTime": "5 seconds"}``, which also checkpoints every five se
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +28,15 @@ from logtide.plans.words import WORD_COUNT_QUERY, WORD_COUNT_VIEW
 from logtide.session import list_names
 from logtide.sinks.landing import land
 from logtide.sinks.index import EVENT_MAPPING, FolderTransport, index_batch, read_errors, read_folder_index
+from logtide.operators import events as E
 from logtide.operators import pairs as P
+from logtide.operators import traffic as T
 from logtide.operators import words as W
 from logtide.sinks.upsert import compact, upsert
 from logtide.sinks.upsert import read_table as read_upserted
 from logtide.sources.lines import line_stream as line_stream_source
 from logtide.sources.tables import read_table_stream
+from logtide.sources.topic import distinct_messages
 from logtide.streaming import live, state, windows
 from logtide.streaming.runner import (
     batch_log_writer,
@@ -39,6 +44,7 @@ from logtide.streaming.runner import (
     latest_per_key,
     run_append,
     run_batches,
+    run_with_rejects,
 )
 
 # The SQL of the continuous access-log query, over the stream view ``access``.
@@ -72,28 +78,44 @@ def traffic_per_minute_stream(
 ) -> list[dict]:
     """Closed minute windows of level traffic per IP, each written once; returns progress.
 
+    Messages without a usable row go to ``work/rejects`` with a reason (``read_rejects``), and
+    the rows dropped as late are counted per micro-batch while the job runs (``read_late_report``).
     ``on_error="fail"`` fails the run at the micro-batch holding the first malformed message
     (and every restart fails there again, since the message is replayed).
     """
     messages = read_table_stream(spark, source, "traffic_log", max_files)
-    out, checkpoint = _paths(work)
-    progress = run_append(
-        windows.traffic_per_minute(messages, level, width, delay, on_error), out, checkpoint, trigger
-    )
-    _report_late(spark, progress, work)
-    return progress
-
+    sums = windows.traffic_per_minute(messages, level, width, delay, on_error)
+    rejects = T.rejects(T.parse_traffic_lines(messages)) if on_error == "reject" else None
+    return run_with_rejects(sums, rejects, work, trigger, _late_reporter(spark, work))
+
+
+def _late_reporter(spark: SparkSession, work: str) -> Callable[[list[dict]], None]:
+    """Stores the rows dropped as late of each reported micro-batch, replacing an older count."""
+
+    def store(progress: list[dict]) -> None:
+        counts = [(p["batchId"], dropped_by_watermark([p])) for p in progress]
+        (
+            spark.createDataFrame(counts, "batch_id long, rows_dropped_late long")
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(f"{work}/late_report")
+        )
 
-def _report_late(spark: SparkSession, progress: list[dict], work: str) -> None:
-    """Append, per run, the micro-batches processed and the rows dropped as late."""
-    spark.createDataFrame(
-        [(len(progress), dropped_by_watermark(progress))], "batches int, rows_dropped_late long"
-    ).write.mode("append").parquet(f"{work}/late_report")
+    return store
 
 
 def read_late_report(spark: SparkSession, work: str) -> DataFrame:
-    """Micro-batches and late rows dropped, one row per run of a windowed stream."""
-    return spark.read.parquet(f"{work}/late_report")
+    """``batch_id, rows_dropped_late`` of every micro-batch of a windowed stream."""
+    return spark.read.schema("rows_dropped_late long, batch_id long").parquet(f"{work}/late_report").select(
+        "batch_id", "rows_dropped_late"
+    )
+
+
+def read_rejects(spark: SparkSession, work: str) -> DataFrame:
+    """The messages a windowed stream could not use, with one reason each; copies collapse."""
+    return distinct_messages(spark.read.parquet(f"{work}/rejects"))
 
 
 def events_per_minute_stream(
@@ -107,13 +129,14 @@ def events_per_minute_stream(
     trigger: dict | None = None,
     max_files: int | None = None,
 ) -> list[dict]:
-    """Closed minute windows of event counts per category, each written once."""
+    """Closed minute windows of event counts per category, each written once.
+
+    Malformed messages and late rows are kept track of as in ``traffic_per_minute_stream``.
+    """
     messages = read_table_stream(spark, source, "event_log", max_files)
-    out, checkpoint = _paths(work)
     counts = windows.events_per_minute(messages, excluded, width, delay, on_error)
-    progress = run_append(counts, out, checkpoint, trigger)
-    _report_late(spark, progress, work)
-    return progress
+    rejects = E.rejects(E.parse_event_lines(messages)) if on_error == "reject" else None
+    return run_with_rejects(counts, rejects, work, trigger, _late_reporter(spark, work))
 
 
 def event_index_stream(

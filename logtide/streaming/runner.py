@@ -30,34 +30,51 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-def finish(query: StreamingQuery, timeout_s: float | None = None) -> list[dict]:
-    """Wait for a query started with ``availableNow`` to end; returns its progress reports.
+def finish(
+    query: StreamingQuery,
+    timeout_s: float | None = None,
+    report: Callable[[list[dict]], None] | None = None,
+    beside: StreamingQuery | None = None,
+) -> list[dict]:
+    """Wait for a query to end; returns its progress reports.
 
     A failed query raises its error here. Spark keeps only the latest reports, so they are
-    gathered while the query runs.
+    gathered while the query runs, and ``report`` gets the new or changed ones every second.
+    ``beside`` is a second query of the same job: an error in either one ends both.
     """
     reports: dict[int, dict] = {}
+    dropped: dict[int, int] = {}
     end = None if timeout_s is None else time.monotonic() + timeout_s
     while True:
         wait = _GATHER_SECONDS if end is None else min(_GATHER_SECONDS, max(end - time.monotonic(), 0.001))
         over = query.awaitTermination(wait)
-        for report in query.recentProgress:
-            reports[report["batchId"]] = report
+        new = {p["batchId"]: p for p in query.recentProgress}
+        reports |= new
+        # an idle stream repeats its last report; only a batch's first or another count is news
+        news = [p for batch, p in new.items() if dropped.get(batch) != dropped_by_watermark([p])]
+        if report and news:
+            report(news)
+            dropped |= {p["batchId"]: dropped_by_watermark([p]) for p in news}
+        if beside is not None and beside.exception() is not None:
+            query.stop()
+            raise beside.exception()
         if over or end is not None and time.monotonic() >= end:
             break
     if query.exception() is not None:
+        if beside is not None:
+            beside.stop()
         raise query.exception()
     return [reports[batch] for batch in sorted(reports)]
 
 
-def run_append(
+def start_append(
     df: DataFrame,
     sink: str,
     checkpoint: str,
     trigger: dict | None = None,
     partition_by: list[str] | None = None,
-) -> list[dict]:
-    """Write an append-only stream to Parquet at ``sink``; returns the progress reports."""
+) -> StreamingQuery:
+    """Start writing an append-only stream to Parquet at ``sink``."""
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -66,7 +83,47 @@ def run_append(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return finish(_start(writer, trigger))
+    return _start(writer, trigger)
+
+
+def run_append(
+    df: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partition_by: list[str] | None = None,
+) -> list[dict]:
+    """Write an append-only stream to Parquet at ``sink``; returns the progress reports."""
+    return finish(start_append(df, sink, checkpoint, trigger, partition_by))
+
+
+def run_with_rejects(
+    df: DataFrame,
+    rejects: DataFrame | None,
+    work: str,
+    trigger: dict | None = None,
+    report: Callable[[list[dict]], None] | None = None,
+) -> list[dict]:
+    """Write an append-only stream to ``work/out`` and what it leaves out to ``work/rejects``.
+
+    The two are queries of their own, each with a checkpoint under ``work``, so each resumes
+    where it stopped. Stopping the first one stops the job. Returns the first one's reports.
+    """
+    beside = None
+    if rejects is not None:
+        beside = start_append(rejects, f"{work}/rejects", f"{work}/rejects-checkpoint", trigger)
+    try:
+        main = start_append(df, f"{work}/out", f"{work}/checkpoint", trigger)
+    except Exception:
+        if beside is not None:
+            beside.stop()
+        raise
+    progress = finish(main, report=report, beside=beside)
+    if beside is not None:
+        if trigger and "processingTime" in trigger:
+            beside.stop()
+        finish(beside)
+    return progress
 
 
 def run_batches(

@@ -94,6 +94,8 @@ def test_pairs_across_batches_and_restart(spark, tmp_path, job, options):
     _append(data.where("seq > 11"), source)
     job(spark, source, work, **options)
     got = sorted(tuple(r) for r in S.read_output(spark, work).collect())
+    if options.get("compact_every"):  # the state holds keys with half a pair only
+        assert spark.read.parquet(f"{work}/state/snapshots").where("pending_seq IS NULL").isEmpty()
     expected = sorted(pair_averages([(i + 1, k, v) for i, (k, v) in enumerate(rows)]))
     assert got == expected
     assert got == sorted(tuple(r) for r in pair_average(data).collect())
@@ -262,13 +264,24 @@ def test_event_stream_reports_late_rows(spark, sf0001, tmp_path):
     messages = events.event_messages(spark, sf0001)
     source, work = str(tmp_path / "src"), _work(tmp_path)
     _append(messages, source)
-    S.events_per_minute_stream(spark, source, work)
+    progress = S.events_per_minute_stream(spark, source, work)
     report = S.read_late_report(spark, work).collect()
-    assert len(report) == 1 and report[0].batches >= 1
+    assert sorted(r.batch_id for r in report) == [p["batchId"] for p in progress] and report
     got = S.read_output(spark, work).count()
     assert 0 < got <= events.events_per_minute(spark, sf0001).count()
 
 
+def test_window_stream_counts_late_rows_and_keeps_unusable_messages(spark, tmp_path):
+    source, work = str(tmp_path / "src"), _work(tmp_path)
+    bad = topic(spark, ["app\tCN", "app\tCN\tE\t10.0.0.1\tNaN\t2020-06-28 00:10:05\t", None])  # made up for the test
+    for ms_list, offset0 in [([1000], 0), ([70000], 1), ([2000, 3000], 2)]:
+        _append(_traffic(spark, ms_list, offset0), source)
+        _append(bad.selectExpr("topic_partition", "topic_offset + 10 AS topic_offset", "log_ts", "line"), source)
+        S.traffic_per_minute_stream(spark, source, work)  # the same three bad messages every time
+    assert sum(r.rows_dropped_late for r in S.read_late_report(spark, work).collect()) == 2
+    assert sorted(r.reason for r in S.read_rejects(spark, work).collect()) == ["bad_traffic", "null_line", "short"]
+
+
 def test_window_stream_fail_mode(spark, tmp_path):
     source, work = str(tmp_path / "src"), _work(tmp_path)
     _append(_traffic(spark, [1000, 2000]), source)
