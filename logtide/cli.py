@@ -1,11 +1,15 @@
 """Command-line entry points: run a job with its parameters and write its result.
 
     python -m logtide.cli traffic-per-minute --input DIR --output DIR [--level E] [--window "60 seconds"]
+    python -m logtide.cli log-sql --input DIR --output DIR --sql "SELECT ip, sum(traffic) FROM traffic GROUP BY ip"
+    python -m logtide.cli traffic-landing --input DIR --output DIR
     python -m logtide.cli traffic-stream --source DIR --work DIR [--watermark "3500 milliseconds"]
     python -m logtide.cli traffic-stream --kafka-servers HOST:9092 --topic TOPIC --work DIR
 
 Batch jobs read the stored tables under ``--input`` and write Parquet to ``--output``
-(replacing it). Streaming jobs read files arriving under ``--source`` - or, for the topic
+(replacing it). Loading jobs add to what ``--output`` holds: the landing jobs the messages not
+landed yet, ``minute-table`` the totals its input touches, ``traffic-publish`` every record's
+line (to a live topic with ``--kafka-servers`` and ``--topic``). Streaming jobs read files arriving under ``--source`` - or, for the topic
 jobs, a live topic named by ``--kafka-servers`` and ``--topic`` - and keep their checkpoint
 and outputs under ``--work``; rerunning resumes. ``--trigger-seconds 0`` processes what has
 arrived and stops, a positive value runs continuously at that interval.
@@ -17,7 +21,11 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from logtide.plans import access, delivery, events, late, pairs, rejects, streams, traffic, words
+from logtide.operators.export import topic_payloads
+from logtide.plans import access, delivery, events, export, late, pairs, rejects, streams, traffic, views, words
+from logtide.plans.landing import land_table
+from logtide.plans.upsert import upsert_traffic_minutes
+from logtide.sinks.topic import publish_folder, publish_kafka
 from logtide.sources.topic import kafka_topic
 
 # Jobs whose source is a topic of traffic or event messages, so a live topic can feed them.
@@ -34,6 +42,10 @@ def _batch_jobs(args) -> dict:
         "traffic-per-hour": lambda s: traffic.traffic_per_hour(s, args.input, args.level),
         "traffic-by-level": lambda s: traffic.traffic_per_minute_by_level(s, args.input),
         "traffic-rejects": lambda s: traffic.traffic_rejects(s, args.input),
+        "event-rejects": lambda s: events.event_rejects(s, args.input),
+        "access-rejects": lambda s: access.access_rejects(s, args.input),
+        "traffic-export": lambda s: export.traffic_export(s, args.input),
+        "log-sql": lambda s: views.log_views_sql(s, args.input, args.sql),
         "events-per-minute": lambda s: events.events_per_minute(
             s, args.input, args.excluded, args.window, args.on_error
         ),
@@ -49,6 +61,26 @@ def _batch_jobs(args) -> dict:
     }
 
 
+def _publish(spark: SparkSession, args) -> None:
+    topic = args.topic or export.DEFAULT_TOPIC
+    payloads = topic_payloads(export.traffic_export(spark, args.input), topic)
+    if args.kafka_servers:
+        publish_kafka(payloads, args.kafka_servers)
+    else:
+        publish_folder(payloads, args.output)
+
+
+def _loading_jobs(args) -> dict:
+    return {
+        "traffic-landing": lambda s: land_table(s, args.input, "traffic_log", args.output),
+        "event-landing": lambda s: land_table(s, args.input, "event_log", args.output),
+        "minute-table": lambda s: upsert_traffic_minutes(
+            traffic.traffic_messages(s, args.input), f"{args.output}/landing", f"{args.output}/table", args.level
+        ),
+        "traffic-publish": lambda s: _publish(s, args),
+    }
+
+
 def _topic_source(spark: SparkSession, args):
     """The live topic named on the command line, else the ``--source`` folder."""
     if not args.kafka_servers:
@@ -100,6 +132,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--topic", help="topic read with --kafka-servers")
     p.add_argument("--starting-offsets", default="earliest", help="where a new topic query starts")
     p.add_argument("--max-offsets", type=int, default=None, help="messages per micro-batch (topics)")
+    p.add_argument("--sql", default=views.VIEW_SUMMARY_SQL, help="query over access, traffic and events (log-sql)")
     p.add_argument("--work", help="checkpoint and output folder (streaming jobs)")
     p.add_argument("--level", default="E")
     p.add_argument("--excluded", default="c")
@@ -116,15 +149,17 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"logtide-{args.job}").getOrCreate()
-    batch, stream = _batch_jobs(args), _stream_jobs(args)
+    batch, loading, stream = _batch_jobs(args), _loading_jobs(args), _stream_jobs(args)
     if args.job in batch:
         batch[args.job](spark).write.mode("overwrite").parquet(args.output)
+    elif args.job in loading:
+        loading[args.job](spark)
     elif args.job in stream:
         if args.kafka_servers and (args.job not in TOPIC_JOBS or not args.topic):
             raise SystemExit(f"--kafka-servers needs --topic and one of {sorted(TOPIC_JOBS)}")
         stream[args.job](spark)
     else:
-        raise SystemExit(f"unknown job {args.job}; choose from {sorted(batch) + sorted(stream)}")
+        raise SystemExit(f"unknown job {args.job}; choose from {sorted(batch | loading | stream)}")
 
 
 if __name__ == "__main__":

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from logtide import cli
-from logtide.plans import access, traffic
+from logtide.plans import access, events, export, traffic
+from logtide.plans.upsert import read_traffic_minutes
+from logtide.sinks.landing import read_landed
 
 
 def test_batch_job_writes_result(spark, sf0001, tmp_path):
@@ -27,3 +29,33 @@ def test_domain_minutes_from_the_command_line(spark, sf0001, tmp_path):
     cli.main(["access-per-domain-minute", "--input", sf0001, "--output", out])
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == sorted(tuple(r) for r in access.access_per_domain_minute(spark, sf0001).collect())
+
+
+def test_loading_jobs_add_to_their_output(spark, sf0001, tmp_path):
+    landed, minutes, lines = (str(tmp_path / name) for name in ("landed", "minutes", "lines"))
+    for _ in range(2):  # a second run lands and counts nothing again, but publishes again
+        cli.main(["event-landing", "--input", sf0001, "--output", landed])
+        cli.main(["minute-table", "--input", sf0001, "--output", minutes])
+        cli.main(["traffic-publish", "--input", sf0001, "--output", lines, "--topic", "records"])
+    assert sorted(read_landed(spark, landed).collect()) == sorted(events.event_messages(spark, sf0001).distinct().collect())
+    got = sorted(tuple(r) for r in read_traffic_minutes(spark, f"{minutes}/table").collect())
+    assert got == sorted(tuple(r) for r in traffic.traffic_per_minute(spark, sf0001).collect())
+    published = spark.read.parquet(lines)
+    assert published.count() == 2 * export.traffic_export(spark, sf0001).count()
+    assert [r["topic"] for r in published.select("topic").distinct().collect()] == ["records"]
+
+
+@pytest.mark.parametrize("job,expected", [
+    ("event-rejects", events.event_rejects), ("access-rejects", access.access_rejects),
+    ("traffic-export", export.traffic_export),
+])
+def test_stored_result_equals_the_job(spark, sf0001, tmp_path, job, expected):
+    out = str(tmp_path / "out")
+    cli.main([job, "--input", sf0001, "--output", out])
+    assert sorted(map(str, spark.read.parquet(out).collect())) == sorted(map(str, expected(spark, sf0001).collect()))
+
+
+def test_sql_over_the_log_views(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    cli.main(["log-sql", "--input", sf0001, "--output", out, "--sql", "SELECT count(*) AS n FROM traffic"])
+    assert spark.read.parquet(out).first()["n"] == traffic.traffic_ingest(spark, sf0001).count()
