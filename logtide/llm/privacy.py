@@ -112,7 +112,7 @@ def _found(texts: list[str]) -> tuple[list, list]:
 
 
 def _documents_by_term(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
-    """How many texts hold each ``term`` of ``wanted``: columns ``term``, ``texts``."""
+    """How many distinct texts hold each ``term`` of ``wanted``: columns ``term``, ``texts``."""
     slot = F.pmod("term", F.lit(1 << _TABLE_BITS)) + 1  # bitmap functions count from 1
     # one bit for each hash value of a wanted word: a table of fixed size that no word escapes
     bits = wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
@@ -127,15 +127,18 @@ def _documents_by_term(docs: DataFrame, text: str, wanted: DataFrame) -> DataFra
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 out = []
-                for value in batch.column(0).slice(at, ROWS).to_pylist():
+                part = batch.slice(at, ROWS)
+                for value in part.column(0).to_pylist():
                     words = set(value.lower().translate(_TO_SPACE).split())
                     terms = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
                     out.append(terms[table[terms & np.uint64((1 << _TABLE_BITS) - 1)]])
                 terms = np.concatenate(out).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(terms)], names=["term"])
+                digests = part.column(1).take(pa.array(np.repeat(np.arange(len(out)), [len(own) for own in out])))
+                yield pa.RecordBatch.from_arrays([pa.array(terms), digests], names=["term", "digest"])
 
-    terms = docs.select(F.col(text).cast("string")).na.drop().mapInArrow(run, "term long")
-    return terms.groupBy("term").agg(F.count("*").alias("texts")).join(wanted, "term", "left_semi")
+    source = docs.select(F.col(text).cast("string").alias("text")).na.drop()
+    terms = source.withColumn("digest", F.xxhash64("text")).mapInArrow(run, "term long, digest long")
+    return terms.join(wanted, "term", "left_semi").groupBy("term").agg(F.count_distinct("digest").alias("texts"))
 
 
 def find_personal_data(
@@ -163,7 +166,7 @@ def find_personal_data(
     pairs = spark.read.parquet(f"{folder}/pairs")
     entities = near.groupBy("entity").agg(F.count_distinct("digest").alias("entity_texts"))
     terms = _documents_by_term(docs, text, pairs.select("term").distinct())
-    total = found.count()
+    total = found.select("digest").distinct().count()
     content = F.log(F.lit(float(max(total, 2))) / F.col("entity_texts"))
     shared = content - F.log(F.greatest(F.col("texts") / F.col("together"), F.lit(1.0)))
     revealing = (

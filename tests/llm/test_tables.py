@@ -89,6 +89,14 @@ def test_revealing_words(spark):
     assert all(spans[i] == ["email", "term"] for i in range(200, 204)) and not any(spans[i] for i in range(200))
 
 
+def test_copies_do_not_hide_a_revealing_word(spark):
+    texts = [f"filler{i} words{i}" for i in range(300)]
+    texts += ["ask Zebedee at a@example.com first"] * 300 + ["mail a@example.com for Zebedee"]  # made up for the test
+    found = privacy.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in found.collect()}
+    assert all(spans[i] == ["email", "term"] for i in range(300, 601)) and not any(spans[i] for i in range(300))
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder")
 def test_packing_and_segmentations_on_odd_rows(docs):
     rows = packed_documents(docs, os.path.join(TOKENIZERS, "byte_bpe_50k.json")).collect()
