@@ -15,6 +15,7 @@ import re
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ _STEPS, _PIECES = 64, 4
 #: Ranks of equally long pieces are counted in this many independent shares.
 _SHARES = 64
 _TWO_SPACES = re.compile(r"\s\s")
+#: White space so long that splitting it with a look-ahead could exhaust the stack.
+_LONG_SPACE = re.compile(r"(?<!\s)\s{10000}")
 
 
 #: How byte-level tokenizers split a text before merging bytes.
@@ -49,8 +52,9 @@ def _byte_letters() -> dict[str, int]:
 class _Encoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
-    Reads the vocabulary of a byte-level BPE ``tokenizer.json`` whose merges rank by id. Names
-    of special tokens in a text are ordinary text.
+    Reads the vocabulary of a byte-level BPE ``tokenizer.json`` whose merges rank by id. The ids
+    are those of the ``tokenizers`` library, which also encodes the texts that hold an added
+    token's name or very long white space; the faster ``tiktoken`` encodes all others.
     """
 
     def __init__(self, path: str) -> None:
@@ -58,6 +62,8 @@ class _Encoder:
 
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
+        self.path = path
+        self.added = [token["content"] for token in content["added_tokens"]]
         special = {token["content"] for token in content["added_tokens"] if token["special"]}
         vocabulary = content["model"]["vocab"].items()
         ranks = {token: i for token, i in vocabulary if token not in special}
@@ -68,7 +74,15 @@ class _Encoder:
             for split in (_SPLIT, _SPLIT_SINGLE)
         )
 
+    @cached_property
+    def whole(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def encode(self, text: str) -> bytes:
+        if any(name in text for name in self.added) or _LONG_SPACE.search(text):
+            return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
         tokenizer = self.any if _TWO_SPACES.search(text) else self.single
         return array("I", tokenizer.encode_ordinary(text)).tobytes()
 

@@ -61,8 +61,8 @@ def test_token_ids_equal_the_reference_tokenizer():
 
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     texts = ["", " ", "a  b", "it's 12 é\n\n x ", "<|endoftext|> a", "x　y 日本", "a b\tc", " lead"]
+    texts += ["one<|endoftext|>two  <|endoftext|>", "a" + " " * 1_200_000 + "b"]
     encoder = packing._Encoder(path)
     for text, want in zip(texts, plain.encode_batch(texts, add_special_tokens=False), strict=True):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want.ids
