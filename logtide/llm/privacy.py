@@ -1,17 +1,18 @@
 """Personal data in texts: identifiers by pattern, and the words that give them away.
 
-E-mail and IP addresses, card and telephone numbers are protected entities. A word near an
-entity can reveal it even when the entity itself is gone. How strongly is estimated from the
-whole corpus: the pointwise mutual information of word and entity, as a share of the entity's
-own information content. Words above one threshold are generalised to what kind of word they
-are, words above a second one are removed. Words must have stood beside the entity in two
-different contexts of different texts, so that copies are no evidence.
+E-mail and IP addresses, card and telephone numbers are protected entities. A word that shares
+texts with an entity can reveal it even when the entity itself is gone. How strongly is estimated
+from the whole corpus: the pointwise mutual information of word and entity, as a share of the
+entity's own information content. Words above one threshold are generalised to what kind of word
+they are, words above a second one are removed, wherever in the corpus they stand. A word must
+share two texts with the entity in which the entity itself has different surroundings, so that
+copies are no evidence, and more texts than chance explains: long texts share many words anyway.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.batches import ROWS, add_columns
+from logtide.llm.batches import add_columns
 from logtide.session import fresh_dir
 
 #: Identifier kinds, in the order in which spans are listed; words that reveal them come last.
@@ -37,14 +38,18 @@ _DIGITS = re.compile(r"[0-9]")
 #: A word is a run of anything but white space and ASCII punctuation.
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _TO_SPACE = str.maketrans(dict.fromkeys(_PUNCTUATION, " "))
-_WORD = re.compile(rf"[^\s{re.escape(_PUNCTUATION)}]+")
-#: Characters on either side of an entity in which words are its context.
+_WORD = re.compile(r"\S+")
+#: Stands for the characters of identifiers; no stored text can hold it.
+_HOLE = "\ud800"
+#: Characters on either side of an entity that are its surroundings.
 _REACH = 60
-#: Bits of the table that tells words that may be in a context from all others.
+#: Bits of the table that tells values that may be wanted from all others.
 _TABLE_BITS = 23
 
 _SPANS = "spans array<struct<kind:string,start:long,end:long>>"
-_CONTEXTS = "contexts array<struct<entity:long,term:long,context:long,start:long,end:long>>"
+_ENTITIES = "entities array<struct<entity:long,context:long>>"
+_TERMS = "terms array<long>"
+_PLACES = "places array<struct<term:long,start:long,end:long>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -86,59 +91,110 @@ def _signed(text: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def contexts(text: str, spans: list[tuple[str, int, int]]) -> list[dict[str, int]]:
-    """The words within reach of each identifier, outside all identifiers."""
-    out = []
+def entities(text: str, spans: list[tuple[str, int, int]]) -> dict[int, int]:
+    """Each distinct identifier's hash, with the least hash of what stands around it."""
+    out: dict[int, int] = {}
     for kind, start, end in spans:
         value = text[start:end].lower() if kind == "email" else "".join(_DIGITS.findall(text[start:end]))
-        low, high = max(start - _REACH, 0), min(end + _REACH, len(text))
-        around = _signed(text[low:start] + "\n" + text[end:high])
-        for match in _WORD.finditer(text, low, high):
-            a, b = match.span()
-            cut = a == low > 0 and _WORD.match(text, a - 1) or b == high < len(text) and _WORD.match(text, b)
-            if not cut and not any(a < e and s < b for _, s, e in spans):
-                term = _signed(match[0].lower())
-                out.append({"entity": _signed(kind + value), "term": term, "context": around, "start": a, "end": b})
+        around = _signed(text[max(start - _REACH, 0) : start] + "\n" + text[end : end + _REACH])
+        own = _signed(kind + value)
+        out[own] = min(around, out.get(own, around))
     return out
 
 
-def _found(texts: list[str]) -> tuple[list, list]:
-    spans, near = [], []
+def _listed(found: dict[int, int]) -> list[dict[str, int]]:
+    return [{"entity": entity, "context": context} for entity, context in found.items()]
+
+
+def _found(texts: list[str]) -> tuple[list, list, list]:
+    spans, own, words = [], [], []
     for text in texts:
-        own = identifiers(text)
-        spans.append([{"kind": kind, "start": start, "end": end} for kind, start, end in own])
-        near.append(contexts(text, own) if own else [])
-    return spans, near
+        found = identifiers(text)
+        spans.append([{"kind": kind, "start": start, "end": end} for kind, start, end in found])
+        own.append(_listed(entities(text, found)))
+        words.append(len(set(_open(text, found).lower().split())))
+    return spans, own, words
 
 
-def _documents_by_term(docs: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
-    """How many distinct texts hold each ``term`` of ``wanted``: columns ``term``, ``texts``."""
-    slot = F.pmod("term", F.lit(1 << _TABLE_BITS)) + 1  # bitmap functions count from 1
-    # one bit for each hash value of a wanted word: a table of fixed size that no word escapes
-    bits = wanted.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+def _open(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """``text`` with spaces for punctuation and holes for identifiers, every word in its place."""
+    text = text.translate(_TO_SPACE)
+    out, free = [], 0
+    for _, start, end in sorted(spans, key=lambda span: span[1]):
+        start = max(start, free)
+        if end > start:
+            out += text[free:start], _HOLE * (end - start)
+            free = end
+    return "".join(out) + text[free:] if out else text
+
+
+def _terms(text: str, spans: list[tuple[str, int, int]]) -> np.ndarray:
+    """The hashes of the distinct words of ``text`` that are not part of an identifier."""
+    words = set(_open(text, spans).lower().split())
+    if spans:
+        words = {word for word in words if _HOLE not in word}
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+
+
+def _bits(values: DataFrame, column: str) -> bytes:
+    """One bit for each slot that a value of ``column`` falls into: a table of fixed size."""
+    slot = F.pmod(column, F.lit(1 << _TABLE_BITS)) + 1  # bitmap functions count from 1
+    found = values.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
     )
     packed = bytearray((1 << _TABLE_BITS) // 8)
-    for bucket, part in bits.collect():
+    for bucket, part in found.collect():
         packed[(bucket - 1) * len(part) : bucket * len(part)] = part
+    return bytes(packed)
+
+
+def _maybe(bits: bytes, values: np.ndarray) -> np.ndarray:
+    """Which of ``values`` may be in the table: all that are, and a few others."""
+    slots = values & ((1 << _TABLE_BITS) - 1)
+    return (np.frombuffer(bits, np.uint8)[slots >> 3] >> (slots & 7) & 1).astype(bool)
+
+
+def _search(source: DataFrame, wanted: DataFrame, column: str, schema: str, compute: Callable) -> DataFrame:
+    """``source`` without its text, with new columns that ``compute(bits, texts)`` finds.
+
+    ``bits`` is the table of the values of ``column`` in ``wanted``. If there are none, no text
+    is read.
+    """
+    bits = _bits(wanted, column)
+    rows = source if any(bits) else source.limit(0)
+    return add_columns(rows, "text", schema, lambda texts: compute(bits, texts)).drop("text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little").view(bool)
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                out = []
-                part = batch.slice(at, ROWS)
-                for value in part.column(0).to_pylist():
-                    words = set(value.lower().translate(_TO_SPACE).split())
-                    terms = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-                    out.append(terms[table[terms & np.uint64((1 << _TABLE_BITS) - 1)]])
-                terms = np.concatenate(out).view(np.int64)
-                digests = part.column(1).take(pa.array(np.repeat(np.arange(len(out)), [len(own) for own in out])))
-                yield pa.RecordBatch.from_arrays([pa.array(terms), digests], names=["term", "digest"])
-
-    source = docs.select(F.col(text).cast("string").alias("text")).na.drop()
-    terms = source.withColumn("digest", F.xxhash64("text")).mapInArrow(run, "term long, digest long")
-    return terms.join(wanted, "term", "left_semi").groupBy("term").agg(F.count_distinct("digest").alias("texts"))
+
+def _shared_terms(bits: bytes, texts: list[str]) -> tuple[list, list]:
+    """The wanted entities of each text, and all words of the texts that have any."""
+    own, terms = [], []
+    for text in texts:
+        spans = identifiers(text)
+        found = entities(text, spans)
+        hit = _maybe(bits, np.fromiter(found, np.int64, len(found)))
+        own.append(_listed({entity: found[entity] for entity, here in zip(found, hit, strict=True) if here}))
+        terms.append(_terms(text, spans) if hit.any() else [])
+    return own, terms
+
+
+def _wanted_terms(bits: bytes, copied: bytes, texts: list[str]) -> tuple[list, list]:
+    """The wanted words of each text, and the text's digest if it may have copies."""
+    found = (_terms(text, identifiers(text)) for text in texts)
+    digests = np.array([xxhash.xxh64_intdigest(text, 42) for text in texts], np.uint64).view(np.int64)
+    own = [digest if here else None for digest, here in zip(digests.tolist(), _maybe(copied, digests), strict=True)]
+    return [terms[_maybe(bits, terms)] for terms in found], own
+
+
+def _places(bits: bytes, texts: list[str]) -> tuple[list]:
+    """Where the wanted words of each text stand."""
+    out = []
+    for text in texts:
+        terms = _terms(text, [])
+        wanted = set(terms[_maybe(bits, terms)].tolist())
+        words = _WORD.finditer(_open(text, identifiers(text))) if wanted else ()
+        found = ((_signed(match[0].lower()), match) for match in words if _HOLE not in match[0])
+        out.append([{"term": term, "start": match.start(), "end": match.end()} for term, match in found if term in wanted])
+    return (out,)
 
 
 def find_personal_data(
@@ -153,29 +209,48 @@ def find_personal_data(
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "privacy")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     source = source.withColumn("digest", F.xxhash64("text"))
-    add_columns(source, "text", f"{_SPANS}, {_CONTEXTS}", _found).drop("text").write.parquet(f"{folder}/found")
-    found = spark.read.parquet(f"{folder}/found")
-    near = found.select("key", "digest", F.explode("contexts").alias("c")).select("key", "digest", "c.*")
-
-    pairs = near.groupBy("entity", "term").agg(
-        F.count_distinct("digest").alias("together"), F.min("context").alias("one"), F.max("context").alias("other")
-    ).where("together > 1 AND one != other")
-    pairs.select("entity", "term", "together").write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    entities = near.groupBy("entity").agg(F.count_distinct("digest").alias("entity_texts"))
-    terms = _documents_by_term(docs, text, pairs.select("term").distinct())
-    total = found.select("digest").distinct().count()
+    found = stored(add_columns(source, "text", f"{_SPANS}, {_ENTITIES}, words long", _found).drop("text"), "found")
+    # copies of a text are one text in every count
+    total, all_words = found.select("digest", "words").distinct().agg(F.count("*"), F.sum("words")).first()
+
+    different = (F.min("context") != F.max("context")) & (F.count_distinct("digest") > 1)
+    repeated = stored(
+        found.select("digest", "words", F.explode("entities").alias("e")).distinct().groupBy("e.entity").agg(
+            F.count("*").alias("entity_texts"), F.sum("words").alias("entity_words"),
+            (F.min("e.context") != F.max("e.context")).alias("different"),
+        ).where("different").drop("different"), "entities",
+    )
+    texts = source.select("digest", "text")
+    near = _search(texts, repeated, "entity", f"{_ENTITIES}, {_TERMS}", _shared_terms)
+    near = near.select("digest", "terms", F.explode("entities").alias("e")).select("digest", "e.*", F.explode("terms").alias("term"))
+    pairs = stored(
+        near.groupBy("entity", "term").agg(F.count_distinct("digest").alias("together"), different.alias("different"))
+        .where("different").drop("different").join(repeated, "entity"), "pairs",
+    )
+    copied = _bits(found.groupBy("digest").count().where("count > 1"), "digest")
+    terms = _search(texts, pairs, "term", f"{_TERMS}, copied long", lambda bits, texts: _wanted_terms(bits, copied, texts))
+    terms = terms.select("copied", F.explode("terms").alias("term")).groupBy("term", "copied").count()
+    terms = terms.groupBy("term").agg(F.sum(F.when(F.col("copied").isNull(), F.col("count")).otherwise(1)).alias("texts"))
     content = F.log(F.lit(float(max(total, 2))) / F.col("entity_texts"))
-    shared = content - F.log(F.greatest(F.col("texts") / F.col("together"), F.lit(1.0)))
-    revealing = (
-        pairs.join(entities, "entity").join(terms, "term")
-        .select("entity", "term", (shared / F.greatest(content, F.lit(1e-9))).alias("share"))
-        .where(F.col("share") >= general)
+    shared = content - F.log(F.col("texts") / F.col("together"))
+    # of all words in the entity's texts, how many would share so many texts with it by chance: the
+    # logarithm of a bound (Chernoff's), where longer texts hold a word with a higher chance
+    expected = F.col("texts") * F.col("entity_words") / F.lit(float(all_words or 1))
+    by_chance = F.col("together") * (1 + F.log(expected / F.col("together"))) - expected + F.log("entity_words")
+    revealing = stored(
+        pairs.join(terms, "term").where((expected < F.col("together")) & (by_chance < 0)).groupBy("term").agg(F.max(shared / F.greatest(content, F.lit(1e-9))).alias("share"))
+        .where(F.col("share") >= general), "revealing",
     )
+    places = _search(source, revealing, "term", _PLACES, _places).select("key", "digest", F.explode("places").alias("p"))
     hidden = (
-        near.join(revealing, ["entity", "term"]).groupBy("key", "digest", "start", "end").agg(F.max("share").alias("share"))
+        places.select("key", "digest", "p.*").distinct().join(revealing, "term")
         .withColumn("kind", F.when(F.col("share") >= remove, TERM).otherwise(TERM + "?"))
         .groupBy(F.col("key").alias("of_key"), F.col("digest").alias("of_digest")).agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("terms"))
     )

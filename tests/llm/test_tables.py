@@ -87,6 +87,17 @@ def test_revealing_words(spark):
     found = privacy.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     spans = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in found.collect()}
     assert all(spans[i] == ["email", "term"] for i in range(200, 204)) and not any(spans[i] for i in range(200))
+    assert spans[204] == ["term"]
+
+
+def test_revealing_words_are_hidden_wherever_they_stand(spark):
+    texts = [" ".join(f"filler{i}x{j}" for j in range(40)) for i in range(200)]
+    far = [" ".join(f"far{i}x{j}" for j in range(40)) for i in range(3)]
+    texts += [f"a@example.com {words} (Zebedee), zebedee" for words in far] + ["no address: ZEBEDEE!"]  # made up for the test
+    clean = privacy.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r["doc_id"]: r["text"] for r in clean.collect()}
+    assert [got[200 + i] for i in range(4)] == [f"[EMAIL] {words} (), " for words in far] + ["no address: !"]
+    assert all(got[i] == texts[i] for i in range(200))
 
 
 def test_copies_do_not_hide_a_revealing_word(spark):
