@@ -21,7 +21,7 @@ _TOKEN = re.compile(
     r"|<(?P<broken>/?[a-z][^>]*+)(?:>|\Z)",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s>]+))?""")
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACES = re.compile(r"\s+")
 
@@ -74,7 +74,7 @@ def _is_furniture(tag: str, rest: str, parent: _Element) -> bool:
         return tag == "footer" or not _inside_article(parent)
     if tag in _FURNITURE_TAGS:
         return True
-    if not rest or "=" not in rest and "hidden" not in rest:
+    if not rest or "=" not in rest and "hidden" not in rest.lower():
         return False
     names: list[str] = []
     for name, value in _ATTRIBUTE.findall(rest):

@@ -165,3 +165,11 @@ def test_page_text():
     assert [main_text(x) for x in ("", "<", "a < b", "<!-- x", "<script>x", "<div>" * 2000 + "deep")] == [
         "", "<", "a < b", "", "", "deep",
     ]
+
+
+def test_only_the_hidden_attribute_hides():
+    words = "with many words in it, and then some more of them"
+    page = f"""<body><div data-hidden="false"><p title="a hidden place">One paragraph {words}, see
+    <a href="/hidden-gems">these gems</a>.</p><p HIDDEN>not shown</p><p class=x hidden=''>nor this</p>
+    <p data-x='id="menu"'>Another paragraph {words}.</p></div></body>"""
+    assert main_text(page) == f"One paragraph {words}, see these gems.\n\nAnother paragraph {words}."
