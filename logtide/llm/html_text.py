@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
 Pages are read into a small element tree without scripts, styles, comments and elements that
-are furniture by their tag, role or class. Each remaining element gets a density: characters
+are furniture by their tag, role or class. A form is furniture if it is mostly fields or holds
+little of the page's text; a form around a page's content is a container like any other. Each remaining element gets a density: characters
 per tag, raised where little of the text is link text. The element whose children have the
 largest summed density is the article; elements beside it that are at least as dense as the
 sparsest element between it and the page's body, and headings, belong to it too.
@@ -37,7 +38,7 @@ _ENDED_BY = {
     "th": frozenset(["td", "th", "tr"]), "option": frozenset(["option"]),
 }
 _FURNITURE_TAGS = frozenset(
-    "head nav aside form button select svg canvas object audio video map menu dialog footer header".split()
+    "head nav aside button select svg canvas object audio video map menu dialog footer header".split()
 )
 _FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split()
@@ -55,13 +56,27 @@ _CONTENT_NAMES = frozenset("article content main story entry post".split())
 _DESCRIBING = frozenset("has with without no".split())
 _HEADINGS = frozenset(["h1", "h2", "h3"])
 _KEPT_TAGS = frozenset(["html", "body", "main", "article"])
+_FIELDS = frozenset(["input", "select", "button", "textarea"])
+#: A form with less text a field, or a smaller share of the page's text, is furniture.
+_FIELD_CHARS, _FORM_SHARE = 50, 0.1
+
+
+class _Form:
+    """What a form holds outside of furniture."""
+
+    def __init__(self, element: _Element, outer: _Form | None) -> None:
+        self.element, self.outer = element, outer
+        self.chars = self.fields = 0
+        self.article = False
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "dropped", "density", "total")
+    __slots__ = ("tag", "parent", "form", "children", "chars", "tags", "link_chars", "link_tags", "dropped", "density", "total")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        outer = parent.form if parent is not None else None
+        self.form = _Form(self, outer) if tag == "form" and not dropped else outer
         self.children: list[_Element] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -93,6 +108,10 @@ def _is_furniture(tag: str, rest: str, parent: _Element) -> bool:
     return any(words & _FURNITURE_WORDS and not words & _DESCRIBING for words in parts)
 
 
+def _attributes(rest: str) -> list[tuple[str, str]]:
+    return [(name.lower(), value.strip("\"'").lower()) for name, value in _ATTRIBUTE.findall(rest)]
+
+
 def _inside_article(element: _Element | None) -> bool:
     while element is not None:
         if element.tag in ("article", "main"):
@@ -105,6 +124,7 @@ def _parse(html: str) -> tuple[_Element, list[tuple[_Element, int, str]]]:
     """The element tree, and the page's texts with their element and block number."""
     root = current = _Element("html", None, False)
     texts: list[tuple[_Element, int, str]] = []
+    forms: list[_Form] = []
     block = position = 0
     for token in _TOKEN.finditer(html):
         if token.start() > position and not current.dropped:
@@ -112,6 +132,8 @@ def _parse(html: str) -> tuple[_Element, list[tuple[_Element, int, str]]]:
         position = token.end()
         tag = token["tag"]
         if tag is None:
+            if current.form is not None and not current.dropped and (token["raw"] or "").lower() == "textarea":
+                current.form.fields += 1
             continue
         tag = tag.lower()
         if tag not in _INLINE:
@@ -140,11 +162,37 @@ def _parse(html: str) -> tuple[_Element, list[tuple[_Element, int, str]]]:
                     current = current.parent
         element = _Element(tag, current, current.dropped or _is_furniture(tag, token["rest"], current))
         current.children.append(element)
+        if tag == "form" and not element.dropped:
+            forms.append(element.form)
+        if current.form is not None and not current.dropped:
+            if tag in _FIELDS and ("type", "hidden") not in _attributes(token["rest"]):
+                current.form.fields += 1
+            elif tag in ("article", "main"):
+                current.form.article = True
         if tag not in _VOID and not token["rest"].endswith("/"):
             current = element
     if position < len(html) and not current.dropped:
         texts.append((current, block, html[position:]))
-    return root, texts
+    return root, _outside_furniture(forms, texts) if forms else texts
+
+
+def _outside_furniture(forms: list[_Form], texts: list[tuple[_Element, int, str]]) -> list[tuple[_Element, int, str]]:
+    """Drop the forms that are furniture; returns the texts outside of them."""
+    page = 0
+    for element, _, text in texts:
+        page += len(text.strip())
+        if element.form is not None:
+            element.form.chars += len(text.strip())
+    for form in reversed(forms):  # inner ones first
+        if form.chars < max(_FIELD_CHARS * form.fields, _FORM_SHARE * page) and not form.article:
+            form.element.dropped = True
+        elif form.outer is not None:
+            form.outer.chars += form.chars
+            form.outer.fields += form.fields
+            form.outer.article |= form.article
+    for form in forms:
+        form.element.dropped |= form.outer is not None and form.outer.element.dropped
+    return [own for own in texts if own[0].form is None or not own[0].form.element.dropped]
 
 
 def _measure(root: _Element, texts: list[tuple[_Element, int, str]]) -> list[_Element]:

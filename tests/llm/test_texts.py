@@ -173,3 +173,15 @@ def test_only_the_hidden_attribute_hides():
     <a href="/hidden-gems">these gems</a>.</p><p HIDDEN>not shown</p><p class=x hidden=''>nor this</p>
     <p data-x='id="menu"'>Another paragraph {words}.</p></div></body>"""
     assert main_text(page) == f"One paragraph {words}, see these gems.\n\nAnother paragraph {words}."
+
+
+def test_a_form_around_the_page_is_no_furniture():
+    words = "with many words in it, and then some more of them, so that it is long enough"
+    search = "<form action=/find>Find <input name=q><button>Go</button></form>"
+    body = f"<div class=top>{search}</div><div id=text><p>One paragraph {words}.</p><p>Another paragraph {words}.</p></div>"
+    want = f"One paragraph {words}.\n\nAnother paragraph {words}."
+    assert main_text(f"<body>{body}</body>") == want
+    state = "<input type=hidden name=state value=x>" * 9
+    assert main_text(f"<body><form id=form1>{state}<input name=q>{body}</form></body>") == want
+    assert main_text("<body><form><input><input><article><p>Short.</p></article></form></body>") == "Short."
+    assert main_text("<body><form>Name <input> Password <input><button>Log in</button></form></body>") == ""
