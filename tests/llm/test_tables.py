@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logtide.llm import privacy, scoring, simhash
 from logtide.llm.packing import packed_documents
 from logtide.llm.segmentations import sampled_segmentations
-from logtide.llm.syncmers import anchors, fingerprint, likeness
+from logtide.llm.syncmers import anchors, fingerprint, hashes, likeness, placed_anchors, places
 from logtide.llm.top_products import top_products
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -157,6 +157,20 @@ def test_fingerprints_find_shared_passages(spark):
     assert inner.select(F.size(F.array_except(anchors(F.col("part")), anchors(F.col("whole"))))).first()[0] == 0
 
 
+def test_fingerprints_of_texts_without_spaces_and_places(spark):
+    han = "".join(chr(0x4E00 + i * 7919 % 5000) for i in range(200))
+    rows = [(han, han[:100] + "一" + han[100:]), ("x" + han[:30], han[:30]), ("internationally renowned", "internationally renowed")]
+    rows.append(("a b c d e f g h " * 2, "z z " + "a b c d e f g h " * 2))
+    table = spark.createDataFrame(rows, "a string, b string")
+    a, b = F.col("a"), F.col("b")
+    placed = [f(placed_anchors(x)).alias(n) for x, n in ((a, "a"), (b, "b")) for f, n in ((hashes, n), (places, n + "_at"))]
+    got = table.select(likeness(anchors(a), anchors(b)).alias("near"), *placed).collect()
+    assert got[0]["near"] > 0.9 and got[1]["near"] > 0.8 and 0.3 < got[2]["near"] < 1
+    first, second = (list(zip(got[3][n], got[3][n + "_at"], strict=True)) for n in "ab")
+    assert {(h, at + 2) for h, at in first} <= set(second)  # the same passage, two words later
+    assert len({h for h, _ in first}) < len(first)  # repeats stay
+
+
 def test_scores_on_odd_rows(spark, docs):
     labels = spark.createDataFrame([(1, 1), (3, 0), (5, None), (9, 1)], "doc_id long, toxic int")
     sample = scoring.labelled(docs, labels, "toxic", F.lit(True))
