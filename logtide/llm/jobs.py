@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import packing, privacy, scoring, segmentations, simhash
+from logtide.llm import centroids, packing, privacy, scoring, segmentations, shingles, simhash
 from logtide.llm.batches import add_columns, remainder
 from logtide.llm.html_text import main_text
 from logtide.llm.top_products import top_products
@@ -90,3 +90,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
     found = add_columns(pages, "html", "text string", lambda pages: [[main_text(page) for page in pages]])
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 64-component vector's k-means cluster among 40, after five rounds."""
+    return centroids.centroid_clusters(spark.read.parquet(f"{folder}/embeddings.parquet"), width=64, k=40, rounds=5)
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near-duplicates: five-word shingle sets that overlap by 85%."""
+    return shingles.near_duplicate_documents(_documents(spark, folder), words=5, percent=85)
