@@ -6,13 +6,34 @@ import sys
 import types
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Rows handed to a function at once; bounds a task's memory when texts are long.
-ROWS = 1024
+#: Rows, and bytes of text, handed to a function at once; a longer text comes alone.
+ROWS, BYTES = 1024, 1 << 21
+
+
+def parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of bounded size, by the texts in ``column``."""
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = size[start - 1] if start else 0
+        end = min(max(int(np.searchsorted(size, before + BYTES, "right")), start + 1), start + ROWS)
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def add_columns(
@@ -35,8 +56,7 @@ def add_columns(
 
         types = [field.type for field in to_arrow_schema(added)]
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                part = batch.slice(start, ROWS)
+            for part in parts(batch, batch.num_columns - 1):
                 texts = [text or "" for text in part.column(part.num_columns - 1).to_pylist()]
                 new = [pa.array(v, type=t) for v, t in zip(compute(texts), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(

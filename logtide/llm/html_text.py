@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
 Pages are read into a small element tree without scripts, styles, comments and elements that
-are furniture by their tag, role or class. A form is furniture if it is mostly fields or holds
+are furniture by their tag, role or class. A class or id that only mentions furniture
+("menu-design") counts if most of the element's text is link text. A form is furniture if it is mostly fields or holds
 little of the page's text; a form around a page's content is a container like any other. Each remaining element gets a density: characters
 per tag, raised where little of the text is link text. The element whose children have the
 largest summed density is the article; elements beside it that are at least as dense as the
@@ -50,6 +51,14 @@ _FURNITURE_WORDS = frozenset(
     "comments disqus share sharing social related recommended newsletter subscribe subscription popup modal "
     "overlay widget pagination pager toolbar login signup".split()
 )
+#: What may stand beside such a part in the name of furniture, as in "site-header-inner".
+_BESIDE = frozenset(
+    "site page global top bottom left right primary secondary mobile desktop sticky fixed box list wrapper wrap "
+    "container section block area bar item items inner outer slot unit panel row column form posts articles links "
+    "link button buttons icons text message policy body title count thread reply".split()
+)
+#: Elements that hold running text; their names say what the text is about.
+_TEXT_TAGS = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6".split())
 #: Class names that mark content, whatever else the element is called.
 _CONTENT_NAMES = frozenset("article content main story entry post".split())
 #: "has-sidebar" describes the page around a sidebar, not the sidebar.
@@ -82,7 +91,8 @@ class _Element:
         self.density = self.total = 0.0
 
 
-def _is_furniture(tag: str, rest: str, parent: _Element) -> bool:
+def _is_furniture(tag: str, rest: str, parent: _Element) -> bool | None:
+    """Whether an element is furniture; None if its name only hints at it."""
     if tag in _KEPT_TAGS:
         return False
     if tag in ("header", "footer"):  # an article's own header holds its title
@@ -102,10 +112,13 @@ def _is_furniture(tag: str, rest: str, parent: _Element) -> bool:
             return True
         if name in ("class", "id"):
             names += value.split()
-    if not _CONTENT_NAMES.isdisjoint(names):
+    if tag in _TEXT_TAGS or not _CONTENT_NAMES.isdisjoint(names):
         return False
     parts = [{part.lower() for part in _PART.findall(name)} for name in names]
-    return any(words & _FURNITURE_WORDS and not words & _DESCRIBING for words in parts)
+    named = [words for words in parts if words & _FURNITURE_WORDS and not words & _DESCRIBING]
+    if any(words <= _FURNITURE_WORDS | _BESIDE for words in named):
+        return True
+    return None if named else False
 
 
 def _attributes(rest: str) -> list[tuple[str, str]]:
@@ -125,6 +138,7 @@ def _parse(html: str) -> tuple[_Element, list[tuple[_Element, int, str]]]:
     root = current = _Element("html", None, False)
     texts: list[tuple[_Element, int, str]] = []
     forms: list[_Form] = []
+    hinted: dict[_Element, list[int]] = {}
     block = position = 0
     for token in _TOKEN.finditer(html):
         if token.start() > position and not current.dropped:
@@ -160,7 +174,10 @@ def _parse(html: str) -> tuple[_Element, list[tuple[_Element, int, str]]]:
                 current = current.parent
                 if tag in _ENDED_BY.get(current.tag, ()):
                     current = current.parent
-        element = _Element(tag, current, current.dropped or _is_furniture(tag, token["rest"], current))
+        furniture = current.dropped or _is_furniture(tag, token["rest"], current)
+        element = _Element(tag, current, bool(furniture))
+        if furniture is None:
+            hinted[element] = [0, 0]
         current.children.append(element)
         if tag == "form" and not element.dropped:
             forms.append(element.form)
@@ -173,9 +190,34 @@ def _parse(html: str) -> tuple[_Element, list[tuple[_Element, int, str]]]:
             current = element
     if position < len(html) and not current.dropped:
         texts.append((current, block, html[position:]))
+    if hinted:
+        texts = _without_link_lists(hinted, texts)
     return root, _outside_furniture(forms, texts) if forms else texts
 
 
+def _without_link_lists(
+    hinted: dict[_Element, list[int]], texts: list[tuple[_Element, int, str]]
+) -> list[tuple[_Element, int, str]]:
+    """Drop those of the ``hinted`` elements whose text is link text for the most part."""
+    above: dict[_Element, tuple[list[_Element], bool]] = {}
+    for element, _, text in texts:
+        if element not in above:
+            inside, linked, at = [], False, element
+            while at is not None:
+                linked |= at.tag == "a"
+                if at in hinted:
+                    inside.append(at)
+                at = at.parent
+            above[element] = inside, linked
+        inside, linked = above[element]
+        for at in inside:
+            hinted[at][0] += len(text.strip())
+            hinted[at][1] += len(text.strip()) * linked
+    for element, (chars, links) in hinted.items():
+        element.dropped = 2 * links > chars
+    return [own for own in texts if not any(at.dropped for at in above[own[0]][0])]
+
+
 def _outside_furniture(forms: list[_Form], texts: list[tuple[_Element, int, str]]) -> list[tuple[_Element, int, str]]:
     """Drop the forms that are furniture; returns the texts outside of them."""
     page = 0

@@ -8,7 +8,7 @@ character; a text that even that language finds stranger than its own texts is f
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -35,7 +35,7 @@ def ngram_keys(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     Runs of anything but letters become one space; every text starts after three spaces. The
     lowest 16 bits of a key hold the window's last character.
     """
-    joined = ("   " + "\0   ".join(texts) + "\0").lower()
+    joined = ("   " + "\0   ".join(text.replace("\0", " ") for text in texts) + "\0").lower()
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     ends = points == 0
     keep = _letters()[points]
@@ -106,6 +106,11 @@ class LanguageModel:
         names = [self.languages[b] if ok else "und" for b, ok in zip(best, lettered, strict=True)]
         return names, np.where(lettered, score, 0.0), ~lettered | (lowest > self.limits[best])
 
+    def calibrated(self, limits: dict[str, float]) -> LanguageModel:
+        """The model with other limits of the familiar for the languages named."""
+        own = zip(self.languages, self.limits, strict=True)
+        return replace(self, limits=np.array([limits.get(name, limit) for name, limit in own]))
+
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.searchsorted(keys, wanted)
@@ -153,7 +158,8 @@ def fit(languages: list[str], keys: list[np.ndarray], counts: list[np.ndarray])
         grams.append((union, np.log(np.maximum(chance, 1e-12)).astype(np.float32)))
         contexts.append((before, np.log(np.maximum(weight, 1e-12)).astype(np.float32)))
     model = LanguageModel(tuple(languages), tuple(grams), tuple(contexts), np.log(unseen), np.zeros(width))
-    # the entropy of a language's own n-grams, half as much again, is the limit of the familiar
+    # until texts of its own calibrate it: a language's limit of the familiar is half as much again
+    # as the entropy of its n-grams
     limits = np.zeros(width)
     for j, (own, count) in enumerate(zip(*orders[-1], strict=True)):
         limits[j] = -1.5 * np.average(model.log_probabilities(own)[:, j], weights=count)

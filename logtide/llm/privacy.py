@@ -5,14 +5,16 @@ texts with an entity can reveal it even when the entity itself is gone. How stro
 from the whole corpus: the pointwise mutual information of word and entity, as a share of the
 entity's own information content. Words above one threshold are generalised to what kind of word
 they are, words above a second one are removed, wherever in the corpus they stand. A word must
-share two texts with the entity in which the entity itself has different surroundings, so that
-copies are no evidence, and more texts than chance explains: long texts share many words anyway.
+share two texts with the entity that are no near copies of each other, and more texts than chance
+explains in the whole corpus: long texts share many words anyway.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +43,13 @@ _TO_SPACE = str.maketrans(dict.fromkeys(_PUNCTUATION, " "))
 _WORD = re.compile(r"\S+")
 #: Stands for the characters of identifiers; no stored text can hold it.
 _HOLE = "\ud800"
-#: Characters on either side of an entity that are its surroundings.
-_REACH = 60
+#: Odd factors that order a text's words in unrelated ways; near copies begin with the same words.
+_ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 #: Bits of the table that tells values that may be wanted from all others.
 _TABLE_BITS = 23
 
 _SPANS = "spans array<struct<kind:string,start:long,end:long>>"
-_ENTITIES = "entities array<struct<entity:long,context:long>>"
+_ENTITIES = "entities array<long>, first array<long>"
 _TERMS = "terms array<long>"
 _PLACES = "places array<struct<term:long,start:long,end:long>>"
 
@@ -91,29 +93,39 @@ def _signed(text: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def entities(text: str, spans: list[tuple[str, int, int]]) -> dict[int, int]:
-    """Each distinct identifier's hash, with the least hash of what stands around it."""
-    out: dict[int, int] = {}
-    for kind, start, end in spans:
-        value = text[start:end].lower() if kind == "email" else "".join(_DIGITS.findall(text[start:end]))
-        around = _signed(text[max(start - _REACH, 0) : start] + "\n" + text[end : end + _REACH])
-        own = _signed(kind + value)
-        out[own] = min(around, out.get(own, around))
-    return out
+def entities(text: str, spans: list[tuple[str, int, int]]) -> list[int]:
+    """A hash of each distinct identifier, however it is written."""
+    values = (
+        kind + (text[start:end].lower() if kind == "email" else "".join(_DIGITS.findall(text[start:end])))
+        for kind, start, end in spans
+    )
+    return sorted(set(map(_signed, values)))
+
+
+class _Hashes(dict):
+    """Word -> its hash; words of a batch are hashed once."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
 
 
-def _listed(found: dict[int, int]) -> list[dict[str, int]]:
-    return [{"entity": entity, "context": context} for entity, context in found.items()]
+def _first(terms: np.ndarray) -> list[int]:
+    """The first of a text's words in each of the orders."""
+    if not len(terms):
+        return [0] * len(_ORDERS)
+    return (terms.view(np.uint64)[:, None] * _ORDERS).min(0).view(np.int64).tolist()
 
 
-def _found(texts: list[str]) -> tuple[list, list, list]:
-    spans, own, words = [], [], []
+def _found(texts: list[str]) -> tuple[list, list, list, list]:
+    spans, own, first, words, hashes = [], [], [], [], _Hashes()
     for text in texts:
         found = identifiers(text)
         spans.append([{"kind": kind, "start": start, "end": end} for kind, start, end in found])
-        own.append(_listed(entities(text, found)))
+        own.append(entities(text, found))
+        first.append(_first(_terms(text, found, hashes)) if found else None)
         words.append(len(set(_open(text, found).lower().split())))
-    return spans, own, words
+    return spans, own, first, words
 
 
 def _open(text: str, spans: list[tuple[str, int, int]]) -> str:
@@ -128,12 +140,12 @@ def _open(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join(out) + text[free:] if out else text
 
 
-def _terms(text: str, spans: list[tuple[str, int, int]]) -> np.ndarray:
+def _terms(text: str, spans: list[tuple[str, int, int]], hashes: _Hashes) -> np.ndarray:
     """The hashes of the distinct words of ``text`` that are not part of an identifier."""
     words = set(_open(text, spans).lower().split())
     if spans:
         words = {word for word in words if _HOLE not in word}
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)).view(np.int64)
 
 
 def _bits(values: DataFrame, column: str) -> bytes:
@@ -165,21 +177,24 @@ def _search(source: DataFrame, wanted: DataFrame, column: str, schema: str, comp
     return add_columns(rows, "text", schema, lambda texts: compute(bits, texts)).drop("text")
 
 
-def _shared_terms(bits: bytes, texts: list[str]) -> tuple[list, list]:
-    """The wanted entities of each text, and all words of the texts that have any."""
-    own, terms = [], []
+def _shared_terms(bits: bytes, texts: list[str]) -> tuple[list, list, list]:
+    """The wanted entities of each text, and first and all words of the texts that have any."""
+    own, first, terms, hashes = [], [], [], _Hashes()
     for text in texts:
         spans = identifiers(text)
-        found = entities(text, spans)
-        hit = _maybe(bits, np.fromiter(found, np.int64, len(found)))
-        own.append(_listed({entity: found[entity] for entity, here in zip(found, hit, strict=True) if here}))
-        terms.append(_terms(text, spans) if hit.any() else [])
-    return own, terms
+        found = np.array(entities(text, spans), np.int64)
+        found = found[_maybe(bits, found)]
+        here = _terms(text, spans, hashes) if len(found) else np.zeros(0, np.int64)
+        own.append(found)
+        first.append(_first(here))
+        terms.append(here)
+    return own, first, terms
 
 
 def _wanted_terms(bits: bytes, copied: bytes, texts: list[str]) -> tuple[list, list]:
     """The wanted words of each text, and the text's digest if it may have copies."""
-    found = (_terms(text, identifiers(text)) for text in texts)
+    hashes = _Hashes()
+    found = (_terms(text, identifiers(text), hashes) for text in texts)
     digests = np.array([xxhash.xxh64_intdigest(text, 42) for text in texts], np.uint64).view(np.int64)
     own = [digest if here else None for digest, here in zip(digests.tolist(), _maybe(copied, digests), strict=True)]
     return [terms[_maybe(bits, terms)] for terms in found], own
@@ -187,9 +202,9 @@ def _wanted_terms(bits: bytes, copied: bytes, texts: list[str]) -> tuple[list, l
 
 def _places(bits: bytes, texts: list[str]) -> tuple[list]:
     """Where the wanted words of each text stand."""
-    out = []
+    out, hashes = [], _Hashes()
     for text in texts:
-        terms = _terms(text, [])
+        terms = _terms(text, [], hashes)
         wanted = set(terms[_maybe(bits, terms)].tolist())
         words = _WORD.finditer(_open(text, identifiers(text))) if wanted else ()
         found = ((_signed(match[0].lower()), match) for match in words if _HOLE not in match[0])
@@ -202,8 +217,8 @@ def find_personal_data(
 ) -> DataFrame:
     """Every row's key, a hash of its text, and the ``spans`` to hide.
 
-    ``spans`` lists kind, start and end (code points, end exclusive) of each identifier by kind
-    and start, then of each revealing word, with kind ``term`` from the threshold ``remove`` on
+    ``spans`` lists kind, start and end (code points, end exclusive) by kind and start: first
+    the identifiers, then the revealing words, with kind ``term`` from the threshold ``remove`` on
     and ``term?`` from ``general`` on. A null text counts as empty. Equal keys and texts have
     equal spans.
     """
@@ -220,18 +235,21 @@ def find_personal_data(
     # copies of a text are one text in every count
     total, all_words = found.select("digest", "words").distinct().agg(F.count("*"), F.sum("words")).first()
 
-    different = (F.min("context") != F.max("context")) & (F.count_distinct("digest") > 1)
+    # in most orders, the texts that share something begin with more than one word
+    apart = [(F.min(F.get("first", i)) != F.max(F.get("first", i))).cast("int") for i in range(len(_ORDERS))]
+    different = reduce(add, apart) > len(_ORDERS) // 2
     repeated = stored(
-        found.select("digest", "words", F.explode("entities").alias("e")).distinct().groupBy("e.entity").agg(
-            F.count("*").alias("entity_texts"), F.sum("words").alias("entity_words"),
-            (F.min("e.context") != F.max("e.context")).alias("different"),
+        found.select("digest", "words", "first", F.explode("entities").alias("entity")).distinct().groupBy("entity").agg(
+            F.count("*").alias("entity_texts"), F.sum("words").alias("entity_words"), different.alias("different"),
         ).where("different").drop("different"), "entities",
     )
+    tried = repeated.agg(F.sum("entity_words")).first()[0] or 1
     texts = source.select("digest", "text")
     near = _search(texts, repeated, "entity", f"{_ENTITIES}, {_TERMS}", _shared_terms)
-    near = near.select("digest", "terms", F.explode("entities").alias("e")).select("digest", "e.*", F.explode("terms").alias("term"))
+    near = near.select("digest", "first", "terms", F.explode("entities").alias("entity"))
+    near = near.select("digest", "first", "entity", F.explode("terms").alias("term")).distinct()
     pairs = stored(
-        near.groupBy("entity", "term").agg(F.count_distinct("digest").alias("together"), different.alias("different"))
+        near.groupBy("entity", "term").agg(F.count("*").alias("together"), different.alias("different"))
         .where("different").drop("different").join(repeated, "entity"), "pairs",
     )
     copied = _bits(found.groupBy("digest").count().where("count > 1"), "digest")
@@ -240,10 +258,10 @@ def find_personal_data(
     terms = terms.groupBy("term").agg(F.sum(F.when(F.col("copied").isNull(), F.col("count")).otherwise(1)).alias("texts"))
     content = F.log(F.lit(float(max(total, 2))) / F.col("entity_texts"))
     shared = content - F.log(F.col("texts") / F.col("together"))
-    # of all words in the entity's texts, how many would share so many texts with it by chance: the
-    # logarithm of a bound (Chernoff's), where longer texts hold a word with a higher chance
+    # of all words in the texts of all entities, how many would share so many texts with theirs by
+    # chance: the logarithm of a bound (Chernoff's), where longer texts hold a word with a higher chance
     expected = F.col("texts") * F.col("entity_words") / F.lit(float(all_words or 1))
-    by_chance = F.col("together") * (1 + F.log(expected / F.col("together"))) - expected + F.log("entity_words")
+    by_chance = F.col("together") * (1 + F.log(expected / F.col("together"))) - expected + F.log(F.lit(float(tried)))
     revealing = stored(
         pairs.join(terms, "term").where((expected < F.col("together")) & (by_chance < 0)).groupBy("term").agg(F.max(shared / F.greatest(content, F.lit(1e-9))).alias("share"))
         .where(F.col("share") >= general), "revealing",
@@ -252,13 +270,12 @@ def find_personal_data(
     hidden = (
         places.select("key", "digest", "p.*").distinct().join(revealing, "term")
         .withColumn("kind", F.when(F.col("share") >= remove, TERM).otherwise(TERM + "?"))
-        .groupBy(F.col("key").alias("of_key"), F.col("digest").alias("of_digest")).agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("terms"))
+        .groupBy(F.col("key").alias("of_key"), F.col("digest").alias("of_digest")).agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("terms"))
     )
     same = F.col("key").eqNullSafe(F.col("of_key")) & F.col("digest").eqNullSafe(F.col("of_digest"))
-    extra = F.transform("terms", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return found.join(hidden, same, "left").select(
         F.col("key").alias(key), "digest",
-        F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", extra)).alias("spans"),
+        F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans"),
     )
 
 

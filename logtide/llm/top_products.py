@@ -29,12 +29,11 @@ def integer_vectors(rows: DataFrame, key: str, vector: str, scale: int = 1024) -
     """Columns ``id`` and ``v``: every component times ``scale``, rounded down.
 
     Rows with a null key or vector, or with a null, infinite or NaN component, are left out, as
-    are empty vectors and components of 2^31 or more after scaling.
+    are empty vectors. Components beyond 2^62 after scaling count as 2^62.
     """
-    scaled = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale))
-    usable = F.forall(
-        F.col(vector), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < 2.0**31)
-    )
+    most = F.lit(2.0**62)
+    scaled = F.transform(F.col(vector), lambda x: F.floor(F.greatest(F.least(x.cast("double") * scale, most), -most)))
+    usable = F.forall(F.col(vector), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
     return (
         rows.where(F.col(key).isNotNull() & (F.size(vector) > 0) & usable)
         .select(F.col(key).cast("long").alias("id"), scaled.alias("v"))
@@ -88,11 +87,14 @@ def _directions(vectors: DataFrame, width: int) -> np.ndarray:
 
 
 def _exact(queries: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """All inner products of two integer matrices' rows."""
+    """All inner products of two integer matrices' rows; those beyond 64 bits as the nearest number."""
     reach = float(np.abs(queries).max()) * float(np.abs(own).max()) * own.shape[1]
     if reach < 2.0**53:  # exact in floating point, and much faster
         return (queries.astype(float) @ own.T.astype(float)).astype(np.int64)
-    return queries @ own.T
+    if reach < 2.0**62:
+        return queries @ own.T
+    limits = np.iinfo(np.int64)
+    return np.clip(queries.astype(object) @ own.T.astype(object), limits.min + 1, limits.max).astype(np.int64)
 
 
 def _bounded(width: int, k: int, longest: tuple[np.ndarray, np.ndarray]):

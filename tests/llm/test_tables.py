@@ -143,6 +143,16 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(table.limit(0), lambda key: key % 50 == 0).count() == 0
 
 
+def test_top_products_of_very_large_components(spark):
+    vectors = [[2.9e6, 1.0], [2.9e6, 2.0], [-2.9e6, 1.0], [0.5, 0.5], [2e9, 0.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    whole = [[int(1024 * x) for x in v] for v in vectors]
+    scores = {i: sum(a * b for a, b in zip(whole[0], own, strict=True)) for i, own in enumerate(whole) if i}
+    want = [(i, min(scores[i], 2**63 - 1)) for i in sorted(scores, key=lambda i: -scores[i])]
+    got = top_products(table, lambda key: key == 0).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == want
+
+
 def test_fingerprints_find_shared_passages(spark):
     words = [f"w{i * 7919 % 1000}" for i in range(300)]
     rows = [(" ".join(words), " ".join(words[:200] + words[:50]), " ".join(words[::-1])), (None, "", "a b"), ("A b", "a  B", "b a")]

@@ -185,3 +185,26 @@ def test_a_form_around_the_page_is_no_furniture():
     assert main_text(f"<body><form id=form1>{state}<input name=q>{body}</form></body>") == want
     assert main_text("<body><form><input><input><article><p>Short.</p></article></form></body>") == "Short."
     assert main_text("<body><form>Name <input> Password <input><button>Log in</button></form></body>") == ""
+
+
+def test_names_that_only_mention_furniture():
+    words = "with many words in it, and then some more of them"
+    links = "<a href=1>One more page</a> <a href=2>Another page of the site</a>"
+    inside = (
+        f'<h2 id="related-work">Related work</h2><section id="menu-design"><p>Menus {words}.</p></section>'
+        f'<p class="social-science">People {words}.</p><div class="table-header">Year and place</div>'
+    )
+    want = f"Related work\n\nMenus {words}.\n\nPeople {words}.\n\nYear and place"
+    for furniture in (
+        f'<div class="site-menu">{links}</div>', f'<div id="my-menu-7">{links}</div>', '<div class="ad-slot">Buy this</div>',
+        f'<section class="comments-list"><p>I agree {words}.</p></section>', f'<ul class="related_posts"><li>{links}</li></ul>',
+        '<div class="cookie-notice">We use cookies</div>',
+    ):
+        assert main_text(f"<body><article>{inside}{furniture}</article></body>") == want
+        assert main_text(f"<body>{furniture}<div class=text>{inside}</div></body>") == want
+
+
+def test_a_text_does_not_move_the_languages_of_others():
+    counted = [np.unique(language.ngram_keys([t])[0], return_counts=True) for t in ("abba baba abab bab", "cddc dcdc cdcd dcd")]
+    model = language.fit(["xx", "yy"], [c[0] for c in counted], [c[1] for c in counted])
+    assert model.identify(["ab\0ba\0", "dcd", "\0", "abba"])[0] == ["xx", "yy", "und", "xx"]
