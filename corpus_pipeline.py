@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm import jobs, packing, privacy, scoring, simhash
-from logtide.llm.batches import remainder
+from logtide.llm.batches import free_name, remainder
 from logtide.session import fresh_dir
 
 
@@ -19,26 +19,31 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """The documents that the quality classifier accepts."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = scoring.fit_quality(scoring.labelled(docs, labels, "quality", remainder("doc_id", 5) != 0))
-    return scoring.with_quality(docs, model).where("score >= 0.3").select(*docs.columns)
+    score = free_name(docs, "score")
+    return scoring.with_quality(docs, model, score=score).where(F.col(score) >= 0.3).select(*docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the toxicity classifier accepts."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = scoring.fit_toxicity(scoring.labelled(docs, labels, "toxic", remainder("doc_id", 3) != 1))
-    return scoring.with_toxicity(docs, model).where("score < 0.7").select(*docs.columns)
+    score = free_name(docs, "score")
+    return scoring.with_toxicity(docs, model, score=score).where(F.col(score) < 0.7).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.
+    """One document of each group of near-duplicates: the one with the smallest id.
 
-    Documents with a null id belong to no group and stay; of rows that repeat an id, one stays.
+    Documents without an id come last. Rows that repeat an id are documents of their own; of those
+    with equal id and text, the one with the smallest other values stays.
     """
-    groups = simhash.near_duplicate_groups(docs, shingle=3, distance=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(
-        docs.where("doc_id IS NULL")
-    )
+    row = free_name(docs, "row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicate_groups(rows, key=row, shingle=3, distance=3).select(row, "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = rows.select("doc_id", row).join(groups, row).groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = rows.join(first.select(F.col(f"first.{row}").alias(row)), row, "left_semi")
+    return kept.groupBy(row).agg(F.min(F.struct(*docs.columns)).alias("kept")).select("kept.*")
 
 
 def private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
