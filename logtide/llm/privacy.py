@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.batches import add_columns
+from logtide.llm.batches import add_columns, parts
 from logtide.session import fresh_dir
 
 #: Identifier kinds, in the order in which spans are listed; words that reveal them come last.
@@ -31,22 +31,24 @@ TERM = "term"
 
 _LOCAL = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-# a match can only begin where its first run of digits does
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+# a match can only begin where its first run of digits does, so other runs are consumed whole
+_IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
 
 #: A word is a run of anything but white space and ASCII punctuation.
-_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-_TO_SPACE = str.maketrans(dict.fromkeys(_PUNCTUATION, " "))
+_PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+_TO_SPACE = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 _WORD = re.compile(r"\S+")
 #: Stands for the characters of identifiers; no stored text can hold it.
 _HOLE = "\ud800"
 #: Odd factors that order a text's words in unrelated ways; near copies begin with the same words.
 _ORDERS = np.array([1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 #: Bits of the table that tells values that may be wanted from all others.
-_TABLE_BITS = 23
+_TABLE_BITS, _SHIFTS = 23, (0, 30)
+#: Words counted before a task hands the counts on.
+_COUNTED = 1 << 21
 
 _SPANS = "spans array<struct<kind:string,start:long,end:long>>"
 _ENTITIES = "entities array<long>, first array<long>"
@@ -75,7 +77,7 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     """The (kind, start, end) of every identifier, by kind and start."""
     found = [("email", start, end) for start, end in _emails(text)]
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in match[0].split(".")):
+        if match[1] and all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in match[0].split(".")):
             found.append(("ip", *match.span()))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 16:
@@ -130,7 +132,7 @@ def _found(texts: list[str]) -> tuple[list, list, list, list]:
 
 def _open(text: str, spans: list[tuple[str, int, int]]) -> str:
     """``text`` with spaces for punctuation and holes for identifiers, every word in its place."""
-    text = text.translate(_TO_SPACE)
+    text = text.encode().translate(_TO_SPACE).decode()  # ASCII bytes stand for themselves alone
     out, free = [], 0
     for _, start, end in sorted(spans, key=lambda span: span[1]):
         start = max(start, free)
@@ -149,9 +151,9 @@ def _terms(text: str, spans: list[tuple[str, int, int]], hashes: _Hashes) -> np.
 
 
 def _bits(values: DataFrame, column: str) -> bytes:
-    """One bit for each slot that a value of ``column`` falls into: a table of fixed size."""
-    slot = F.pmod(column, F.lit(1 << _TABLE_BITS)) + 1  # bitmap functions count from 1
-    found = values.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+    """Two bits for each value of ``column``, at slots it falls into: a table of fixed size."""
+    slots = F.array(*[F.pmod(F.shiftright(column, shift), F.lit(1 << _TABLE_BITS)) + 1 for shift in _SHIFTS])  # counted from 1
+    found = values.select(F.explode(slots).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
     )
     packed = bytearray((1 << _TABLE_BITS) // 8)
@@ -162,8 +164,11 @@ def _bits(values: DataFrame, column: str) -> bytes:
 
 def _maybe(bits: bytes, values: np.ndarray) -> np.ndarray:
     """Which of ``values`` may be in the table: all that are, and a few others."""
-    slots = values & ((1 << _TABLE_BITS) - 1)
-    return (np.frombuffer(bits, np.uint8)[slots >> 3] >> (slots & 7) & 1).astype(bool)
+    table, found = np.frombuffer(bits, np.uint8), np.ones(len(values), bool)
+    for shift in _SHIFTS:
+        slots = values >> shift & ((1 << _TABLE_BITS) - 1)
+        found &= (table[slots >> 3] >> (slots & 7) & 1).astype(bool)
+    return found
 
 
 def _search(source: DataFrame, wanted: DataFrame, column: str, schema: str, compute: Callable) -> DataFrame:
@@ -191,13 +196,45 @@ def _shared_terms(bits: bytes, texts: list[str]) -> tuple[list, list, list]:
     return own, first, terms
 
 
-def _wanted_terms(bits: bytes, copied: bytes, texts: list[str]) -> tuple[list, list]:
-    """The wanted words of each text, and the text's digest if it may have copies."""
-    hashes = _Hashes()
-    found = (_terms(text, identifiers(text), hashes) for text in texts)
-    digests = np.array([xxhash.xxh64_intdigest(text, 42) for text in texts], np.uint64).view(np.int64)
-    own = [digest if here else None for digest, here in zip(digests.tolist(), _maybe(copied, digests), strict=True)]
-    return [terms[_maybe(bits, terms)] for terms in found], own
+def _count_terms(bits: bytes, copied: bytes):
+    """How many texts of a task hold each wanted word: rows (term, copy, n).
+
+    Texts that may have copies elsewhere are counted by themselves, with their digest as ``copy``; a
+    task reads only the first of its own copies.
+    """
+
+    def rows(terms: list[np.ndarray], copy: int | None) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(terms), return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(values), pa.array([copy] * len(values), pa.int64()), pa.array(counts)], names=["term", "copy", "n"]
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        held: list[np.ndarray] = []
+        size = 0
+        for batch in batches:
+            for part in parts(batch, 1):
+                hashes = _Hashes()
+                digests = part.column(0).to_numpy()
+                for digest, repeats, text in zip(digests.tolist(), _maybe(copied, digests), part.column(1).to_pylist(), strict=True):
+                    if digest in seen:
+                        continue
+                    terms = _terms(text or "", identifiers(text or ""), hashes)
+                    terms = terms[_maybe(bits, terms)]
+                    if repeats:
+                        seen.add(digest)
+                        yield rows([terms], digest)
+                        continue
+                    held.append(terms)
+                    size += len(terms)
+                if size > _COUNTED:
+                    yield rows(held, None)
+                    held, size = [], 0
+        if held:
+            yield rows(held, None)
+
+    return run
 
 
 def _places(bits: bytes, texts: list[str]) -> tuple[list]:
@@ -253,9 +290,10 @@ def find_personal_data(
         .where("different").drop("different").join(repeated, "entity"), "pairs",
     )
     copied = _bits(found.groupBy("digest").count().where("count > 1"), "digest")
-    terms = _search(texts, pairs, "term", f"{_TERMS}, copied long", lambda bits, texts: _wanted_terms(bits, copied, texts))
-    terms = terms.select("copied", F.explode("terms").alias("term")).groupBy("term", "copied").count()
-    terms = terms.groupBy("term").agg(F.sum(F.when(F.col("copied").isNull(), F.col("count")).otherwise(1)).alias("texts"))
+    counted = texts.mapInArrow(_count_terms(_bits(pairs, "term"), copied), "term long, copy long, n long")
+    terms = counted.groupBy("term", "copy").agg(F.sum("n").alias("n")).groupBy("term").agg(
+        F.sum(F.when(F.col("copy").isNull(), F.col("n")).otherwise(1)).alias("texts")
+    )
     content = F.log(F.lit(float(max(total, 2))) / F.col("entity_texts"))
     shared = content - F.log(F.col("texts") / F.col("together"))
     # of all words in the texts of all entities, how many would share so many texts with theirs by
