@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logtide.functions.time import strict_timestamp
 from logtide.operators import access as A
 from logtide.sources.tables import read_table
-from logtide.sources.text import read_text_lines
+from logtide.sources.text import numbered_lines, raw_lines
 
 # View and query of the batch SQL job.
 ACCESS_VIEW = "batch_access"
@@ -43,7 +43,7 @@ def access_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_ingest_files(spark: SparkSession, root: str, on_error: str = "reject") -> DataFrame:
     """Typed rows of the access-log text files under ``root`` (relative path, line number)."""
-    return ingest_rows(read_text_lines(spark, root), on_error)
+    return ingest_rows(numbered_lines(raw_lines(spark.read, root), root), on_error)
 
 
 def access_select(spark: SparkSession, folder: str) -> DataFrame:

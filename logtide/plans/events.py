@@ -14,6 +14,8 @@ from logtide.functions.time import SECOND_FORMAT, time_text
 from logtide.operators import events as E
 from logtide.operators.documents import DEFAULT_INDEX, index_documents
 from logtide.operators.windows import window_count_last
+from logtide.session import fresh_dir
+from logtide.sinks.index import ERROR_SCHEMA, EVENT_MAPPING, FolderTransport, index_batch, read_errors
 from logtide.sources.tables import read_table
 from logtide.sources.topic import MESSAGE_KEY, distinct_messages
 
@@ -100,6 +102,39 @@ def event_index_documents(
     return index_documents(per_window_counts(kept_rows(event_messages(spark, folder))), index)
 
 
+def index_write_errors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Bulk-index the per-minute event documents and report the items the index refused.
+
+    Without a live index the documents go to a folder index under the shared checkpoint area,
+    which refuses documents that do not fit the event mapping, as a strict index would.
+    """
+    work = target or fresh_dir(spark, "event-index")
+    documents = event_index_documents(spark, folder)
+    index_batch(documents, FolderTransport(f"{work}/index", EVENT_MAPPING), f"{work}/errors", "run-0")
+    return read_errors(spark, f"{work}/errors")
+
+
+def index_minute_counts(
+    counts: DataFrame, transport, work: str, version: int, index: str = DEFAULT_INDEX, wait_s: float = 0.5
+) -> DataFrame:
+    """Index per-minute event counts; returns each one with its ``outcome`` and ``error_status``.
+
+    Documents that the index refuses for load are sent again until it takes them; those it refuses for
+    good are stored under ``work/errors`` and reported as ``refused`` with their status. ``version`` grows from
+    run to run: a document's newest count replaces older ones.
+    """
+    documents = index_documents(counts, index)
+    index_batch(documents, transport, f"{work}/errors", f"run-{version}", version=version, wait_s=wait_s)
+    spark = counts.sparkSession
+    refused = spark.read.schema(ERROR_SCHEMA).parquet(f"{work}/errors/run-{version}").groupBy("doc_id").agg(
+        F.min("status").alias("error_status")
+    )
+    fields = F.from_json("document", "time string, str string, sum long")
+    return documents.join(refused, "doc_id", "left").select(fields.alias("d"), "error_status").select(
+        "d.time", "d.str", "d.sum", F.when(F.col("error_status").isNull(), "indexed").otherwise("refused").alias("outcome"), "error_status"
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # The same results stated independently in DuckDB SQL over the raw tables, used by the tests.
 
@@ -144,18 +179,3 @@ SELECT strftime(arg_max(ts, (log_ts, topic_partition, topic_offset)), '%Y-%m-%d
        str, count(*) AS "sum"
 FROM k GROUP BY date_trunc('minute', ts), str
 """
-
-
-def index_write_errors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Bulk-index the per-minute event documents and report the items the index refused.
-
-    Without a live index the documents go to a folder index under the shared checkpoint area,
-    which refuses documents that do not fit the event mapping, as a strict index would.
-    """
-    from logtide.session import fresh_dir
-    from logtide.sinks.index import EVENT_MAPPING, FolderTransport, index_batch, read_errors
-
-    work = target or fresh_dir(spark, "event-index")
-    documents = event_index_documents(spark, folder)
-    index_batch(documents, FolderTransport(f"{work}/index", EVENT_MAPPING), f"{work}/errors", "run-0")
-    return read_errors(spark, f"{work}/errors")

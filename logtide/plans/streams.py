@@ -158,7 +158,7 @@ def event_index_stream(
     sink = transport or FolderTransport(f"{work}/index", EVENT_MAPPING)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        index_batch(index_documents(batch, index), sink, f"{work}/errors", f"batch-{batch_id}")
+        index_batch(index_documents(batch, index), sink, f"{work}/errors", f"batch-{batch_id}", version=batch_id)
 
     return run_batches(counts, write, f"{work}/checkpoint", "append", trigger)
 
@@ -419,6 +419,26 @@ def pair_average_state_stream(
     return run_append(state.pair_average_stream(rows), out, checkpoint, trigger)
 
 
+def keyed_state_stream(
+    spark: SparkSession,
+    source: str | DataFrame,
+    work: str,
+    step: state.Step = state.running_count_and_sum,
+    output: str = state.RUNNING_OUTPUT,
+    saved: str = state.RUNNING_STATE,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+) -> list[dict]:
+    """Hand each keyed value and its key's saved state to ``step``; its output rows are appended.
+
+    See :func:`logtide.streaming.state.apply_with_state`. By default each value gets the running
+    count and sum of its key.
+    """
+    rows = read_table_stream(spark, source, "keyed_values", max_files)
+    out, checkpoint = _paths(work)
+    return run_append(state.apply_with_state(rows, "key", ["seq"], step, output, saved), out, checkpoint, trigger)
+
+
 # ---------------------------------------------------------------- lines
 
 

@@ -11,7 +11,7 @@ rows with three small columns, then a partial-aggregate exchange on ``(window, i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.time import MINUTE_FORMAT, time_text
@@ -123,6 +123,16 @@ def traffic_per_hour(spark: SparkSession, folder: str, level: str = "E") -> Data
     )
 
 
+def traffic_top_ips(spark: SparkSession, folder: str, k: int = 10, level: str = "E") -> DataFrame:
+    """The IPs with the most traffic of one level in every hour: all whose rank is at most ``k``.
+
+    Equal traffic shares a rank, so an hour may list more than ``k``.
+    """
+    totals = traffic_per_hour(spark, folder, level)
+    rank = F.rank().over(Window.partitionBy("hour").orderBy(F.desc("traffic")))
+    return totals.withColumn("rank", rank).where(F.col("rank") <= k).select("hour", "rank", "ip", "traffic")
+
+
 def traffic_per_minute_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Total traffic per level (exact text), IP and minute window, all levels in one pass."""
     rows = timed_rows(traffic_messages(spark, folder).select(*MESSAGE_KEY, "line"))
@@ -213,6 +223,11 @@ SELECT strftime(date_trunc('hour', ts), '%Y-%m-%d %H:%M') AS hour, ip,
 FROM r WHERE reason IS NULL AND level = 'E' GROUP BY 1, 2
 """
 
+TRAFFIC_TOP_IPS_SQL = "WITH h AS (" + TRAFFIC_PER_HOUR_SQL + """)
+SELECT hour, CAST(rank() OVER (PARTITION BY hour ORDER BY traffic DESC) AS INTEGER) AS rank, ip, traffic
+FROM h QUALIFY rank <= 10
+"""
+
 TRAFFIC_PER_MINUTE_BY_LEVEL_SQL = TRAFFIC_PARSED_SQL + """
 SELECT strftime(date_trunc('minute', ts), '%Y-%m-%d %H:%M') AS minute, level, ip,
        CAST(sum(traffic) AS BIGINT) AS traffic

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from logtide.operators import events as E
 from logtide.operators import traffic as T
 from logtide.plans import access
+from logtide.plans.access import ACCESS_INGEST_SQL
+from logtide.plans.events import EXCLUSION_FILTER_SQL
+from logtide.plans.traffic import TRAFFIC_PER_MINUTE_SQL
 from logtide.sources.tables import read_table, read_table_stream
 from logtide.sources.topic import MESSAGE_KEY, distinct_messages
 
@@ -23,6 +26,26 @@ VIEW_SUMMARY_SQL = (
     "UNION ALL SELECT 'events', count(*) FROM events"
 )
 
+# Error traffic, events and requests side by side for every minute that any log has rows for. Each
+# log is summed by itself, so none multiplies another. Access times are numbers yyyyMMddHHmm.
+MINUTE_OVERVIEW_SQL = """
+WITH requests AS (
+  SELECT num, try_to_timestamp(CAST(time AS STRING), 'yyyyMMddHHmm') AS ts, CAST(time AS STRING) AS digits
+  FROM access WHERE time BETWEEN 100000000000 AND 999999999999),
+minutes AS (
+  SELECT date_format(ts, 'yyyy-MM-dd HH:mm') AS minute, sum(traffic) AS traffic, 0L AS events, 0L AS requests
+  FROM traffic
+  WHERE level = 'E' AND unix_micros(ts) <> 0 AND year(ts) BETWEEN 1000 AND 9999 GROUP BY 1
+  UNION ALL
+  SELECT date_format(ts, 'yyyy-MM-dd HH:mm'), 0L, count(*), 0L FROM events
+  WHERE str <> 'c' AND year(ts) BETWEEN 1000 AND 9999 GROUP BY 1
+  UNION ALL
+  SELECT date_format(ts, 'yyyy-MM-dd HH:mm'), 0L, 0L, sum(num) FROM requests
+  WHERE date_format(ts, 'yyyyMMddHHmm') = digits GROUP BY 1)
+SELECT minute, sum(traffic) AS traffic, sum(events) AS events, sum(requests) AS requests
+FROM minutes GROUP BY minute
+"""
+
 
 def _one_per_message(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
@@ -59,3 +82,26 @@ def log_views_sql(spark: SparkSession, folder: str, sql: str = VIEW_SUMMARY_SQL)
     """Run ``sql`` over the parsed log views of the tables in ``folder``."""
     register_log_views(spark, folder)
     return spark.sql(sql)
+
+
+def log_minute_overview(spark: SparkSession, folder: str, sql: str = MINUTE_OVERVIEW_SQL) -> DataFrame:
+    """``minute, traffic, events, requests`` over all three logs, as one replaceable SQL report."""
+    return log_views_sql(spark, folder, sql)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LOG_MINUTE_OVERVIEW_SQL = (
+    "WITH t AS (" + TRAFFIC_PER_MINUTE_SQL + "), e AS (" + EXCLUSION_FILTER_SQL + "), a AS (" + ACCESS_INGEST_SQL + "), "
+    """
+    r AS (SELECT num, try_strptime(CAST("time" AS VARCHAR), '%Y%m%d%H%M') AS ts, CAST("time" AS VARCHAR) AS d FROM a
+          WHERE "time" BETWEEN 100000000000 AND 999999999999),
+    m AS (
+      SELECT minute, traffic, 0 AS events, 0 AS requests FROM t WHERE minute BETWEEN '1000' AND '9999-12-31 23:59' AND length(minute) = 16
+      UNION ALL SELECT strftime(ts, '%Y-%m-%d %H:%M'), 0, 1, 0 FROM e WHERE year(ts) BETWEEN 1000 AND 9999
+      UNION ALL SELECT strftime(ts, '%Y-%m-%d %H:%M'), 0, 0, num FROM r WHERE strftime(ts, '%Y%m%d%H%M') = d)
+    SELECT minute, CAST(sum(traffic) AS BIGINT) AS traffic, CAST(sum(events) AS BIGINT) AS events,
+           CAST(sum(requests) AS BIGINT) AS requests
+    FROM m GROUP BY minute
+    """
+)

@@ -72,3 +72,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run, with all it holds."""
+    hpath, fs = filesystem(spark, path)
+    fs.delete(hpath, True)

@@ -1,10 +1,11 @@
 """Bulk writes of JSON documents to a search index, with per-item error reporting.
 
 Documents are sent from the executors in bulk requests of ``batch_size`` documents, each with
-its stable id, so a replay overwrites instead of duplicating. Every item of every bulk
-response is checked; refused items come back as rows ``doc_id, index_name, status,
-error_type, reason`` - the result of ``write_documents`` is that error table, and an empty
-table means every document was accepted.
+its stable id and a version, so a replay overwrites instead of duplicating and an older version never
+replaces a newer one, whatever clocks say. Every item of every bulk response is checked. Items
+refused because the index is busy are sent again; those refused for good come back as rows
+``doc_id, index_name, status, error_type, reason`` - the result of ``write_documents`` is that error
+table, and an empty table means every document was accepted.
 
 Two transports share one interface:
 
@@ -29,20 +30,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ERROR_SCHEMA = "doc_id string, index_name string, status int, error_type string, reason string"
-STORED_SCHEMA = "doc_id string, index_name string, document string, written long"
+STORED_SCHEMA = "doc_id string, index_name string, document string, version long"
 
-# Status of an item that the index was too busy to take.
-_BUSY = 429
+# Status of an item that the index was too busy to take, and of one older than what the index holds.
+_BUSY, _OLDER = 429, 409
 
 # Field mapping of the per-minute event documents: member name -> type.
 EVENT_MAPPING = {"time": "date:%Y-%m-%d %H:%M:%S", "str": "keyword", "sum": "long"}
 
 
-def bulk_body(rows: pd.DataFrame, doc_type: str | None = None) -> str:
+def bulk_body(rows: pd.DataFrame, doc_type: str | None = None, version: int | None = None) -> str:
     """NDJSON body of a bulk request indexing ``rows`` (doc_id, index_name, document)."""
     lines = []
     for doc_id, index, document in zip(rows["doc_id"], rows["index_name"], rows["document"]):
         action = {"_index": index, "_id": doc_id}
+        if version is not None:
+            action |= {"version": version, "version_type": "external_gte"}
         if doc_type:
             action["_type"] = doc_type
         lines.append(json.dumps({"index": action}))
@@ -51,10 +54,12 @@ def bulk_body(rows: pd.DataFrame, doc_type: str | None = None) -> str:
 
 
 def item_errors(response: dict) -> list[tuple]:
-    """Refused items of a bulk response, as error-table rows."""
+    """Refused items of a bulk response, as error-table rows; an item already replaced by a newer one is none."""
     errors = []
     for item in response.get("items", []):
         result = next(iter(item.values()))
+        if int(result.get("status", 200)) == _OLDER:
+            continue
         if result.get("error") or int(result.get("status", 200)) >= 300:
             err = result.get("error") or {}
             errors.append(
@@ -70,38 +75,18 @@ def item_errors(response: dict) -> list[tuple]:
 
 
 class HttpTransport:
-    """POST bulk bodies to ``<url>/_bulk``; a transport failure fails the task (and is retried).
+    """POST bulk bodies to ``<url>/_bulk``; a transport failure fails the task (and is retried)."""
 
-    Items refused because the index is busy (status 429) are sent again, up to ``attempts``
-    times in all and after ever longer waits, before they count as errors.
-    """
-
-    def __init__(
-        self, url: str, doc_type: str | None = None, timeout_s: float = 60.0, attempts: int = 6, wait_s: float = 1.0
-    ):
+    def __init__(self, url: str, doc_type: str | None = None, timeout_s: float = 60.0):
         self.url = url.rstrip("/") + "/_bulk"
         self.doc_type = doc_type
         self.timeout_s = timeout_s
-        self.attempts = attempts
-        self.wait_s = wait_s
-
-    def send(self, rows: pd.DataFrame, tag: str) -> list[tuple]:
-        errors = []
-        for attempt in range(1, self.attempts + 1):
-            refused = self.post(rows)
-            busy = [error for error in refused if error[2] == _BUSY]
-            errors += [error for error in refused if error[2] != _BUSY]
-            if not busy or attempt == self.attempts:
-                return errors + busy
-            rows = rows[rows["doc_id"].isin([error[0] for error in busy])]
-            time.sleep(self.wait_s * 2 ** (attempt - 1))
-        return errors
 
-    def post(self, rows: pd.DataFrame) -> list[tuple]:
+    def send(self, rows: pd.DataFrame, tag: str, version: int) -> list[tuple]:
         """Send one bulk request; returns its refused items."""
         request = urllib.request.Request(
             self.url,
-            data=bulk_body(rows, self.doc_type).encode("utf-8"),
+            data=bulk_body(rows, self.doc_type, version).encode("utf-8"),
             headers={"Content-Type": "application/x-ndjson"},
             method="POST",
         )
@@ -109,6 +94,27 @@ class HttpTransport:
             return item_errors(json.loads(reply.read().decode("utf-8")))
 
 
+def send_until_taken(
+    transport, rows: pd.DataFrame, tag: str, version: int = 0, attempts: int = 8, wait_s: float = 0.5
+) -> list[tuple]:
+    """Send ``rows``, and those refused because the index is busy again; returns what is refused for good.
+
+    Waits double from ``wait_s`` on. An index still busy at the last of ``attempts`` fails the task, so
+    that no document is given up.
+    """
+    errors: list[tuple] = []
+    for attempt in range(attempts):
+        refused = transport.send(rows, f"{tag}-a{attempt}" if attempt else tag, version)
+        errors += [error for error in refused if error[2] != _BUSY]
+        busy = [error[0] for error in refused if error[2] == _BUSY]
+        if not busy:
+            return errors
+        rows = rows[rows["doc_id"].isin(busy)]
+        if attempt + 1 < attempts:
+            time.sleep(wait_s * 2**attempt)
+    raise RuntimeError(f"the index was too busy for {len(rows)} documents after {attempts} attempts")
+
+
 def _mapping_error(document: str, mapping: dict[str, str]) -> str | None:
     try:
         doc = json.loads(document)
@@ -144,14 +150,14 @@ class FolderTransport:
         self.path = path
         self.mapping = mapping
 
-    def send(self, rows: pd.DataFrame, tag: str) -> list[tuple]:
-        errors, kept, written = [], [], time.time_ns()
+    def send(self, rows: pd.DataFrame, tag: str, version: int) -> list[tuple]:
+        errors, kept = [], []
         for doc_id, index, document in zip(rows["doc_id"], rows["index_name"], rows["document"]):
             problem = _mapping_error(document, self.mapping) if self.mapping else None
             if problem:
                 errors.append((doc_id, index, 400, "mapper_parsing_exception", problem))
             else:
-                kept.append({"doc_id": doc_id, "index_name": index, "document": document, "written": written})
+                kept.append({"doc_id": doc_id, "index_name": index, "document": document, "version": version})
         fs, root = pafs.FileSystem.from_uri(_as_uri(self.path))
         fs.create_dir(root, recursive=True)
         target = f"{root}/{tag}.json"
@@ -169,7 +175,7 @@ def _as_uri(path: str) -> str:
 
 
 def write_documents(
-    documents: DataFrame, transport, batch_size: int = 1000, tag: str = "bulk"
+    documents: DataFrame, transport, batch_size: int = 1000, tag: str = "bulk", version: int = 0, wait_s: float = 0.5
 ) -> DataFrame:
     """Send ``doc_id, index_name, document`` rows in bulk; returns the refused items.
 
@@ -188,7 +194,7 @@ def write_documents(
                 rows = pd.concat(pending, ignore_index=True)
                 head, rest = rows.iloc[:batch_size], rows.iloc[batch_size:]
                 yield pd.DataFrame(
-                    transport.send(head, f"{tag}-p{part}-c{chunk}"), columns=_ERROR_COLUMNS
+                    send_until_taken(transport, head, f"{tag}-p{part}-c{chunk}", version, wait_s=wait_s), columns=_ERROR_COLUMNS
                 )
                 chunk += 1
                 pending = [rest] if len(rest) else []
@@ -196,7 +202,7 @@ def write_documents(
             rows = pd.concat(pending, ignore_index=True)
             if len(rows):
                 yield pd.DataFrame(
-                    transport.send(rows, f"{tag}-p{part}-c{chunk}"), columns=_ERROR_COLUMNS
+                    send_until_taken(transport, rows, f"{tag}-p{part}-c{chunk}", version, wait_s=wait_s), columns=_ERROR_COLUMNS
                 )
 
     return documents.select("doc_id", "index_name", "document").mapInPandas(send, ERROR_SCHEMA)
@@ -205,17 +211,22 @@ def write_documents(
 _ERROR_COLUMNS = ["doc_id", "index_name", "status", "error_type", "reason"]
 
 
-def index_batch(documents: DataFrame, transport, errors_path: str, tag: str, batch_size: int = 1000) -> None:
-    """Index one batch of documents and store its refused items under ``errors_path/tag``."""
-    write_documents(documents, transport, batch_size, tag).write.mode("overwrite").parquet(
+def index_batch(
+    documents: DataFrame, transport, errors_path: str, tag: str, batch_size: int = 1000, version: int = 0, wait_s: float = 0.5
+) -> None:
+    """Index one batch of documents and store its refused items under ``errors_path/tag``.
+
+    ``version`` must grow from batch to batch; a replayed batch keeps its own.
+    """
+    write_documents(documents, transport, batch_size, tag, version, wait_s).write.mode("overwrite").parquet(
         f"{errors_path}/{tag}"
     )
 
 
 def read_folder_index(spark: SparkSession, path: str) -> DataFrame:
-    """Content of a folder index: one row per document id, as it was written last."""
+    """Content of a folder index: one row per document id, of its highest version."""
     stored = spark.read.schema(STORED_SCHEMA).json(path)
-    latest = stored.groupBy("doc_id").agg(F.max(F.struct("written", "index_name", "document")).alias("_row"))
+    latest = stored.groupBy("doc_id").agg(F.max(F.struct("version", "index_name", "document")).alias("_row"))
     return latest.select("doc_id", "_row.index_name", "_row.document")
 
 

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from logtide.functions.text import strip_one_cr
 from logtide.session import filesystem
@@ -28,19 +29,16 @@ def _uri_prefix(spark: SparkSession, root: str) -> str:
     return re.sub("^file:/+", "file:/", files.makeQualified(path).toUri().toString()).rstrip("/") + "/"
 
 
-def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
-    """``file_name, line_no, line`` for every line of every file under ``root``."""
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(root)
-        .select(
-            F.col("value"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
+def raw_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """``value`` of every line under ``root`` as stored, with its file and file split."""
+    return reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root).select(
+        "value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block")
     )
+
+
+def numbered_lines(raw: DataFrame, root: str) -> DataFrame:
+    """``file_name, line_no, line`` of the rows of ``raw_lines`` (of a micro-batch, if they stream)."""
+    raw = raw.withColumn("_id", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first")
     )
@@ -53,15 +51,20 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
         "_first",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
     )
-    prefix = _uri_prefix(spark, root)
+    prefix = _uri_prefix(raw.sparkSession, root)
     relative = F.substring(F.regexp_replace("_path", "^file:/+", "file:/"), len(prefix) + 1, 1 << 30)
     return raw.join(offsets, ["_path", "_block"]).select(
         F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"),
-        strip_one_cr(F.col("value")).alias("line"),
+        F.col("value").alias("line"),
     )
 
 
+def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``file_name, line_no, line`` for every line of every file under ``root``."""
+    return numbered_lines(raw_lines(spark.read, root), root).withColumn("line", strip_one_cr(F.col("line")))
+
+
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """The batch text source: one ``line`` per line of every file under ``root``."""
     return (

@@ -25,6 +25,10 @@ PARTITION_OFFSET_RANK = (
 )
 
 
+# The columns of a Kafka source that messages are made from.
+KAFKA_RECORD = "partition int, offset long, timestamp timestamp, value binary"
+
+
 def from_kafka(raw: DataFrame) -> DataFrame:
     """Project Kafka source rows onto the topic-message columns (value decoded as UTF-8)."""
     return raw.select(

@@ -126,6 +126,35 @@ def run_with_rejects(
     return progress
 
 
+def start_batches(
+    df: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "update",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start handing every micro-batch and its id to ``write_batch``."""
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    return _start(writer.foreachBatch(write_batch), trigger)
+
+
+def finish_all(queries: dict[str, StreamingQuery]) -> dict[str, list[dict]]:
+    """Wait for queries that run side by side; returns their progress reports.
+
+    An error in one of them stops the others and is raised.
+    """
+    open_queries = dict(queries)
+    while open_queries:
+        for name, query in list(open_queries.items()):
+            if query.awaitTermination(_GATHER_SECONDS / len(open_queries)):
+                del open_queries[name]
+            if query.exception() is not None:
+                for other in open_queries.values():
+                    other.stop()
+                raise query.exception()
+    return {name: [dict(p) for p in query.recentProgress] for name, query in queries.items()}
+
+
 def run_batches(
     df: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -134,12 +163,7 @@ def run_batches(
     trigger: dict | None = None,
 ) -> list[dict]:
     """Hand every micro-batch and its id to ``write_batch``; returns the progress reports."""
-    writer = (
-        df.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
-    return finish(_start(writer, trigger))
+    return finish(start_batches(df, write_batch, checkpoint, output_mode, trigger))
 
 
 def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:

@@ -1,6 +1,6 @@
-"""Keyed state across micro-batches: pair averages and the word-count retract stream.
+"""Keyed state across micro-batches: any caller's function, pair averages, the word-count retract stream.
 
-Both are order-dependent per key, which a shuffle does not preserve, so every row carries its
+All are order-dependent per key, which a shuffle does not preserve, so every row carries its
 arrival sequence and the state function sorts a key's rows of one micro-batch before folding
 them into the state. Spark hands the function one key's rows of one micro-batch, so the memory
 it needs is bounded by the micro-batch size (``maxFilesPerTrigger`` / ``maxOffsetsPerTrigger``),
@@ -10,7 +10,8 @@ the query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,45 @@ CHANGE_OUTPUT = "line_id long, pos int, is_add boolean, word string, total long"
 CHANGE_STATE = "total long"
 
 
+#: Gets a row and its key's saved state (None at first); returns the new state and output rows.
+Step = Callable[[Any, tuple | None], tuple[tuple | None, Iterable[tuple]]]
+
+RUNNING_OUTPUT = "key int, seq long, count long, sum long"
+RUNNING_STATE = "count long, sum long"
+
+
+def apply_with_state(rows: DataFrame, key: str, order: list[str], step: Step, output: str, state: str) -> DataFrame:
+    """Fold every key's rows of a stream into a saved state with the caller's ``step``.
+
+    ``step`` is called for one row after the other, in the order of the columns ``order`` within a
+    micro-batch, with the row as a named tuple (nulls are None). Its output rows follow the
+    schema ``output``; the state it returns follows ``state`` and is there again for the key's next row,
+    in this or any later micro-batch or run. Returning None as the state forgets the key.
+    """
+    columns = [field.split()[0].strip("`") for field in output.split(",")]
+
+    def run(_: tuple, batches: Iterator[pd.DataFrame], saved: GroupState) -> Iterator[pd.DataFrame]:
+        own = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        current, out = saved.get if saved.exists else None, []
+        for row in own.astype(object).where(own.notna(), None).itertuples(index=False):
+            current, new = step(row, current)
+            out.extend(new)
+        if current is not None:
+            saved.update(tuple(current))
+        elif saved.exists:
+            saved.remove()
+        yield pd.DataFrame(out, columns=columns)
+
+    return rows.groupBy(key).applyInPandasWithState(run, output, state, "append", GroupStateTimeout.NoTimeout)
+
+
+def running_count_and_sum(row: Any, state: tuple | None) -> tuple[tuple, list[tuple]]:
+    """A step that gives each row the count and sum of its key's values so far."""
+    count, total = state or (0, 0)
+    count, total = count + 1, total + row.value
+    return (count, total), [(row.key, row.seq, count, total)]
+
+
 def truncated_half(total: np.ndarray) -> np.ndarray:
     """``total / 2`` truncated toward zero, as the JVM divides integers."""
     return np.where(total < 0, -((-total) // 2), total // 2)

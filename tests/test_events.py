@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 
 from logtide.operators.documents import index_documents
 from logtide.plans import events
+from logtide.sinks.index import (
+    EVENT_MAPPING,
+    FolderTransport,
+    bulk_body,
+    index_batch,
+    item_errors,
+    read_folder_index,
+    send_until_taken,
+    write_documents,
+)
 
 from .compare import assert_same_rows
 from .helpers import topic
@@ -66,8 +77,6 @@ def test_document_ids_depend_on_category_and_window(spark):
 
 
 def test_index_write_errors_report_refused_items(spark, tmp_path):
-    from logtide.sinks.index import EVENT_MAPPING, FolderTransport, write_documents
-
     docs = spark.createDataFrame(
         [("1", "log-index", '{"time": "2020-06-28 00:10:28", "str": "a", "sum": 2}'),
          ("2", "log-index", '{"time": "yesterday", "str": "a", "sum": 2}'),
@@ -100,29 +109,50 @@ def test_documents_carry_the_per_minute_counts(spark, sf001):
     assert {(d["time"], d["str"]): d["sum"] for d in docs} == counts
 
 
-def test_items_refused_for_load_are_sent_again():
-    import pandas as pd
+class Refusing:
+    """A made-up index that takes one document a request, and never ``bad``."""
 
-    from logtide.sinks.index import HttpTransport
+    def __init__(self):
+        self.sent = []
 
-    class Busy(HttpTransport):  # a made-up index that takes one document a request
-        sent: list = []
+    def send(self, rows, tag, version):
+        self.sent.append(list(rows["doc_id"]))
+        good = [i for i in rows["doc_id"] if i != "bad"]
+        refused = [(i, "x", 429, "busy", "busy") for i in good[1:]]
+        return refused + [("bad", "x", 400, "mapper", "no") for i in rows["doc_id"] if i == "bad"]
 
-        def post(self, rows):
-            self.sent.append(list(rows["doc_id"]))
-            refused = [(i, "x", 429, "busy", "busy") for i in rows["doc_id"][1:]]
-            return refused + [("bad", "x", 400, "mapper", "no")] * (len(self.sent) == 1)
 
-    rows = pd.DataFrame({"doc_id": ["a", "b", "c"], "index_name": "x", "document": "{}"})
-    assert Busy("http://localhost", wait_s=0).send(rows, "t") == [("bad", "x", 400, "mapper", "no")]
-    assert Busy.sent == [["a", "b", "c"], ["b", "c"], ["c"]]
-    assert [e[0] for e in Busy("http://localhost", wait_s=0, attempts=1).send(rows, "t")] == ["b", "c"]
+def test_items_refused_for_load_are_sent_again():
+    rows = pd.DataFrame({"doc_id": ["a", "bad", "b", "c"], "index_name": "x", "document": "{}"})
+    index = Refusing()
+    assert send_until_taken(index, rows, "t", wait_s=0) == [("bad", "x", 400, "mapper", "no")]
+    assert index.sent == [["a", "bad", "b", "c"], ["b", "c"], ["c"]]
+    with pytest.raises(RuntimeError, match="too busy for 2 documents"):
+        send_until_taken(Refusing(), rows, "t", attempts=1)
+
 
+def test_bulk_items_carry_versions_and_older_ones_are_no_errors():
+    rows = pd.DataFrame({"doc_id": ["a"], "index_name": "x", "document": "{}"})
+    assert json.loads(bulk_body(rows, version=7).splitlines()[0]) == {
+        "index": {"_index": "x", "_id": "a", "version": 7, "version_type": "external_gte"}
+    }
+    items = [{"index": {"_id": i, "_index": "x", "status": s, "error": {"type": "t", "reason": "r"}}} for i, s in (("a", 409), ("b", 400))]
+    assert item_errors({"items": items}) == [("b", "x", 400, "t", "r")]
 
-def test_folder_index_keeps_the_document_written_last(spark, tmp_path):
-    from logtide.sinks.index import FolderTransport, index_batch, read_folder_index
 
-    for total in (9, 10):
+def test_folder_index_keeps_the_highest_version(spark, tmp_path):
+    for version, total in ((2, 7), (3, 5), (1, 9)):  # the oldest arrives last
         documents = spark.createDataFrame([("a", "x", f'{{"sum":{total}}}')], "doc_id string, index_name string, document string")
-        index_batch(documents, FolderTransport(str(tmp_path / "index")), str(tmp_path / "errors"), f"run-{total}")
-    assert [r["document"] for r in read_folder_index(spark, str(tmp_path / "index")).collect()] == ['{"sum":10}']
+        index_batch(documents, FolderTransport(str(tmp_path / "index")), str(tmp_path / "errors"), f"run-{version}", version=version)
+    assert [r["document"] for r in read_folder_index(spark, str(tmp_path / "index")).collect()] == ['{"sum":5}']
+
+
+def test_outcome_of_every_indexed_count(spark, tmp_path):
+    lines = ["u\ten\t\t1593303028000", "u\ten\ta\t1593303028000", "u\ten\ta\t1593303029000"]
+    counts = events.per_window_counts(events.kept_rows(topic(spark, lines)))
+    mapping = {"time": "keyword", "str": "long", "sum": "long"}  # refuses every text in str
+    work = str(tmp_path)
+    got = events.index_minute_counts(counts, FolderTransport(f"{work}/strict", mapping), work, 1).collect()
+    assert {(r.str, r.sum, r.outcome, r.error_status) for r in got} == {("", 1, "refused", 400), ("a", 2, "refused", 400)}
+    got = events.index_minute_counts(counts, FolderTransport(f"{work}/open"), work, 2).collect()
+    assert {(r.str, r.sum, r.outcome, r.error_status) for r in got} == {("", 1, "indexed", None), ("a", 2, "indexed", None)}
