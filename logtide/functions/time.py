@@ -21,9 +21,8 @@ _UNIT_MICROS = {
     "week": 604_800_000_000,
 }
 
-# Largest magnitude of epoch milliseconds that a Spark timestamp (microseconds in a long) holds,
-# less a week, so that the window around an event time can be represented too.
-_MAX_MILLIS = 9223372036854775 - 604_800_000
+# Largest magnitude of epoch milliseconds that a Spark timestamp (microseconds in a long) holds.
+_MAX_MILLIS = 9223372036854775
 
 
 # Digit layout of SECOND_FORMAT: ASCII digits in fixed places, nothing before or after.
@@ -49,6 +48,23 @@ def millis_to_timestamp(millis: Column) -> Column:
     return F.when(millis.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(millis))
 
 
+def tumbling_window(ts: Column, width: str) -> Column:
+    """The window of ``width`` around ``ts``, as ``F.window`` gives it to an aggregate.
+
+    Works for every timestamp: a bound that no timestamp can hold is null. ``F.window`` fails there,
+    but streams need it to close windows.
+    """
+    micros, size = F.unix_micros(ts), duration_micros(width)
+    start = F.try_subtract(micros, F.pmod(micros, F.lit(size)))
+    return F.struct(F.timestamp_micros(start).alias("start"), F.timestamp_micros(F.try_add(start, F.lit(size))).alias("end"))
+
+
+def has_stream_window(ts: Column) -> Column:
+    """Whether ``F.window`` can place ``ts``: not within a week of the ends of time."""
+    margin = _UNIT_MICROS["week"]
+    return F.unix_micros(ts).between(-_MAX_MILLIS * 1000 + margin, _MAX_MILLIS * 1000 - margin)
+
+
 def is_epoch_zero(ts: Column) -> Column:
     """True for 1970-01-01 00:00:00 UTC, the failure sentinel of the traffic source."""
     return F.unix_micros(ts) == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtide.functions.time import tumbling_window
 from logtide.sources.topic import PARTITION_OFFSET_RANK
 
 
@@ -42,7 +43,7 @@ def window_count_last(
     message dedup (``distinct=True``) and the first level; the second level combines partial
     counts before its exchange.
     """
-    windowed = rows.withColumn("window", F.window(F.col(ts), width)).repartition(
+    windowed = rows.where(F.col(ts).isNotNull()).withColumn("window", tumbling_window(F.col(ts), width)).repartition(
         "window", *keys, "log_ts"
     )
     if distinct:

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from logtide.functions.time import SECOND_FORMAT, time_text
 from logtide.operators.documents import DEFAULT_INDEX, index_documents
 from logtide.operators.export import topic_payloads, traffic_lines
 from logtide.operators.guard import fail_on
@@ -183,14 +184,16 @@ def traffic_per_minute_live(
 ) -> list[dict]:
     """Updated per-minute IP totals each micro-batch; late rows update their window."""
     messages = read_table_stream(spark, source, "traffic_log", max_files)
-    out, checkpoint = _paths(work)
-    totals = live.traffic_per_minute_live(messages, level)
-    return run_batches(totals, batch_log_writer(out), checkpoint, "update", trigger)
+    write = live.totals_writer(
+        spark, work, lambda rows: live.traffic_totals(rows, level), live.add_traffic, live.TRAFFIC_KEYS, live.TRAFFIC_TOTALS
+    )
+    return run_batches(messages, write, f"{work}/checkpoint", "append", trigger)
 
 
 def read_traffic_live(spark: SparkSession, work: str) -> DataFrame:
-    """Last emitted total of every window."""
-    return latest_per_key(spark, f"{work}/out", ["minute", "ip"]).select("minute", "ip", "traffic")
+    """The current total of every window."""
+    table = read_upserted(spark, f"{work}/totals", live.TRAFFIC_KEYS, schema=live.TRAFFIC_TOTALS)
+    return table.select("minute", "ip", "traffic")
 
 
 def events_per_minute_live(
@@ -198,15 +201,14 @@ def events_per_minute_live(
 ) -> list[dict]:
     """Updated per-minute category counts and labels each micro-batch."""
     messages = read_table_stream(spark, source, "event_log", max_files)
-    out, checkpoint = _paths(work)
-    counts = live.events_per_minute_live(messages)
-    return run_batches(counts, batch_log_writer(out), checkpoint, "update", trigger)
+    write = live.totals_writer(spark, work, live.event_totals, live.add_events, live.EVENT_KEYS, live.EVENT_TOTALS)
+    return run_batches(messages, write, f"{work}/checkpoint", "append", trigger)
 
 
 def read_events_live(spark: SparkSession, work: str) -> DataFrame:
-    """Last emitted count and label of every (category, window)."""
-    latest = latest_per_key(spark, f"{work}/out", ["window_start", "str"])
-    return latest.select("time", "str", "sum")
+    """The current count and label of every (category, window)."""
+    table = read_upserted(spark, f"{work}/totals", live.EVENT_KEYS, schema=live.EVENT_TOTALS)
+    return table.select(time_text(F.col("last_ts"), SECOND_FORMAT).alias("time"), "str", "sum")
 
 
 def topic_landing_stream(

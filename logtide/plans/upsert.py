@@ -23,6 +23,7 @@ from logtide.sinks.landing import offset_ranges, write_in_offset_order
 from logtide.sources.topic import MESSAGE_KEY, distinct_messages
 
 KEYS = ["minute", "ip"]
+LANDED = "topic_partition int, topic_offset long, log_ts timestamp, line string, hour string"
 # Hour partition of messages without a usable time; they are landed but never summed.
 NO_HOUR = "none"
 
@@ -36,7 +37,7 @@ def _with_hour(messages: DataFrame) -> DataFrame:
 
 
 def _landed(spark: SparkSession, landing: str, hours: list[str]) -> DataFrame:
-    return spark.read.parquet(landing).where(F.col("hour").isin(hours))
+    return spark.read.schema(LANDED).parquet(landing).where(F.col("hour").isin(hours))
 
 
 def upsert_traffic_minutes(
@@ -70,4 +71,4 @@ def upsert_traffic_minutes(
 
 def read_traffic_minutes(spark: SparkSession, table: str) -> DataFrame:
     """Current content of the per-minute traffic table."""
-    return U.read_table(spark, table, KEYS).select("minute", "ip", "traffic")
+    return U.read_table(spark, table, KEYS, schema="minute string, ip string, traffic long").select("minute", "ip", "traffic")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.functions.time import MINUTE_FORMAT, SECOND_FORMAT, time_text
+from logtide.functions.time import MINUTE_FORMAT, SECOND_FORMAT, has_stream_window, time_text
 from logtide.operators import events as E
 from logtide.operators import traffic as T
 from logtide.sources.topic import ARRIVAL_ORDER, MESSAGE_KEY
@@ -77,7 +77,8 @@ def events_per_minute(
     on_error: str = "reject",
 ) -> DataFrame:
     """``window_start, time, str, sum`` per closed window of an event-topic stream."""
-    rows = _windowed(event_rows(messages, excluded, on_error), "ts", width, delay)
+    rows = event_rows(messages, excluded, on_error).where(has_stream_window(F.col("ts")))
+    rows = _windowed(rows, "ts", width, delay)
     counts = rows.groupBy("window", "str").agg(
         F.count(F.lit(1)).alias("sum"),
         F.max_by(F.col("event_us"), F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("last_us"),

@@ -156,3 +156,13 @@ def test_outcome_of_every_indexed_count(spark, tmp_path):
     assert {(r.str, r.sum, r.outcome, r.error_status) for r in got} == {("", 1, "refused", 400), ("a", 2, "refused", 400)}
     got = events.index_minute_counts(counts, FolderTransport(f"{work}/open"), work, 2).collect()
     assert {(r.str, r.sum, r.outcome, r.error_status) for r in got} == {("", 1, "indexed", None), ("a", 2, "indexed", None)}
+
+
+def test_times_at_the_ends_of_the_timestamp_range(spark):
+    limit = 9223372036854775
+    times = [limit, -limit, limit - 1, -limit + 1, limit + 1, -limit - 1, 0]
+    messages = topic(spark, [f"u\ten\ta\t{ms}" for ms in times])
+    got = {r.time_ms: r.ms for r in events.ingest_rows(messages).selectExpr("time_ms", "unix_millis(ts) AS ms").collect()}
+    assert got == {ms: ms if abs(ms) <= limit else None for ms in times}
+    counts = events.per_window_counts(events.kept_rows(messages))
+    assert sorted(r["sum"] for r in counts.select("sum").collect()) == [1, 2, 2]

@@ -92,8 +92,10 @@ def test_partition_offset_rank_keeps_order_at_the_limits(spark):
 
 
 def test_extreme_epoch_milliseconds(spark):
-    from logtide.functions.time import millis_to_timestamp
+    from logtide.functions.time import millis_to_timestamp, tumbling_window
 
     values = [-(2**63), 2**63 - 1, 9223372036854775, -9223372036854775, 0]
     times = spark.createDataFrame([(v,) for v in values], "ms long").select(millis_to_timestamp(F.col("ms")).alias("ts"))
-    assert times.where("ts IS NOT NULL").groupBy(F.window("ts", "1 day")).count().count() == 1
+    windows = times.where("ts IS NOT NULL").groupBy(tumbling_window(F.col("ts"), "1 day").alias("w")).count()
+    assert sorted((r.w.start is None, r.w.end is None) for r in windows.selectExpr(
+        "struct(unix_micros(w.start) AS start, unix_micros(w.end) AS end) AS w").collect()) == [(False, False), (False, True), (True, True)]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from logtide.plans import minutes as M
+from logtide.plans import streams as S
 from logtide.streaming.consumed import extended, runs, unseen
 
 from .helpers import BASE, topic
@@ -112,3 +113,18 @@ def test_runs_of_consumed_positions(spark):
         assert sorted(covered) == sorted(seen)
         assert all((r.origin, r.last + 1) not in seen and r.reached is not None for r in stored)
         consumed = spark.createDataFrame(stored, new.schema)
+
+
+def test_live_totals_remember_one_row_a_partition(spark, tmp_path):
+    source, work = str(tmp_path / "src"), str(tmp_path / "work")
+    rows = [(i % 2, i // 2, i * 7) for i in range(60)]
+    for start in (0, 20, 10, 40):  # the third batch repeats parts of the others
+        _messages(spark, rows[start : start + 20]).write.mode("append").parquet(source)
+        S.traffic_per_minute_live(spark, source, work)
+    want = {}
+    for _, _, second in rows:
+        label = f"{BASE + dt.timedelta(seconds=second // WINDOW * WINDOW):%Y-%m-%d %H:%M}"
+        want[label] = want.get(label, 0) + 1
+    assert {r.minute: r.traffic for r in S.read_traffic_live(spark, work).collect()} == want
+    consumed = spark.read.parquet(f"{work}/consumed/batch_id=3").select("topic_partition", "first", "last")
+    assert sorted(tuple(r) for r in consumed.collect()) == [(0, 0, 29), (1, 0, 29)]

@@ -81,6 +81,7 @@ CASES = [
     (traffic.level_filter, traffic.LEVEL_FILTER_SQL),
     (traffic.traffic_per_minute, traffic.TRAFFIC_PER_MINUTE_SQL),
     (traffic.traffic_per_hour, traffic.TRAFFIC_PER_HOUR_SQL),
+    (traffic.traffic_top_ips, traffic.TRAFFIC_TOP_IPS_SQL),
     (traffic.traffic_per_minute_by_level, traffic.TRAFFIC_PER_MINUTE_BY_LEVEL_SQL),
     (traffic.window_apply, traffic.WINDOW_APPLY_SQL),
 ]

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from logtide.plans.upsert import read_traffic_minutes, upsert_traffic_minutes
+from logtide.sinks import upsert as U
 from logtide.sinks.upsert import compact, next_version, read_table, upsert
 
+from .helpers import topic
+
 SCHEMA = "word string, total bigint"
 
 
@@ -28,3 +32,25 @@ def test_versions_snapshots_and_key_subsets(spark, tmp_path):
     wanted = spark.createDataFrame([("b",), ("b",), ("z",)], "word string")
     assert _rows(read_table(spark, path, ["word"], only=wanted)) == [("b", 3)]
     assert _rows(read_table(spark, path, ["word"], as_of=1, only=wanted)) == [("b", 1)]
+
+
+def test_an_empty_first_run(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    lines = ["app\tCN\tE\t10.0.0.1\t100\t2020-06-28 00:10:00\t"]
+    upsert_traffic_minutes(topic(spark, lines).limit(0), landing, table)
+    assert read_traffic_minutes(spark, table).count() == 0
+    upsert_traffic_minutes(topic(spark, lines), landing, table)
+    assert [tuple(r) for r in read_traffic_minutes(spark, table).collect()] == [("2020-06-28 00:10", "10.0.0.1", 100)]
+
+
+def test_few_keys_open_few_folders_of_a_snapshot(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.range(500).selectExpr("id AS key", "id * 2 AS value")
+    U.upsert(rows, path, 0)
+    U.compact(spark, path, ["key"], 0)
+    U.upsert(rows.where("key < 3").selectExpr("key", "-1L AS value"), path, 1)
+    some = U.read_table(spark, path, ["key"], only=spark.createDataFrame([(2,), (7,), (900,)], "key long"))
+    assert sorted(tuple(r) for r in some.collect()) == [(2, -1), (7, 14)]
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert f"PartitionFilters: [{U._BUCKET}" in plan
+    assert U.read_table(spark, path, ["key"]).count() == 500

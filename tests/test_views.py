@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from logtide.plans import access, traffic, views
 
+from .compare import assert_same_rows
+
 
 def test_batch_views(spark, sf001):
     counts = {r.view: r.rows for r in views.log_views_sql(spark, sf001).collect()}
@@ -40,3 +42,13 @@ def test_streaming_views(spark, sf0001, tmp_path):
     rows = traffic.level_rows(traffic.traffic_messages(spark, sf0001))
     want = {r.ip: r["sum(traffic)"] for r in rows.groupBy("ip").sum("traffic").collect()}
     assert got == want
+
+
+def test_minute_overview_against_reference_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert assert_same_rows(views.log_minute_overview(spark, folder), folder, views.LOG_MINUTE_OVERVIEW_SQL) > 0
+
+
+def test_no_log_multiplies_another(spark, sf001):
+    total = views.log_minute_overview(spark, sf001).groupBy().sum().first()
+    assert total["sum(traffic)"] == traffic.traffic_per_minute(spark, sf001).groupBy().sum().first()[0]
