@@ -4,6 +4,8 @@
     python -m logtide.cli log-sql --input DIR --output DIR --sql "SELECT ip, sum(traffic) FROM traffic GROUP BY ip"
     python -m logtide.cli traffic-landing --input DIR --output DIR
     python -m logtide.cli traffic-stream --source DIR --work DIR [--watermark "3500 milliseconds"]
+    python -m logtide.cli traffic-minutes --kafka-servers HOST:9092 --topic TOPIC --work DIR --wait-for 0,1,2
+    python -m logtide.cli log-quarantine --source DIR --work DIR
     python -m logtide.cli traffic-stream --kafka-servers HOST:9092 --topic TOPIC --work DIR
 
 Batch jobs read the stored tables under ``--input`` and write Parquet to ``--output``
@@ -22,14 +24,15 @@ import argparse
 from pyspark.sql import SparkSession
 
 from logtide.operators.export import topic_payloads
-from logtide.plans import access, delivery, events, export, late, pairs, rejects, streams, traffic, views, words
+from logtide.plans import access, delivery, events, export, late, loads, minutes, pairs, quarantine
+from logtide.plans import rejects, streams, traffic, views, words
 from logtide.plans.landing import land_table
 from logtide.plans.upsert import upsert_traffic_minutes
 from logtide.sinks.topic import publish_folder, publish_kafka
 from logtide.sources.topic import kafka_topic
 
 # Jobs whose source is a topic of traffic or event messages, so a live topic can feed them.
-TOPIC_JOBS = {"traffic-stream", "events-stream", "traffic-live", "events-live", "event-index-stream"}
+TOPIC_JOBS = {"traffic-stream", "traffic-minutes", "events-stream", "traffic-live", "events-live", "event-index-stream"}
 
 
 def _batch_jobs(args) -> dict:
@@ -45,7 +48,7 @@ def _batch_jobs(args) -> dict:
         "event-rejects": lambda s: events.event_rejects(s, args.input),
         "access-rejects": lambda s: access.access_rejects(s, args.input),
         "traffic-export": lambda s: export.traffic_export(s, args.input),
-        "log-sql": lambda s: views.log_views_sql(s, args.input, args.sql),
+        "log-sql": lambda s: views.log_views_sql(s, args.input, args.sql or views.VIEW_SUMMARY_SQL),
         "events-per-minute": lambda s: events.events_per_minute(
             s, args.input, args.excluded, args.window, args.on_error
         ),
@@ -57,6 +60,8 @@ def _batch_jobs(args) -> dict:
         "word-count": lambda s: words.word_count(s, args.input),
         "word-changelog": lambda s: words.word_changelog(s, args.input),
         "pair-average": lambda s: pairs.pair_average(s, args.input),
+        "minute-overview": lambda s: views.log_minute_overview(s, args.input, args.sql or views.MINUTE_OVERVIEW_SQL),
+        "traffic-top-ips": lambda s: traffic.traffic_top_ips(s, args.input, args.top, args.level),
         "late-rows": lambda s: late.late_data_stream(s, args.input),
     }
 
@@ -105,6 +110,13 @@ def _stream_jobs(args) -> dict:
         "traffic-stream": lambda s: streams.traffic_per_minute_stream(
             s, topic(s), args.work, args.level, args.window, args.watermark, args.on_error, **common
         ),
+        "traffic-minutes": lambda s: minutes.traffic_minutes_stream(
+            s, topic(s), args.work, args.level, args.window, args.watermark, args.wait_for, args.on_error, **common
+        ),
+        "log-quarantine": lambda s: quarantine.quarantine_stream(
+            s, {log: f"{args.source}/{log}" for log in quarantine.FORMATS}, args.work, **common
+        ),
+        "access-loads": lambda s: loads.access_file_stream(s, args.source, args.work, **common),
         "events-stream": lambda s: streams.events_per_minute_stream(
             s, topic(s), args.work, args.excluded, args.window, args.watermark, args.on_error, **common
         ),
@@ -132,7 +144,12 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--topic", help="topic read with --kafka-servers")
     p.add_argument("--starting-offsets", default="earliest", help="where a new topic query starts")
     p.add_argument("--max-offsets", type=int, default=None, help="messages per micro-batch (topics)")
-    p.add_argument("--sql", default=views.VIEW_SUMMARY_SQL, help="query over access, traffic and events (log-sql)")
+    p.add_argument("--sql", help="query over the views access, traffic and events (log-sql, minute-overview)")
+    p.add_argument("--top", type=int, default=10, help="ranks listed in every hour (traffic-top-ips)")
+    p.add_argument(
+        "--wait-for", type=lambda text: [int(p) for p in text.split(",")],
+        help="topic partitions that must pass a window before it closes, as 0,1,2 (traffic-minutes)",
+    )
     p.add_argument("--work", help="checkpoint and output folder (streaming jobs)")
     p.add_argument("--level", default="E")
     p.add_argument("--excluded", default="c")

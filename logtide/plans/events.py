@@ -14,8 +14,8 @@ from logtide.functions.time import SECOND_FORMAT, time_text
 from logtide.operators import events as E
 from logtide.operators.documents import DEFAULT_INDEX, index_documents
 from logtide.operators.windows import window_count_last
-from logtide.session import fresh_dir
-from logtide.sinks.index import ERROR_SCHEMA, EVENT_MAPPING, FolderTransport, index_batch, read_errors
+from logtide.session import fresh_dir, qualified
+from logtide.sinks.index import ERROR_SCHEMA, EVENT_MAPPING, FolderTransport, index_batch, read_errors, read_folder_index
 from logtide.sources.tables import read_table
 from logtide.sources.topic import MESSAGE_KEY, distinct_messages
 
@@ -102,6 +102,18 @@ def event_index_documents(
     return index_documents(per_window_counts(kept_rows(event_messages(spark, folder))), index)
 
 
+def indexed_event_documents(spark: SparkSession, folder: str, target: str | None = None, version: int = 0) -> DataFrame:
+    """Write the per-minute event documents to an index in bulk; returns what the index then holds.
+
+    Without a live index that is a folder, ``target`` or a new one under the shared checkpoint area. A
+    later run with a higher ``version`` replaces the documents of the same windows.
+    """
+    work = target or fresh_dir(spark, "event-documents")
+    transport = FolderTransport(qualified(spark, f"{work}/index"), EVENT_MAPPING)
+    index_batch(event_index_documents(spark, folder), transport, f"{work}/errors", f"run-{version}", version=version)
+    return read_folder_index(spark, f"{work}/index")
+
+
 def index_write_errors(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Bulk-index the per-minute event documents and report the items the index refused.
 
@@ -110,7 +122,7 @@ def index_write_errors(spark: SparkSession, folder: str, target: str | None = No
     """
     work = target or fresh_dir(spark, "event-index")
     documents = event_index_documents(spark, folder)
-    index_batch(documents, FolderTransport(f"{work}/index", EVENT_MAPPING), f"{work}/errors", "run-0")
+    index_batch(documents, FolderTransport(qualified(spark, f"{work}/index"), EVENT_MAPPING), f"{work}/errors", "run-0")
     return read_errors(spark, f"{work}/errors")
 
 

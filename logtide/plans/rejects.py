@@ -1,4 +1,4 @@
-"""Quarantine summary across the three log formats."""
+"""Quarantine tables of the three logs, and a summary across them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.plans import access, events, traffic
+from logtide.session import fresh_dir
+
+
+def _stored(rows: DataFrame, target: str | None, name: str) -> DataFrame:
+    """``rows`` written to the table ``target`` (replacing it), or to a new one, and read from there."""
+    spark = rows.sparkSession
+    path = target or f"{fresh_dir(spark, name)}/rejects"
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def traffic_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The quarantine table of the traffic topic: each unusable message with its first reason."""
+    return _stored(traffic.traffic_rejects(spark, folder), target, "traffic-quarantine")
+
+
+def event_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The quarantine table of the event topic."""
+    return _stored(events.event_rejects(spark, folder), target, "event-quarantine")
+
+
+def access_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The quarantine table of the access log: each unusable line with its first reason."""
+    return _stored(access.access_rejects(spark, folder), target, "access-quarantine")
 
 
 def summarize(rejects: dict[str, DataFrame]) -> DataFrame:

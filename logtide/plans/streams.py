@@ -26,7 +26,7 @@ from logtide.operators.guard import fail_on
 from logtide.operators.words import tokenize
 from logtide.plans.access import ingest_rows as access_rows
 from logtide.plans.words import WORD_COUNT_QUERY, WORD_COUNT_VIEW
-from logtide.session import list_names
+from logtide.session import list_names, qualified
 from logtide.sinks.landing import land
 from logtide.sinks.index import EVENT_MAPPING, FolderTransport, index_batch, read_errors, read_folder_index
 from logtide.operators import events as E
@@ -156,7 +156,7 @@ def event_index_stream(
     """
     messages = read_table_stream(spark, source, "event_log", max_files)
     counts = windows.events_per_minute(messages)
-    sink = transport or FolderTransport(f"{work}/index", EVENT_MAPPING)
+    sink = transport or FolderTransport(qualified(spark, f"{work}/index"), EVENT_MAPPING)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         index_batch(index_documents(batch, index), sink, f"{work}/errors", f"batch-{batch_id}", version=batch_id)

@@ -8,7 +8,6 @@ session get a checkpoint folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,12 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark reads it from."""
+    hpath, fs = filesystem(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the shared checkpoint root, for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    """A new, unique folder under the shared checkpoint root, for one run of one job."""
+    path = qualified(spark, f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+    hpath, fs = filesystem(spark, path)
+    fs.mkdirs(hpath)
     return path
 
 

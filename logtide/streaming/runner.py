@@ -23,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 AVAILABLE_NOW = {"availableNow": True}
 _GATHER_SECONDS = 1.0
+#: Progress reports that are kept of a query, the latest ones.
+KEPT_REPORTS = 10_000
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -36,7 +38,7 @@ def finish(
     report: Callable[[list[dict]], None] | None = None,
     beside: StreamingQuery | None = None,
 ) -> list[dict]:
-    """Wait for a query to end; returns its progress reports.
+    """Wait for a query to end; returns its latest progress reports.
 
     A failed query raises its error here. Spark keeps only the latest reports, so they are
     gathered while the query runs, and ``report`` gets the new or changed ones every second.
@@ -55,6 +57,9 @@ def finish(
         if report and news:
             report(news)
             dropped |= {p["batchId"]: dropped_by_watermark([p]) for p in news}
+        for kept in (reports, dropped):
+            for batch in sorted(kept)[:-KEPT_REPORTS]:
+                del kept[batch]
         if beside is not None and beside.exception() is not None:
             query.stop()
             raise beside.exception()

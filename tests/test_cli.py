@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from logtide import cli
-from logtide.plans import access, events, export, traffic
+from logtide.plans import access, events, export, minutes, quarantine, traffic
 from logtide.plans.upsert import read_traffic_minutes
 from logtide.sinks.landing import read_landed
+from logtide.sources.tables import read_table
 
 
 def test_batch_job_writes_result(spark, sf0001, tmp_path):
@@ -59,3 +60,23 @@ def test_sql_over_the_log_views(spark, sf0001, tmp_path):
     out = str(tmp_path / "out")
     cli.main(["log-sql", "--input", sf0001, "--output", out, "--sql", "SELECT count(*) AS n FROM traffic"])
     assert spark.read.parquet(out).first()["n"] == traffic.traffic_ingest(spark, sf0001).count()
+
+
+def test_streams_over_all_logs_from_the_command_line(spark, sf0001, tmp_path):
+    source, work = tmp_path / "in", str(tmp_path / "work")
+    for log in quarantine.FORMATS:
+        read_table(spark, sf0001, log).write.parquet(str(source / log))
+    for _ in range(2):
+        cli.main(["log-quarantine", "--source", str(source), "--work", work])
+    want = sum(job(spark, sf0001).count() for job in (traffic.traffic_rejects, events.event_rejects, access.access_rejects))
+    assert quarantine.read_quarantine(spark, work).count() == want
+    partitions = traffic.level_filter(spark, sf0001).select("topic_partition").distinct().collect()
+    awaited = ",".join(str(r.topic_partition) for r in partitions)
+    cli.main(["traffic-minutes", "--source", str(source / "traffic_log"), "--work", f"{work}/minutes", "--wait-for", awaited])
+    assert minutes.read_closed_minutes(spark, f"{work}/minutes").count() > 0
+
+
+def test_overview_from_the_command_line(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    cli.main(["minute-overview", "--input", sf0001, "--output", out])
+    assert spark.read.parquet(out).columns == ["minute", "traffic", "events", "requests"]
