@@ -272,14 +272,20 @@ def find_personal_data(
     # copies of a text are one text in every count
     total, all_words = found.select("digest", "words").distinct().agg(F.count("*"), F.sum("words")).first()
 
-    # in most orders, the texts that share something begin with more than one word
-    apart = [(F.min(F.get("first", i)) != F.max(F.get("first", i))).cast("int") for i in range(len(_ORDERS))]
-    different = reduce(add, apart) > len(_ORDERS) // 2
+    # near copies begin with the same word in most orders; an entity counts if in most orders no
+    # word begins more than half of its texts
+    firsts = found.select("digest", "words", "first", F.explode("entities").alias("entity")).distinct()
     repeated = stored(
-        found.select("digest", "words", "first", F.explode("entities").alias("entity")).distinct().groupBy("entity").agg(
-            F.count("*").alias("entity_texts"), F.sum("words").alias("entity_words"), different.alias("different"),
-        ).where("different").drop("different"), "entities",
+        firsts.select("entity", "words", F.posexplode("first").alias("order", "word")).groupBy("entity", "order", "word").agg(
+            F.count("*").alias("n"), F.sum("words").alias("words")
+        ).groupBy("entity", "order").agg(
+            F.sum("n").alias("texts"), F.sum("words").alias("words"), (2 * F.max("n") <= F.sum("n")).cast("int").alias("apart")
+        ).groupBy("entity").agg(
+            F.max("texts").alias("entity_texts"), F.max("words").alias("entity_words"), F.sum("apart").alias("apart")
+        ).where(F.col("apart") > len(_ORDERS) // 2).drop("apart"), "entities",
     )
+    apart = [(F.min(F.get("first", i)) != F.max(F.get("first", i))).cast("int") for i in range(len(_ORDERS))]
+    different = reduce(add, apart) > len(_ORDERS) // 2
     tried = repeated.agg(F.sum("entity_words")).first()[0] or 1
     texts = source.select("digest", "text")
     near = _search(texts, repeated, "entity", f"{_ENTITIES}, {_TERMS}", _shared_terms)

@@ -124,6 +124,21 @@ def test_packing_and_segmentations_on_odd_rows(docs):
     assert found.where("doc_id = 5").count() == 2 and found.where("doc_id = 3").count() == 1
 
 
+def test_near_copies_are_no_evidence(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 3000, 60)) for _ in range(300)]
+    base = [f"own{i}" for i in range(60)]
+    for i in range(20):  # one text with an address, sent around with small changes
+        words = list(base)
+        words[i * 3] = f"changed{i}"
+        texts.append("a@example.com " + " ".join(words))
+    texts += [f"b@example.com Zebedee {' '.join(f'far{i}x{j}' for j in range(40))}" for i in range(4)]  # made up for the test
+    found = privacy.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    spans = {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in found.collect()}
+    assert all(spans[i] == ["email"] for i in range(300, 320))
+    assert all(spans[i] == ["email", "term"] for i in range(320, 324))
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(9)
     vectors = (rng.normal(size=(400, 16)) * rng.uniform(0.1, 3, (400, 1))).round(3)
