@@ -19,7 +19,7 @@ from operator import add
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.batches import add_columns, parts
@@ -287,13 +287,26 @@ def find_personal_data(
     apart = [(F.min(F.get("first", i)) != F.max(F.get("first", i))).cast("int") for i in range(len(_ORDERS))]
     different = reduce(add, apart) > len(_ORDERS) // 2
     tried = repeated.agg(F.sum("entity_words")).first()[0] or 1
+
+    def beyond_chance(texts: str) -> Column:
+        """Whether a word of so many texts shares more of them with an entity than chance explains.
+
+        Of all words in the texts of all entities, less than one may share as many with theirs by chance:
+        the logarithm of a bound (Chernoff's), where longer texts hold a word with a higher chance.
+        """
+        expected = F.col(texts) * F.col("entity_words") / F.lit(float(all_words or 1))
+        by_chance = F.col("together") * (1 + F.log(expected / F.col("together"))) - expected + F.log(F.lit(float(tried)))
+        return (expected < F.col("together")) & (by_chance < 0)
+
     texts = source.select("digest", "text")
     near = _search(texts, repeated, "entity", f"{_ENTITIES}, {_TERMS}", _shared_terms)
     near = near.select("digest", "first", "terms", F.explode("entities").alias("entity"))
-    near = near.select("digest", "first", "entity", F.explode("terms").alias("term")).distinct()
+    near = stored(near.select("digest", "first", "entity", F.explode("terms").alias("term")).distinct(), "near")
+    # texts that hold some entity already rule out the words common in them
+    least = near.select("digest", "term").distinct().groupBy("term").agg(F.count("*").alias("least"))
     pairs = stored(
         near.groupBy("entity", "term").agg(F.count("*").alias("together"), different.alias("different"))
-        .where("different").drop("different").join(repeated, "entity"), "pairs",
+        .where("different").drop("different").join(repeated, "entity").join(least, "term").where(beyond_chance("least")), "pairs",
     )
     copied = _bits(found.groupBy("digest").count().where("count > 1"), "digest")
     counted = texts.mapInArrow(_count_terms(_bits(pairs, "term"), copied), "term long, copy long, n long")
@@ -302,12 +315,8 @@ def find_personal_data(
     )
     content = F.log(F.lit(float(max(total, 2))) / F.col("entity_texts"))
     shared = content - F.log(F.col("texts") / F.col("together"))
-    # of all words in the texts of all entities, how many would share so many texts with theirs by
-    # chance: the logarithm of a bound (Chernoff's), where longer texts hold a word with a higher chance
-    expected = F.col("texts") * F.col("entity_words") / F.lit(float(all_words or 1))
-    by_chance = F.col("together") * (1 + F.log(expected / F.col("together"))) - expected + F.log(F.lit(float(tried)))
     revealing = stored(
-        pairs.join(terms, "term").where((expected < F.col("together")) & (by_chance < 0)).groupBy("term").agg(F.max(shared / F.greatest(content, F.lit(1e-9))).alias("share"))
+        pairs.join(terms, "term").where(beyond_chance("texts")).groupBy("term").agg(F.max(shared / F.greatest(content, F.lit(1e-9))).alias("share"))
         .where(F.col("share") >= general), "revealing",
     )
     places = _search(source, revealing, "term", _PLACES, _places).select("key", "digest", F.explode("places").alias("p"))
