@@ -196,18 +196,18 @@ def _shared_terms(bits: bytes, texts: list[str]) -> tuple[list, list, list]:
     return own, first, terms
 
 
+def _counts(terms: list[np.ndarray]) -> list[pa.Array]:
+    values, counts = np.unique(np.concatenate(terms), return_counts=True)
+    return [pa.array(values), pa.array(counts)]
+
+
 def _count_terms(bits: bytes, copied: bytes):
-    """How many texts of a task hold each wanted word: rows (term, copy, n).
+    """How many texts of a task hold each wanted word: rows with ``term`` and ``n``.
 
-    Texts that may have copies elsewhere are counted by themselves, with their digest as ``copy``; a
-    task reads only the first of its own copies.
+    A text that may have copies elsewhere gives a row of its own, its digest as ``copy`` and its wanted words
+    as ``terms``; a task reads only the first of its own copies.
     """
-
-    def rows(terms: list[np.ndarray], copy: int | None) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(terms), return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(values), pa.array([copy] * len(values), pa.int64()), pa.array(counts)], names=["term", "copy", "n"]
-        )
+    names = ["term", "n", "copy", "terms"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -215,7 +215,7 @@ def _count_terms(bits: bytes, copied: bytes):
         size = 0
         for batch in batches:
             for part in parts(batch, 1):
-                hashes = _Hashes()
+                hashes, copies = _Hashes(), {}
                 digests = part.column(0).to_numpy()
                 for digest, repeats, text in zip(digests.tolist(), _maybe(copied, digests), part.column(1).to_pylist(), strict=True):
                     if digest in seen:
@@ -224,19 +224,35 @@ def _count_terms(bits: bytes, copied: bytes):
                     terms = terms[_maybe(bits, terms)]
                     if repeats:
                         seen.add(digest)
-                        yield rows([terms], digest)
-                        continue
-                    held.append(terms)
-                    size += len(terms)
+                        copies[digest] = np.sort(terms)
+                    else:
+                        held.append(terms)
+                        size += len(terms)
+                if copies:
+                    columns = [pa.array(list(copies), pa.int64()), pa.array(list(copies.values()), pa.list_(pa.int64()))]
+                    yield pa.RecordBatch.from_arrays([pa.nulls(len(copies), pa.int64())] * 2 + columns, names=names)
                 if size > _COUNTED:
-                    yield rows(held, None)
+                    yield _counted(held, names)
                     held, size = [], 0
         if held:
-            yield rows(held, None)
+            yield _counted(held, names)
 
     return run
 
 
+def _counted(held: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    columns = _counts(held)
+    rest = [pa.nulls(len(columns[0]), pa.int64()), pa.nulls(len(columns[0]), pa.list_(pa.int64()))]
+    return pa.RecordBatch.from_arrays([*columns, *rest], names=names)
+
+
+def _count_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many rows of each batch list each word."""
+    for batch in batches:
+        terms = batch.column(0).flatten().to_numpy(zero_copy_only=False)
+        yield pa.RecordBatch.from_arrays(_counts([terms.astype(np.int64)]), names=["term", "n"])
+
+
 def _places(bits: bytes, texts: list[str]) -> tuple[list]:
     """Where the wanted words of each text stand."""
     out, hashes = [], _Hashes()
@@ -309,10 +325,12 @@ def find_personal_data(
         .where("different").drop("different").join(repeated, "entity").join(least, "term").where(beyond_chance("least")), "pairs",
     )
     copied = _bits(found.groupBy("digest").count().where("count > 1"), "digest")
-    counted = texts.mapInArrow(_count_terms(_bits(pairs, "term"), copied), "term long, copy long, n long")
-    terms = counted.groupBy("term", "copy").agg(F.sum("n").alias("n")).groupBy("term").agg(
-        F.sum(F.when(F.col("copy").isNull(), F.col("n")).otherwise(1)).alias("texts")
+    counted = stored(
+        texts.mapInArrow(_count_terms(_bits(pairs, "term"), copied), "term long, n long, copy long, terms array<long>"), "counted"
     )
+    once = counted.where("copy IS NOT NULL").groupBy("copy").agg(F.min("terms").alias("terms"))
+    terms = counted.where("copy IS NULL").select("term", "n").union(once.select("terms").mapInArrow(_count_lists, "term long, n long"))
+    terms = terms.groupBy("term").agg(F.sum("n").alias("texts"))
     content = F.log(F.lit(float(max(total, 2))) / F.col("entity_texts"))
     shared = content - F.log(F.col("texts") / F.col("together"))
     revealing = stored(
