@@ -53,8 +53,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document, for subword regularisation."""
-    return segmentations.sampled_segmentations(_documents(spark, folder), tokenizer_file("piece_bpe_32k.model"), k=2)
+    """Two distinct sampled segmentations of every document, for subword regularisation.
+
+    ``decoded_sha256`` is the digest of the text that the pieces spell, which is the document's own.
+    """
+    model = tokenizer_file("piece_bpe_32k.model")
+    found = segmentations.sampled_segmentations(_documents(spark, folder), model, k=2)
+    decoded = segmentations.decoded_texts(found, model)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

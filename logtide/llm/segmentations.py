@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logtide.llm.batches import kept
 
@@ -53,11 +54,16 @@ class Vocabulary:
         #: Beginnings of pieces: id and probability of a whole piece, an empty tuple of a part.
         self.begun: dict[str, tuple] = {piece[:n]: () for piece in pieces for n in range(1, len(piece))} | pieces
 
+        #: What each piece spells, in UTF-8.
+        self.spelled = {i: piece.encode() for i, piece in self.text.items()} | {i: bytes([b]) for b, i in self.bytes.items()}
+
     def decode(self, ids: list[int]) -> str:
-        """The text that a segmentation spells."""
-        values = {i: bytes([value]) for value, i in self.bytes.items()}
-        joined = b"".join(values[i] if i in values else self.text[i].encode() for i in ids)
-        return joined.decode().replace(SPACE, " ")[1:]
+        """The text that a segmentation spells.
+
+        Ids of no piece spell nothing, and bytes that are no character a replacement character.
+        """
+        joined = b"".join([self.spelled.get(i, b"") for i in ids])
+        return joined.decode(errors="replace").replace(SPACE, " ")[1:]
 
 
 class Lattices(dict):
@@ -242,6 +248,27 @@ def _log_inclusion(excess: float) -> float:
     return excess if excess < -30 else float(np.log(-np.expm1(-np.exp(min(excess, 30.0)))))
 
 
+def decoded_texts(rows: DataFrame, model: str, pieces: str = "pieces", text: str = "text") -> DataFrame:
+    """``rows`` with the text that each list of ids in ``pieces`` spells; null for a null list.
+
+    A column that already has the name ``text`` is replaced.
+    """
+    kept_fields = [field for field in rows.schema if field.name.lower() != text.lower()]
+    names = [field.name for field in kept_fields]
+    source = rows.select(*[F.col(f"`{name}`") for name in names], F.col(pieces).alias("_pieces_"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = kept(f"lattices {model}", lambda: Lattices(Vocabulary(model))).vocabulary
+        for batch in batches:
+            for at in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(at, _TEXTS)
+                lists = part.column(part.num_columns - 1).to_pylist()
+                found = [None if ids is None else vocabulary.decode(ids) for ids in lists]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(found, pa.string())], names=[*names, text])
+
+    return source.mapInArrow(run, StructType([*kept_fields, StructField(text, StringType())]))
+
+
 def sampled_segmentations(
     docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", k: int = 2
 ) -> DataFrame:

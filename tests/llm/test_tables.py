@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logtide.llm import privacy, scoring, simhash
+from logtide.llm import privacy, scoring, segmentations, simhash
 from logtide.llm.packing import packed_documents
-from logtide.llm.segmentations import sampled_segmentations
+from logtide.llm.segmentations import decoded_texts, sampled_segmentations
 from logtide.llm.syncmers import anchors, fingerprint, hashes, likeness, placed_anchors, places
 from logtide.llm.top_products import top_products
 
@@ -124,6 +126,32 @@ def test_packing_and_segmentations_on_odd_rows(docs):
     assert found.where("doc_id = 5").count() == 2 and found.where("doc_id = 3").count() == 1
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder")
+def test_segmentations_decode_to_their_texts(spark, docs):
+    model = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    texts = {7: "é", 8: " two  spaces ", 9: "tab\tand 日本 😀", 10: LONG, 11: "", 12: None}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = decoded_texts(sampled_segmentations(rows, model, k=2), model).collect()
+    assert {r["doc_id"] for r in got} == set(texts) and all(r["text"] == (texts[r["doc_id"]] or "") for r in got)
+    odd = spark.createDataFrame([(1, None, "x"), (2, [], "x"), (3, [10**6], "x")], "id int, pieces array<int>, text string")
+    assert [tuple(r) for r in decoded_texts(odd, model).orderBy("id").select("id", "text").collect()] == [(1, None), (2, ""), (3, "")]
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder")
+def test_pairs_of_segmentations_are_drawn_without_replacement():
+    lattices = segmentations.Lattices(segmentations.Vocabulary(os.path.join(TOKENIZERS, "piece_bpe_32k.model")))
+    rng, pairs, chance = np.random.default_rng(1), Counter(), {}
+    for _ in range(24):
+        for first, second in segmentations.sample(lattices, ["on"] * 250, rng.integers(0, 2**62, 250).astype(np.uint64), 2):
+            a, b = tuple(first[0]), tuple(second[0])
+            chance[a], chance[b] = math.exp(first[1]), math.exp(second[1])
+            pairs[a, b] += 1
+    assert abs(sum(chance.values()) - 1) < 0.01  # all segmentations of the short word were seen
+    for (a, b), n in pairs.items():
+        p = chance[a] * chance[b] / (1 - chance[a])
+        assert abs(n / 6000 - p) < 5 * math.sqrt(p / 6000) + 1e-3
+
+
 def test_near_copies_are_no_evidence(spark):
     rng = np.random.default_rng(2)
     texts = [" ".join(f"w{x}" for x in rng.integers(0, 3000, 60)) for _ in range(300)]
