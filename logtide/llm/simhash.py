@@ -3,8 +3,8 @@
 Fingerprints that differ in few bits are found with the generalised pigeonhole principle: the
 bits are split into parts and each part gets its own threshold, so that any two fingerprints
 within the distance must agree closely enough on at least one part. Correlated bits share a
-part, and a dynamic programme picks widths and thresholds with the fewest estimated
-candidates. Equal fingerprints are one node throughout, and a bucket of candidates returns a
+part, and a dynamic programme picks the number of parts and their thresholds with the fewest
+estimated candidates. Equal fingerprints are one node throughout, and a bucket of candidates returns a
 spanning forest of its links, never all its pairs.
 """
 
