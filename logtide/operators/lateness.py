@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.time import duration_micros
-from logtide.sources.topic import PARTITION_OFFSET_RANK
+from logtide.sources.topic import ARRIVAL_ORDER, PARTITION_OFFSET_RANK
 
 
 def _arrival(t: Column, rank: Column) -> Column:
@@ -99,3 +99,37 @@ def mark_late(
         .withColumn("late", late)
         .drop("_start", "_t", "_r", "_first")
     )
+
+
+def needed_delays(rows: DataFrame, width: str = "60 seconds") -> DataFrame:
+    """``delay_s, row_count, rows_lost``: the watermark delays with which rows are just not late.
+
+    A row is late with a delay if any row that arrived before it has an event time at or after the end of
+    its window plus the delay. ``row_count`` rows need exactly ``delay_s`` whole seconds, ``rows_lost`` need more.
+    ``rows`` holds each message once, with its arrival columns and ``ts``.
+
+    The greatest event time before each row is put together from three levels - rows of the same second of
+    arrival, seconds of the same hour, hours - so no task orders more than one of these.
+    """
+    size = duration_micros(width)
+    second = F.unix_seconds("log_ts")
+    rows = rows.select(*ARRIVAL_ORDER, F.unix_micros("ts").alias("event"), second.alias("second"), F.floor(second / 3600).alias("hour"))
+
+    def before(partition: list[str], order: list[str], value: str) -> Column:
+        return F.max(value).over(Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+
+    seconds = rows.groupBy("hour", "second").agg(F.max("event").alias("event"))
+    hours = seconds.groupBy("hour").agg(F.max("event").alias("event")).select(
+        "hour", before([], ["hour"], "event").alias("by_hour")
+    )
+    seconds = seconds.select("hour", "second", before(["hour"], ["second"], "event").alias("by_second")).join(hours, "hour")
+    ahead = F.greatest("by_row", "by_second", "by_hour")  # nulls are passed over
+    # as decimals, since the distance of two times may exceed 64 bits
+    end = F.col("event").cast("decimal(20,0)") - F.pmod("event", F.lit(size)) + size
+    delay = F.when(ahead >= end, F.floor((ahead - end) / 1_000_000) + 1).otherwise(0)
+    counts = (
+        rows.withColumn("by_row", before(["second"], ARRIVAL_ORDER, "event")).join(seconds.drop("hour"), "second")
+        .groupBy(delay.cast("long").alias("delay_s")).agg(F.count("*").alias("row_count"))
+    )
+    later = Window.orderBy(F.desc("delay_s")).rowsBetween(Window.unboundedPreceding, -1)  # one row a delay
+    return counts.withColumn("rows_lost", F.coalesce(F.sum("row_count").over(later), F.lit(0)))

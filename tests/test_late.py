@@ -13,6 +13,8 @@ from logtide.plans import late, traffic
 from logtide.sources.topic import distinct_messages
 from logtide.streaming.windows import traffic_rows
 
+from .compare import assert_same_rows
+
 
 def _expected(spark, folder):
     rows = distinct_messages(traffic_rows(traffic.traffic_messages(spark, folder))).toPandas()
@@ -93,3 +95,8 @@ def test_rows_without_event_time_have_no_window(spark):
     got = {r.topic_offset: r.late for r in mark_late(spark.createDataFrame(rows, schema)).collect()}
     # the row without a time neither shows up nor hides the late row after it
     assert got == {1: False, 3: True}
+
+
+def test_needed_delays_against_reference_sql(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert assert_same_rows(late.watermark_delays(spark, folder), folder, late.WATERMARK_DELAYS_SQL) > 0
