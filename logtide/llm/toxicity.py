@@ -12,10 +12,6 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from logtide.llm.batches import add_columns
 
 _WORD = re.compile(r"\w+")
 #: Letters that stand for a word's stem, so that inflected forms share a feature.
