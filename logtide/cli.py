@@ -25,14 +25,15 @@ from pyspark.sql import SparkSession
 
 from logtide.operators.export import topic_payloads
 from logtide.plans import access, delivery, events, export, late, loads, minutes, pairs, quarantine
-from logtide.plans import rejects, streams, traffic, views, words
+from logtide.plans import rejects, retention, sessions, spikes, streams, traffic, views, words
 from logtide.plans.landing import land_table
 from logtide.plans.upsert import upsert_traffic_minutes
 from logtide.sinks.topic import publish_folder, publish_kafka
 from logtide.sources.topic import kafka_topic
 
 # Jobs whose source is a topic of traffic or event messages, so a live topic can feed them.
-TOPIC_JOBS = {"traffic-stream", "traffic-minutes", "events-stream", "traffic-live", "events-live", "event-index-stream"}
+TOPIC_JOBS = {"traffic-stream", "traffic-minutes", "events-stream", "traffic-live", "events-live", "event-index-stream",
+              "traffic-spikes", "event-sessions"}
 
 
 def _batch_jobs(args) -> dict:
@@ -83,6 +84,7 @@ def _loading_jobs(args) -> dict:
             traffic.traffic_messages(s, args.input), f"{args.output}/landing", f"{args.output}/table", args.level
         ),
         "traffic-publish": lambda s: _publish(s, args),
+        "user-retention": lambda s: retention.add_retention(events.event_messages(s, args.input), args.output, args.excluded),
     }
 
 
@@ -122,6 +124,8 @@ def _stream_jobs(args) -> dict:
         ),
         "traffic-live": lambda s: streams.traffic_per_minute_live(s, topic(s), args.work, args.level, **common),
         "events-live": lambda s: streams.events_per_minute_live(s, topic(s), args.work, **common),
+        "traffic-spikes": lambda s: spikes.traffic_spike_stream(s, topic(s), args.work, args.level, **common),
+        "event-sessions": lambda s: sessions.event_session_stream(s, topic(s), args.work, args.excluded, args.gap, **common),
         "event-index-stream": lambda s: streams.event_index_stream(s, topic(s), args.work, **common),
         "word-count-stream": lambda s: streams.word_count_stream(s, args.source, args.work, **common),
         "word-count-complete": lambda s: streams.word_count_complete_stream(s, args.source, args.work, **common),
@@ -154,6 +158,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--level", default="E")
     p.add_argument("--excluded", default="c")
     p.add_argument("--window", default="60 seconds")
+    p.add_argument("--gap", default="30 minutes", help="longest pause within a session (event-sessions)")
     p.add_argument("--watermark", default="3500 milliseconds")
     p.add_argument("--trigger-seconds", type=int, default=0)
     p.add_argument("--max-files", type=int, default=None)

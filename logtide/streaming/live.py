@@ -65,21 +65,24 @@ def totals_writer(
     keys: list[str],
     schema: str,
     compact_every: int = 20,
+    by: list[str] | None = None,
+    keep: str = "true",
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that adds the messages not consumed before to ``work/totals``.
 
     What a batch changes becomes the version of its id, computed from the versions before it, so a
-    replayed batch replaces its own changes.
+    replayed batch replaces its own changes. ``add`` also gets the stored rows that equal a new one in ``by``
+    (default: all keys). Rows for which ``keep`` does not hold leave the table when it is compacted.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         last = last_batch(spark, f"{work}/consumed", batch_id)
         consumed = None if last is None else spark.read.schema(CONSUMED).parquet(batch_folder(f"{work}/consumed", last))
         new = totals(unseen(batch, consumed, *MESSAGE_KEY)).persist()
-        prior = read_table(spark, f"{work}/totals", keys, batch_id - 1, schema, only=new)
+        prior = read_table(spark, f"{work}/totals", keys, batch_id - 1, schema, only=new, by=by)
         upsert(add(new.unionByName(prior.select(*new.columns))), f"{work}/totals", batch_id)
         if batch_id % compact_every == compact_every - 1:
-            compact(spark, f"{work}/totals", keys, batch_id)
+            compact(spark, f"{work}/totals", keys, batch_id, keep, by)
         extended(consumed, runs(batch, *MESSAGE_KEY), "topic_partition").write.mode("overwrite").parquet(
             batch_folder(f"{work}/consumed", batch_id)
         )
