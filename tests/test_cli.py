@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logtide import cli
-from logtide.plans import access, events, export, minutes, quarantine, traffic
+from logtide.plans import access, events, export, minutes, quarantine, retention, sessions, spikes, traffic
 from logtide.plans.upsert import read_traffic_minutes
 from logtide.sinks.landing import read_landed
 from logtide.sources.tables import read_table
@@ -76,6 +76,21 @@ def test_streams_over_all_logs_from_the_command_line(spark, sf0001, tmp_path):
     assert minutes.read_closed_minutes(spark, f"{work}/minutes").count() > 0
 
 
+def test_results_that_late_messages_correct_from_the_command_line(spark, sf0001, tmp_path):
+    work = str(tmp_path)
+    for log in ("event_log", "traffic_log"):
+        read_table(spark, sf0001, log).write.parquet(f"{work}/{log}")
+    for _ in range(2):  # the second run finds nothing new
+        cli.main(["user-retention", "--input", sf0001, "--output", f"{work}/retention"])
+        cli.main(["event-sessions", "--source", f"{work}/event_log", "--work", f"{work}/sessions", "--gap", "1 hour"])
+        cli.main(["traffic-spikes", "--source", f"{work}/traffic_log", "--work", f"{work}/spikes"])
+    want = sorted(map(tuple, retention.user_retention(spark, sf0001).collect()))
+    assert sorted(map(tuple, retention.read_retention(spark, f"{work}/retention").collect())) == want
+    counted = sessions.read_sessions(spark, f"{work}/sessions").agg({"events": "sum"}).first()[0]
+    assert counted == events.exclusion_filter(spark, sf0001).where("ts IS NOT NULL").count()
+    assert spikes.read_spikes(spark, f"{work}/spikes").columns == ["minute", "ip", "traffic", "average"]
+
+
 def test_overview_from_the_command_line(spark, sf0001, tmp_path):
     out = str(tmp_path / "out")
     cli.main(["minute-overview", "--input", sf0001, "--output", out])
