@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -125,6 +127,28 @@ def test_segmentations_are_distinct_exact_and_drawn_without_replacement():
         assert abs(count[ids] / 5000 - p) < 5 * math.sqrt(p / 5000) + 1e-3
 
 
+@needs_tokenizers
+def test_lattices_of_many_words_take_little_memory_and_change_no_sample():
+    lattices = segmentations.Lattices(segmentations.Vocabulary(os.path.join(TOKENIZERS, "piece_bpe_32k.model")))
+    letters = np.random.default_rng(0).choice(list("etaoinshrdlu"), (40000, 9))
+    text = " ".join("".join(word) for word in letters)  # made-up words
+    texts, seeds = ["on top", text, "日本語 the cat"], np.arange(3, dtype=np.uint64)
+    together = segmentations.sample(lattices, texts, seeds, 2)
+    for i, found in enumerate(together):
+        alone = segmentations.sample(lattices, texts[i : i + 1], seeds[i : i + 1], 2)[0]
+        assert [(ids.tolist(), *scores) for ids, *scores in alone] == [(ids.tolist(), *scores) for ids, *scores in found]
+        assert all(lattices.vocabulary.decode(ids.tolist()) == texts[i] for ids, _, _ in found)
+    assert [len(found) for found in segmentations.sample(lattices, ["", ""], seeds[:2], 2)] == [1, 1]
+    words = pa.array([" " + "".join(word) for word in letters], pa.large_string())
+    lattices.lay(words)
+    tracemalloc.start()
+    try:
+        lattices.lay(words)
+        assert tracemalloc.get_traced_memory()[1] < 40e6  # about 100 bytes a letter
+    finally:
+        tracemalloc.stop()
+
+
 def test_classifiers_learn_made_up_texts():
     rng = np.random.default_rng(3)
     words = np.array([f"w{i}" for i in range(200)])
