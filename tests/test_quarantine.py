@@ -91,3 +91,27 @@ def test_any_function_keeps_its_state_between_runs(spark, tmp_path, cuts):
     assert _rows(read_output(spark, str(tmp_path / "sum"))) == sorted(want, key=str)
     threes = [(k, " ".join(str(v) for v in own[i : i + 3])) for k in range(3) for own in [[v for q, v in values if q == k]] for i in range(0, len(own) - 2, 3)]
     assert _rows(read_output(spark, str(tmp_path / "three"))) == sorted(threes + [(k, "done") for k, _ in threes], key=str)
+
+
+def seen_by_step(row, state):
+    """A step made up for the test: tells the row it got, and how many its key had before."""
+    before = (state or (0,))[0]
+    return (before + 1,), [(before, str(tuple(row)), row.value)]
+
+
+def test_rows_reach_the_step_in_order_with_nulls_as_none(spark, tmp_path):
+    source, work = str(tmp_path / "src"), str(tmp_path / "work")
+    # the third key has no null, the others have one in seq or value; seq 7 comes twice
+    rows = [(9, 1, 90), (None, 1, 5), (7, 1, 71), (7, 1, 71), (3, 2, None), (1, 2, 10), (5, 3, 50), (4, 3, 40), (2, None, 20)]
+    data = spark.createDataFrame(rows, "seq long, key int, value int")
+    data.coalesce(1).write.parquet(source)
+    keyed_state_stream(spark, source, work, seen_by_step, "before long, seen string, value int", "before long")
+    assert _rows(read_output(spark, work)) == sorted(
+        [
+            (0, "(7.0, 1, 71)", 71), (1, "(7.0, 1, 71)", 71), (2, "(9.0, 1, 90)", 90), (3, "(None, 1, 5)", 5),
+            (0, "(1, 2, 10.0)", 10), (1, "(3, 2, None)", None),
+            (0, "(4, 3, 40)", 40), (1, "(5, 3, 50)", 50),
+            (0, "(2, None, 20)", 20),
+        ],
+        key=str,
+    )
