@@ -40,6 +40,12 @@ def _landed(spark: SparkSession, landing: str, hours: list[str]) -> DataFrame:
     return spark.read.schema(LANDED).parquet(landing).where(F.col("hour").isin(hours))
 
 
+def level_rows(messages: DataFrame, level: str) -> DataFrame:
+    """The usable rows of ``level``, copies once; lines that cannot have it are left out before the parse."""
+    rows = T.level_filter(T.usable_time(T.parse_traffic_lines(T.may_have_level(messages, level))), level)
+    return distinct_messages(rows.select(*MESSAGE_KEY, "ip", "traffic", "ts"))
+
+
 def upsert_traffic_minutes(
     messages: DataFrame, landing: str, table: str, level: str = "E", width: str = "60 seconds"
 ) -> int:
@@ -56,13 +62,9 @@ def upsert_traffic_minutes(
         fresh = incoming.join(landed_keys, ["hour", *MESSAGE_KEY], "left_anti")
     write_in_offset_order(fresh, landing, "hour")
 
-    def level_rows(df: DataFrame) -> DataFrame:
-        rows = T.level_filter(T.usable_time(T.parse_traffic_lines(df)), level)
-        return distinct_messages(rows.select(*MESSAGE_KEY, "ip", "traffic", "ts"))
-
-    touched = per_window_totals(level_rows(incoming.drop("hour")), width).select(*KEYS).distinct()
+    touched = per_window_totals(level_rows(incoming.drop("hour"), level), width).select(*KEYS).distinct()
     landed = _landed(spark, landing, [h for h in hours if h != NO_HOUR]).drop("hour")
-    totals = per_window_totals(level_rows(landed), width).join(touched, KEYS, "left_semi")
+    totals = per_window_totals(level_rows(landed, level), width).join(touched, KEYS, "left_semi")
     version = U.next_version(spark, table)
     U.upsert(totals, table, version)
     incoming.unpersist()
