@@ -29,13 +29,11 @@ def access_file_stream(
         reader = reader.option("maxFilesPerTrigger", max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = numbered_lines(batch, folder).persist()
-        store_records(spark, "access_log", lines, batch_id, work)
+        store_records(spark, "access_log", numbered_lines(batch, folder), batch_id, work)
         read_records(spark, work, "access_log", batch_id).groupBy("file_name").agg(
             F.count("*").alias("lines"), F.count(F.when(~F.col("rejected"), 1)).alias("loaded"),
             F.count(F.when(F.col("rejected"), 1)).alias("rejected"), F.coalesce(F.sum("num"), F.lit(0)).alias("num_total"),
         ).write.mode("overwrite").parquet(batch_folder(f"{work}/ledger", batch_id))
-        lines.unpersist()
 
     return run_batches(raw_lines(reader, folder), write, f"{work}/checkpoint", "append", trigger)
 

@@ -61,7 +61,9 @@ def store_records(spark: SparkSession, log: str, batch: DataFrame, batch_id: int
         own.origin, own.position, *typed, F.when(rejected, F.col("line")).alias("line"), "reason", rejected.alias("rejected")
     )
     records.distinct().write.mode("overwrite").partitionBy("rejected").parquet(batch_folder(f"{work}/records", batch_id))
-    extended(consumed, runs(batch, own.origin, own.position), own.origin).write.mode("overwrite").parquet(
+    # the records not stored here are in the consumed runs already, so the source need not be read again
+    new = runs(read_records(spark, work, log, batch_id), own.origin, own.position)
+    extended(consumed, new, own.origin).write.mode("overwrite").parquet(
         batch_folder(f"{work}/consumed", batch_id)
     )
 

@@ -39,6 +39,27 @@ def test_every_record_is_stored_once(spark, tmp_path, request, table):
     assert set(T.KEY) <= set(Q.read_accepted(spark, work, "traffic_log").columns)
 
 
+def test_a_batch_reads_its_source_once(spark, tmp_path):
+    source, work = str(tmp_path / "src"), str(tmp_path / "work")
+    # made up for the test: a gap, a copy, nulls in the position, and lines that cannot be used
+    rows = [(0, 1, "a"), (0, 1, "a"), (0, 2, None), (0, 5, "b"), (1, 3, "c"), (0, None, "d"), (None, 4, "e")]
+    schema = "topic_partition int, topic_offset long, line string"
+    messages = spark.createDataFrame(rows, schema).selectExpr("*", "timestamp'2020-06-28 00:10:00' AS log_ts")
+    for part in (messages.where("topic_offset < 3"), messages, messages.limit(0)):
+        part.coalesce(1).write.mode("append").parquet(source)
+        reports = Q.quarantine_stream(spark, {"traffic_log": source}, work)["traffic_log"]
+        assert sum(report["numInputRows"] for report in reports) == part.count()
+    # a record without its partition or offset cannot be recognised
+    assert _rows(Q.read_quarantine(spark, work, ("traffic_log",)).select("origin", "position", "line")) == sorted(
+        [("0", 1, "a"), ("0", 2, None), ("0", 5, "b"), ("1", 3, "c"), ("0", None, "d"), (None, 4, "e")], key=str
+    )
+    batches = [int(f.name.split("=")[1]) for f in (tmp_path / "work" / "traffic_log" / "consumed").glob("batch_id=*")]
+    last = spark.read.parquet(f"{work}/traffic_log/consumed/batch_id={max(batches)}")
+    assert _rows(last.select("topic_partition", "first", "last")) == sorted(
+        [(0, 1, 2), (0, 5, 5), (1, 3, 3), (0, None, None), (None, 4, 4)], key=str
+    )
+
+
 def test_files_load_once_with_exact_names(spark, tmp_path):
     arriving, work = tmp_path / "in", str(tmp_path / "work")
     files = {
